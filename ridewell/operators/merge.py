@@ -174,3 +174,24 @@ def upsert(
         return result
     finally:
         b.unpersist()
+
+
+def delete_keys(wh: Warehouse, table: str, keys_df: DataFrame, keys, partition_column: str) -> list:
+    """Remove every row whose key is in ``keys_df``; only partitions holding such rows are rewritten.
+
+    Returns the partitions that held them (emptied ones are dropped).
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    target = wh.read(table)
+    affected = sorted(r[0] for r in target.join(keys_df.select(*keys), keys, "left_semi").select(partition_column).distinct().collect())
+    if not affected:
+        return []
+    kept = target.where(F.col(partition_column).isin(affected)).join(keys_df.select(*keys), keys, "left_anti")
+    scratch = wh.stage(kept, "kept", partition_column)
+    try:
+        written = set(wh.partition_values(scratch, partition_column))
+        wh.overwrite_partitions(table, wh.read(scratch))
+        wh.drop_partitions(table, partition_column, sorted(set(affected) - written))
+    finally:
+        wh.drop(scratch)
+    return affected

@@ -66,6 +66,8 @@ class Warehouse:
     # -- writes ------------------------------------------------------------
     def create(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Create ``table`` from ``df`` (its first load)."""
+        if partition_by:
+            df = rebalanced(df, partition_by)
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -96,6 +98,7 @@ class Warehouse:
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions that rows of ``df`` carry; others keep their files."""
         cols = self.read(table).columns
+        df = rebalanced(df, self.partition_columns(table)[0]) if self.partition_columns(table) else df
         with session_conf(self.spark, spark__sql__sources__partitionOverwriteMode="dynamic"):
             df.select(*cols).write.insertInto(self.fqn(table), overwrite=True)
         self.spark.catalog.refreshTable(self.fqn(table))
@@ -137,6 +140,16 @@ class Warehouse:
         return self.read(table).count()
 
 
+def rebalanced(df: DataFrame, partition_by: str) -> DataFrame:
+    """Group rows by the partition column before a partitioned write.
+
+    The REBALANCE hint lets adaptive execution size the write tasks: small days
+    share a task (one file per day instead of one per task and day) and a day
+    with a large share of the rows is split over several tasks.
+    """
+    return df.hint("rebalance", partition_by)
+
+
 def with_created_date(df: DataFrame, column: str = "created_at", name: str = "created_date") -> DataFrame:
     """Add the day-partition column: the date of ``column``."""
     return df.withColumn(name, F.to_date(F.col(column)))
