@@ -184,3 +184,107 @@ def full_load_all_tables(spark: SparkSession, source_dir: str, specs=None) -> Da
 def extract_rides_day(spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15") -> DataFrame:
     """The daily extract: rides created on ``run_date``, repeats kept, nothing cleaned."""
     return extract_day(Sources(spark, source_dir).rides, "created_at", run_date)
+
+
+# -- day-by-day loads ------------------------------------------------------------
+LOG_TABLE = "replication_log"
+
+
+def committed_days(wh: Warehouse, table: str) -> set:
+    if not wh.exists(LOG_TABLE):
+        return set()
+    return {r[0] for r in wh.read(LOG_TABLE).where(F.col("table_name") == table).select("run_date").collect()}
+
+
+def replicate_range(
+    wh: Warehouse, source: DataFrame, table: str, start_date, end_date, stop_after: int | None = None
+) -> list:
+    """Replicate each day of [start_date, end_date] in order, skipping days already committed.
+
+    A key whose row on a later day differs from the one already landed is
+    ambiguous: it is removed from the landing table and kept out afterwards,
+    so the result equals one load of the whole range.
+
+    A day is recorded in the replication log only after its merge succeeded,
+    so a restart resumes at the first uncommitted day; redoing a half-written
+    day merges the same rows again.  ``stop_after`` ends the run after that
+    many days (a planned stop).  Returns the days done in this run.
+    """
+    from ridewell.streaming.rides import RideLanding
+
+    spec = SPEC_BY_NAME[table]
+    landing = RideLanding(wh, landing_name(table), spec.keys)
+    done, day, last = committed_days(wh, table), as_date(start_date), as_date(end_date)
+    ran = []
+    while day <= last:
+        if day not in done:
+            if stop_after is not None and len(ran) >= stop_after:
+                break
+            landing.merge(extract_day(source, spec.incremental_column, day))
+            entry = wh.spark.createDataFrame([(table, day)], "table_name string, run_date date")
+            if wh.exists(LOG_TABLE):
+                wh.append(LOG_TABLE, entry)
+            else:
+                wh.create(LOG_TABLE, entry)
+            ran.append(day)
+        day += dt.timedelta(days=1)
+    return ran
+
+
+def replicate_days_resumable(
+    spark: SparkSession, source_dir: str, start_date: str = "2024-03-01", end_date: str = "2024-06-28"
+) -> DataFrame:
+    """Rides replicated day by day over a date range into the landing table."""
+    wh = Warehouse.create_new(spark, "landing")
+    replicate_range(wh, Sources(spark, source_dir).rides, "rides", start_date, end_date)
+    return wh.read(landing_name("rides"))
+
+
+def append_validated_rides(spark: SparkSession, source_dir: str, run_date: str = "2024-04-15") -> DataFrame:
+    """Append a day of rides to the ride table, accepting only rows that keep its constraints.
+
+    The ride table holds the distinct rides created before ``run_date``.
+    Accepted rows are appended; rejected rows are written with their reasons.
+    Returns every distinct batch row with ``accepted`` and ``reasons``.
+    """
+    from ridewell.operators.quality import validate_rides
+
+    s = Sources(spark, source_dir)
+    day = as_date(run_date)
+    wh = Warehouse.create_new(spark, "rides")
+    existing = s.rides.where(F.col("created_at") < as_timestamp(day)).distinct()
+    wh.create("rides", with_created_date(existing), PARTITION_COLUMN)
+    checked = validate_rides(extract_day(s.rides, "created_at", day), wh.read("rides"), s.riders, s.drivers)
+    name = wh.stage(checked, "validated")
+    out = wh.read(name)
+    wh.append("rides", with_created_date(out.where("accepted").drop("accepted", "reasons")))
+    wh.create("rides_rejected", out.where(~F.col("accepted")))
+    return out
+
+
+# Warehouse types of columns by name, for batches that arrive as text.
+DECLARED_TYPES = {
+    "ride_id": "bigint", "cust_id": "bigint", "driver_id": "bigint", "vehicle_id": "bigint",
+    "distance_km": "decimal(5,2)", "fare": "decimal(10,2)",
+    "start_time": "timestamp_ntz", "end_time": "timestamp_ntz", "created_at": "timestamp_ntz",
+    "fetched_at": "timestamp_ntz", "updated_at": "timestamp_ntz",
+    "year": "string",
+}
+
+
+def conform_extract(spark: SparkSession, text: DataFrame, table: str, extra: dict | None = None) -> DataFrame:
+    """Convert text-typed extracts to the declared types by column name.
+
+    Values that do not convert become null; their rows are written to a
+    failures table with the failing columns.  Returns the conformed ``table``.
+    """
+    from ridewell.operators.quality import conform_by_name
+
+    wh = Warehouse.create_new(spark, "conform")
+    result = None
+    for name, df in {table: text, **(extra or {})}.items():
+        conformed, failures = conform_by_name(df, DECLARED_TYPES)
+        wh.create(f"{name}_conform_failures", failures)
+        if name == table:
+            result = conformed
+    return result

@@ -163,21 +163,15 @@ def merge_customer_daily_rerun(spark: SparkSession, source_dir: str, split_date:
     return wh.read("mart_customer_daily").select("cust_id", "ride_date", "no_of_rides", "total_fare", "rev_opportunity_loss")
 
 
-def upsert_key_moves_day(spark: SparkSession, source_dir: str, every: int = 100) -> DataFrame:
-    """Upsert a batch whose keys move one day later; each key ends in exactly one partition.
+def upsert_rides_batch(spark: SparkSession, source_dir: str, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` by ride_id into the resolved rides, partitioned by day; returns the table.
 
-    The target is the resolved rides partitioned by day; the batch takes every
-    ride whose id is a multiple of ``every`` and moves created_at and end_time
-    one day later.  Partitions the move empties are dropped.
+    Only the batch's days and the days of the rows it matches are rewritten;
+    a ride whose day changes ends up in its new partition only, and a
+    partition the move empties is dropped.
     """
     rides = resolved(Sources(spark, source_dir).rides, "ride_id")
     wh = Warehouse.create_new(spark, "landing")
     wh.create("rides", with_created_date(rides), PARTITION_COLUMN)
-    one_day = F.make_dt_interval(F.lit(1))
-    moved = (
-        rides.where(F.col("ride_id") % every == 0)
-        .withColumn("created_at", F.col("created_at") + one_day)
-        .withColumn("end_time", F.col("end_time") + one_day)
-    )
-    upsert(wh, "rides", with_created_date(moved), ["ride_id"], partition_column=PARTITION_COLUMN)
+    upsert(wh, "rides", with_created_date(batch), ["ride_id"], partition_column=PARTITION_COLUMN)
     return wh.read("rides")

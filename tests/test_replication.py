@@ -18,7 +18,7 @@ from compare import assert_same, duck
 @pytest.mark.parametrize(
     "name",
     ["replicate_rides_day", "replicate_riders_day", "replicate_drivers_day", "replicate_vehicles_day",
-     "full_load_all_tables", "replicate_all_tables_day", "upsert_key_moves_day"],
+     "full_load_all_tables", "replicate_all_tables_day"],
 )
 def test_replication_matches_reference(spark, odd, name):
     job = getattr(jobs, name, None) or getattr(wjobs, name)
