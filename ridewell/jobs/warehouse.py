@@ -122,7 +122,7 @@ def backfill_warehouse_days(
     spark: SparkSession,
     source_dir: str,
     start_date: str | dt.date = "2024-03-01",
-    end_date: str | dt.date = "2024-03-07",
+    end_date: str | dt.date = "2024-06-28",
 ) -> DataFrame:
     """Replay days in order through replication and incremental refresh; report mart totals.
 
