@@ -65,19 +65,22 @@ def load_batch(
 ) -> ReplicationReport:
     """Resolve ``raw`` on the spec's key, quarantine conflicts, upsert the rest."""
     ensure_landing(wh, spec.name, raw.schema)
-    res = resolve(raw, spec.keys)
-    amb = res.ambiguous.agg(F.count(F.lit(1)), F.sum("raw_rows")).first()
-    keys_q, rows_q = int(amb[0] or 0), int(amb[1] or 0)
-    if keys_q:
-        _write_quarantine(wh, spec.name, res.quarantined_rows(), label)
-    merged = upsert(
-        wh,
-        landing_name(spec.name),
-        with_created_date(res.rows, spec.partition_column or "created_at"),
-        list(spec.keys),
-        partition_column=PARTITION_COLUMN,
-        check_unique=False,
-    )
+    res = resolve(raw, spec.keys, keep=True)
+    try:
+        amb = res.ambiguous.agg(F.count(F.lit(1)), F.sum("raw_rows")).first()
+        keys_q, rows_q = int(amb[0] or 0), int(amb[1] or 0)
+        if keys_q:
+            _write_quarantine(wh, spec.name, res.quarantined_rows(), label)
+        merged = upsert(
+            wh,
+            landing_name(spec.name),
+            with_created_date(res.rows, spec.partition_column or "created_at"),
+            list(spec.keys),
+            partition_column=PARTITION_COLUMN,
+            check_unique=False,
+        )
+    finally:
+        res.release()
     return ReplicationReport(
         spec.name, merged.batch_rows, merged.inserted, merged.updated, rows_q, keys_q, len(merged.partitions_rewritten)
     )

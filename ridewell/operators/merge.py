@@ -110,8 +110,10 @@ def upsert(
     Jobs run: the batch is computed once and kept (``persist``); one job counts
     it per partition; one finds the partitions of matched target rows (a scan
     of the key and partition columns only, joined to the batch keys, which
-    adaptive execution broadcasts once it has measured them); one stages the
-    merged rows of the affected partitions; one overwrites those partitions.
+    adaptive execution broadcasts once it has measured them).  When nothing
+    matches and every batch day is new, the batch is appended as new
+    partitions.  Otherwise one job stages the merged rows of the affected
+    partitions and one overwrites those partitions.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     result = MergeResult(table)
@@ -150,6 +152,12 @@ def upsert(
             found = b.alias("_b").join(live.select(*keys).alias("_t"), key_condition("_b", "_t", keys, null_safe), "left_semi").count()
         result.inserted = result.batch_rows - found
 
+        if partition_column and not matched and not set(per_part) & set(wh.partition_values(table, partition_column)):
+            # Nothing to replace: only new keys, only new days.  The merged rows
+            # are the batch itself, appended as new partitions in one write.
+            wh.append(table, b)
+            result.partitions_rewritten = sorted(per_part)
+            return result
         if partition_column:
             affected = sorted(set(per_part) | set(matched))
             scope = target.where(F.col(partition_column).isin(affected))

@@ -24,9 +24,15 @@ class Resolved:
     """Result of resolving a table on its key."""
 
     rows: DataFrame          # one row per unambiguous key, original columns and order
-    ambiguous: DataFrame     # key columns, raw_rows, versions-unknown: keys quarantined
+    ambiguous: DataFrame     # key columns and raw_rows of the quarantined keys
     source: DataFrame        # the raw input
     keys: tuple[str, ...]
+    grouped: DataFrame | None = None  # the per-key aggregation both come from
+
+    def release(self) -> None:
+        """Free the cached per-key aggregation, if :func:`resolve` was asked to keep it."""
+        if self.grouped is not None:
+            self.grouped.unpersist()
 
     def quarantined_rows(self, reason: str = "ambiguous_key") -> DataFrame:
         """Raw rows of ambiguous keys, with the reason they were held back."""
@@ -34,8 +40,13 @@ class Resolved:
         return self.source.join(amb, list(self.keys), "left_semi").withColumn("reason", F.lit(reason))
 
 
-def resolve(df: DataFrame, keys: str | list[str] | tuple[str, ...]) -> Resolved:
-    """Resolve ``df`` on ``keys``: copies count once, conflicting keys are quarantined."""
+def resolve(df: DataFrame, keys: str | list[str] | tuple[str, ...], keep: bool = False) -> Resolved:
+    """Resolve ``df`` on ``keys``: copies count once, conflicting keys are quarantined.
+
+    With ``keep`` the per-key aggregation is persisted, so counting the
+    quarantined keys and using the resolved rows cost one pass over the input;
+    call :meth:`Resolved.release` afterwards.
+    """
     keys = (keys,) if isinstance(keys, str) else tuple(keys)
     others = [c for c in df.columns if c not in keys]
     if not others:
@@ -47,10 +58,12 @@ def resolve(df: DataFrame, keys: str | list[str] | tuple[str, ...]) -> Resolved:
         F.max(row).alias("_hi"),
         F.count(F.lit(1)).alias("raw_rows"),
     )
+    if keep:
+        grouped = grouped.persist()
     same = F.col("_lo").eqNullSafe(F.col("_hi"))
     rows = grouped.where(same).select(*keys, *[F.col("_lo")[c].alias(c) for c in others]).select(*df.columns)
     ambiguous = grouped.where(~same).select(*keys, "raw_rows")
-    return Resolved(rows, ambiguous, df, keys)
+    return Resolved(rows, ambiguous, df, keys, grouped if keep else None)
 
 
 def resolved(df: DataFrame, keys: str | list[str] | tuple[str, ...]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ridewell.config import METRIC_COLUMNS
 from ridewell.functions.pages import amounts, block_headings, token_numbers, token_units
 from ridewell.operators.merge import merge_frames
-from ridewell.operators.sequences import previous_value
+from ridewell.operators.sequences import next_value, previous_value
 
 STATS_COLUMNS = ("organization_name", *METRIC_COLUMNS, "created_at", "updated_at", "is_active")
 
@@ -123,8 +123,7 @@ def stats_history(stats: DataFrame, metrics: DataFrame) -> DataFrame:
         "_before", F.coalesce(F.col("_prev_m"), F.col("_active"))
     )
     changes = seq.where(F.col("_before").isNull() | ~F.col("_m").eqNullSafe(F.col("_before")))
-    w = Window.partitionBy("organization_name").orderBy(*order)
-    changes = changes.withColumn("_next_at", F.lead("fetched_at").over(w))
+    changes = next_value(changes.drop("_prev_m", "_before"), "organization_name", "_day", order, "fetched_at", "_next_at")
     first_change = changes.groupBy("organization_name").agg(F.min("fetched_at").alias("_closed_at"))
 
     appended = changes.select(

@@ -25,7 +25,7 @@ from ridewell.functions.columns import (
     ride_date,
 )
 from ridewell.operators.resolve import resolved
-from ridewell.operators.sequences import prefix_max_before, previous_value, running_sum
+from ridewell.operators.sequences import prefix_max_before, previous_value, running_sum, top_k
 from ridewell.sources.tables import as_timestamp
 
 
@@ -124,12 +124,8 @@ def top_drivers_daily(rides: DataFrame, top: int = 3) -> DataFrame:
         .groupBy(ride_date("created_at").alias("ride_date"), "driver_id")
         .agg(F.sum("fare").alias("earned"))
     )
-    w = Window.partitionBy("ride_date").orderBy(F.desc("earned"), F.asc("driver_id"))
-    return (
-        earned.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= top)
-        .select("ride_date", "rank", "driver_id", "earned")
-    )
+    ranked = top_k(earned, "ride_date", [F.desc("earned"), F.asc("driver_id")], top, spread="driver_id")
+    return ranked.select("ride_date", "rank", "driver_id", "earned")
 
 
 def top_customers(rides: DataFrame, top: int = 100) -> DataFrame:

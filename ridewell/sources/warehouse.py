@@ -93,7 +93,13 @@ class Warehouse:
         self.create(table, df, partition_by)
 
     def append(self, table: str, df: DataFrame) -> None:
-        df.select(*self.read(table).columns).write.insertInto(self.fqn(table))
+        """Add rows; on a partitioned table they land in the partitions they carry."""
+        parts = self.partition_columns(table)
+        df = df.select(*self.read(table).columns)
+        if parts:
+            df = rebalanced(df, parts[0])
+        df.write.insertInto(self.fqn(table))
+        self.spark.catalog.refreshTable(self.fqn(table))
 
     def overwrite_partitions(self, table: str, df: DataFrame) -> None:
         """Replace exactly the partitions that rows of ``df`` carry; others keep their files."""
