@@ -2,7 +2,8 @@
 
 A model's first run writes its full result.  Later runs of an incremental model
 take only input rows strictly newer than the model's own newest ``created_at``
-and merge them by key.  Marts are recomputed in full and merged.  Layers run in
+and merge them by key.  Marts are recomputed where their inputs changed and
+merged.  Layers run in
 order: staging, then dimensions and fact, then marts; a failure leaves earlier
 tables written and later ones untouched.
 """
@@ -50,11 +51,19 @@ LAYERS = (
 )
 
 
+# Column order of the customer-day mart; its partition column is a model column.
+CUSTOMER_DAILY_COLUMNS = ("cust_id", "ride_date", "cust_name", "cust_email", "cust_phone_number", *W.MEASURES)
+
+
 def model_frame(wh: Warehouse, name: str) -> DataFrame:
-    """A written model without its helper partition column."""
+    """A written model in its own column order, without a helper partition column."""
     spec = MODEL_BY_NAME[name]
     df = wh.read(name)
-    return df.drop(spec.partition_column) if spec.derive_partition else df
+    if spec.derive_partition:
+        return df.drop(spec.partition_column)
+    if name == "mart_customer_daily":
+        return df.select(*CUSTOMER_DAILY_COLUMNS)
+    return df
 
 
 def _with_partition(spec: ModelSpec, df: DataFrame) -> DataFrame:
@@ -85,8 +94,8 @@ def _landing(wh: Warehouse, table: str) -> DataFrame:
     return wh.read(f"src_{table}").drop(PARTITION_COLUMN)
 
 
-def refresh_full(wh: Warehouse, sources: dict[str, DataFrame] | None = None) -> dict[str, int]:
-    """Rebuild all nine models layer by layer; returns each model's row count.
+def refresh_full(wh: Warehouse, sources: dict[str, DataFrame] | None = None, count: bool = True) -> dict[str, int]:
+    """Rebuild all nine models layer by layer; returns each model's row count (if ``count``).
 
     Sources default to the warehouse's landing tables (``src_riders`` ...).
     Each layer reads the tables the layer before it wrote.
@@ -105,26 +114,47 @@ def refresh_full(wh: Warehouse, sources: dict[str, DataFrame] | None = None) ->
     )
     merge_model(wh, "mart_customer_daily", W.mart_customer_daily(model_frame(wh, "fact_rides")))
     merge_model(wh, "mart_driver_loyalty", W.mart_driver_loyalty(model_frame(wh, "dim_driver"), model_frame(wh, "fact_rides")))
-    return {m.name: wh.row_count(m.name) for m in MODELS}
+    return {m.name: wh.row_count(m.name) for m in MODELS} if count else {}
 
 
 def _mark(wh: Warehouse, name: str):
-    return high_water_mark(wh.read(name)) if wh.exists(name) else None
+    """Newest created_at of a model, read from its newest day partition only.
+
+    The partition column is the date of created_at, so the newest value lies in
+    the newest partition; the partition list comes from the catalog.
+    """
+    if not wh.exists(name):
+        return None
+    spec = MODEL_BY_NAME[name]
+    if not spec.derive_partition:
+        return high_water_mark(wh.read(name))
+    days = wh.partition_values(name, spec.partition_column)
+    if not days:
+        return None
+    return high_water_mark(wh.read(name).where(F.col(spec.partition_column) == F.lit(max(days))))
+
+
+def _changed(result: MergeResult) -> bool:
+    return not result.skipped_empty and bool(result.partitions_rewritten or result.partitions_dropped)
 
 
 def refresh_incremental(wh: Warehouse) -> dict[str, MergeResult]:
     """One incremental run over the landing tables.
 
     Each staging, dimension and fact model resolves its mark first, then merges
-    only newer input rows; a model with no newer rows is left untouched.
+    only newer input rows; a model with no newer rows is left untouched.  The
+    customer-day mart is recomputed for the days the fact changed, the loyalty
+    mart whenever the fact or the driver dimension changed.
     ``dim_driver`` compares the driver's ``created_at``, so a vehicle recorded
     after its driver was loaded never reaches the dimension.
     """
     results: dict[str, MergeResult] = {}
     marks = {m.name: _mark(wh, m.name) for m in MODELS if m.incremental}
 
-    def newer(df: DataFrame, name: str) -> DataFrame:
-        return above_mark(df, marks[name])
+    def newer(source: str, name: str) -> DataFrame:
+        # Rows of an upstream model newer than ``name``'s mark, days before it pruned.
+        df = wh.read(source)
+        return above_mark(df, marks[name], partition_column=PARTITION_COLUMN).drop(PARTITION_COLUMN)
 
     src = {t: wh.read(f"src_{t}") for t in ("riders", "drivers", "vehicles", "rides")}
 
@@ -137,20 +167,30 @@ def refresh_incremental(wh: Warehouse) -> dict[str, MergeResult]:
     results["stg_vehicle"] = merge_model(wh, "stg_vehicle", W.stg_vehicle(landed("vehicles", "stg_vehicle")))
     results["stg_ride"] = merge_model(wh, "stg_ride", W.stg_ride(landed("rides", "stg_ride")))
 
-    results["dim_customer"] = merge_model(wh, "dim_customer", W.dim_customer(newer(model_frame(wh, "stg_customer"), "dim_customer")))
+    results["dim_customer"] = merge_model(wh, "dim_customer", W.dim_customer(newer("stg_customer", "dim_customer")))
     results["dim_driver"] = merge_model(
-        wh, "dim_driver", W.dim_driver(newer(model_frame(wh, "stg_driver"), "dim_driver"), model_frame(wh, "stg_vehicle"))
+        wh, "dim_driver", W.dim_driver(newer("stg_driver", "dim_driver"), model_frame(wh, "stg_vehicle"))
     )
     results["fact_rides"] = merge_model(
         wh,
         "fact_rides",
-        W.fact_rides(newer(model_frame(wh, "stg_ride"), "fact_rides"), model_frame(wh, "dim_customer"), model_frame(wh, "dim_driver")),
-    )
-    fact = model_frame(wh, "fact_rides")
-    results["mart_customer_daily"] = merge_model(wh, "mart_customer_daily", W.mart_customer_daily(fact))
-    results["mart_driver_loyalty"] = merge_model(
-        wh, "mart_driver_loyalty", W.mart_driver_loyalty(model_frame(wh, "dim_driver"), fact)
+        W.fact_rides(newer("stg_ride", "fact_rides"), model_frame(wh, "dim_customer"), model_frame(wh, "dim_driver")),
     )
+    # A customer-day group depends only on the fact rows of its day, and the
+    # fact changed only in the days its merge rewrote: recomputing those days
+    # gives exactly the rows a recompute over the whole fact would merge.
+    days = sorted(set(results["fact_rides"].partitions_rewritten) | set(results["fact_rides"].partitions_dropped))
+    if days:
+        touched = wh.read("fact_rides").where(F.col(PARTITION_COLUMN).isin(days)).drop(PARTITION_COLUMN)
+        results["mart_customer_daily"] = merge_model(wh, "mart_customer_daily", W.mart_customer_daily(touched))
+    else:
+        results["mart_customer_daily"] = MergeResult("mart_customer_daily", skipped_empty=True)
+    if _changed(results["fact_rides"]) or _changed(results["dim_driver"]):
+        results["mart_driver_loyalty"] = merge_model(
+            wh, "mart_driver_loyalty", W.mart_driver_loyalty(model_frame(wh, "dim_driver"), model_frame(wh, "fact_rides"))
+        )
+    else:
+        results["mart_driver_loyalty"] = MergeResult("mart_driver_loyalty", skipped_empty=True)
     return results
 
 

@@ -74,7 +74,7 @@ def mart_customer_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer-day mart, merged null-safely on (cust_id, ride_date) into a table partitioned by ride_date."""
     wh = Warehouse.create_new(spark, "mart_customer_daily")
     R.merge_model(wh, "mart_customer_daily", _models(spark, source_dir)["mart_customer_daily"])
-    return wh.read("mart_customer_daily")
+    return R.model_frame(wh, "mart_customer_daily")
 
 
 def mart_driver_loyalty(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -110,7 +110,7 @@ def refresh_warehouse_incremental(spark: SparkSession, source_dir: str, run_date
     s = Sources(spark, source_dir)
     for t in SOURCE_TABLES:
         land_before(wh, s.table(t), t, day)
-    R.refresh_full(wh)
+    R.refresh_full(wh, count=False)
     for t in SOURCE_TABLES:
         replicate_day(wh, s.table(t), t, day)
     R.refresh_incremental(wh)
@@ -135,7 +135,7 @@ def backfill_warehouse_days(
     s = Sources(spark, source_dir)
     for t in SOURCE_TABLES:
         land_before(wh, s.table(t), t, first)
-    R.refresh_full(wh)
+    R.refresh_full(wh, count=False)
     day = first
     while day <= last:
         for t in SOURCE_TABLES:
