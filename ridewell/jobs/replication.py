@@ -22,7 +22,6 @@ from ridewell.operators.resolve import resolve
 from ridewell.sources.tables import Sources, as_date, as_timestamp, extract_day
 from ridewell.sources.warehouse import Warehouse, with_created_date
 
-QUARANTINE_SCHEMA_EXTRA = (("reason", T.StringType()), ("run_label", T.StringType()))
 
 
 @dataclass

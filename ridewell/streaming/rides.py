@@ -60,15 +60,27 @@ class RideLanding:
             rows = rows.join(known.select(*self.keys), self.keys, "left_anti")
         conflicts = res.ambiguous.select(*self.keys)
         if self.wh.exists(self.table):
-            landed = self.wh.read(self.table).drop(PARTITION_COLUMN)
-            cols = [c for c in landed.columns if c not in self.keys]
-            differ = (
-                rows.alias("b")
-                .join(landed.alias("t"), self.keys)
-                .where(~F.struct(*[F.col(f"b.{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"t.{c}") for c in cols])))
-                .select(*self.keys)
+            # Find the days holding the batch's keys from the key and day
+            # columns alone, then compare whole rows within those days only.
+            target = self.wh.read(self.table)
+            days = sorted(
+                r[0]
+                for r in target.select(*self.keys, PARTITION_COLUMN)
+                .join(rows.select(*self.keys), self.keys, "left_semi")
+                .select(PARTITION_COLUMN)
+                .distinct()
+                .collect()
             )
-            conflicts = conflicts.unionByName(differ)
+            if days:
+                landed = target.where(F.col(PARTITION_COLUMN).isin(days)).drop(PARTITION_COLUMN)
+                cols = [c for c in landed.columns if c not in self.keys]
+                differ = (
+                    rows.alias("b")
+                    .join(landed.alias("t"), self.keys)
+                    .where(~F.struct(*[F.col(f"b.{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"t.{c}") for c in cols])))
+                    .select(*self.keys)
+                )
+                conflicts = conflicts.unionByName(differ)
         # Fix the batch's rows and new conflicts before any table they were read from changes.
         staged_rows = self.wh.stage(rows, "stream_rows")
         staged_conflicts = self.wh.stage(conflicts.distinct(), "stream_conflicts")
