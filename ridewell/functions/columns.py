@@ -97,3 +97,14 @@ def priced_fare(distance_km: str | Column, cancelled: Column, rate: float | str
     """Fare rule: rate per kilometre, rounded half-up to cents; 0.00 when cancelled."""
     fare = F.round(col(distance_km).cast("decimal(12,4)") * F.lit(rate).cast("decimal(12,4)"), 2)
     return F.when(cancelled, F.lit(0).cast("decimal(10,2)")).otherwise(fare.cast("decimal(10,2)"))
+
+
+def hour_start(c: str | Column = "created_at") -> Column:
+    """Wall-clock timestamp_ntz truncated to the hour, without passing through a time zone."""
+    t = col(c)
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def week_start(c: str | Column = "created_at") -> Column:
+    """Monday of the week of a wall-clock timestamp, as a date."""
+    return F.trunc(F.to_date(col(c)), "week")

@@ -147,3 +147,8 @@ def fact_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
         "measure", "fact_total", "customer_mart_total", "driver_mart_total",
         (F.col("customer_mart_total") == F.col("fact_total")).alias("customer_ok"),
     )
+
+
+def driver_weekly_earnings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per driver and Monday-based week: rides, completed rides, completed fare and minutes."""
+    return P.driver_weekly_earnings(_rides(spark, source_dir))

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewell.functions.columns import is_cancelled, status_key
+from ridewell.functions.columns import hour_start, is_cancelled, status_key
 from ridewell.plans.reports import newest_vehicle_type
 from ridewell.sources.tables import as_timestamp
 
@@ -56,7 +56,7 @@ def cancellation_model(rides: DataFrame, vehicles: DataFrame, split: str | dt.da
 
 
 def hourly_counts(rides: DataFrame) -> DataFrame:
-    return rides.groupBy(F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz").alias("hour_start")).agg(
+    return rides.groupBy(hour_start("created_at").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("rides")
     )
 

@@ -23,6 +23,7 @@ from ridewell.functions.columns import (
     is_cancelled,
     is_completed,
     ride_date,
+    week_start,
 )
 from ridewell.operators.resolve import resolved
 from ridewell.operators.sequences import prefix_max_before, previous_value, running_sum, top_k
@@ -317,3 +318,18 @@ def status_variants(rides_raw: DataFrame) -> DataFrame:
         "ride_status", canonical_status("ride_status").alias("canonical"), "rows"
     )
 
+
+
+def driver_weekly_earnings(rides: DataFrame) -> DataFrame:
+    """Per driver and week (Monday start): rides, completed rides, fare and minutes of completed rides.
+
+    The weekly payout view of driver activity; partial aggregation combines a
+    busy driver's rides before the shuffle.
+    """
+    done = is_completed()
+    return rides.groupBy("driver_id", week_start("created_at").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        _count_if(done).alias("completed"),
+        F.sum(F.when(done, F.col("fare"))).alias("fare"),
+        F.coalesce(F.sum(F.when(done, duration_minutes("start_time", "end_time"))), F.lit(0)).cast("bigint").alias("minutes"),
+    )

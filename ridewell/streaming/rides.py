@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridewell.config import PARTITION_COLUMN, RIDES_SCHEMA
-from ridewell.functions.columns import is_cancelled, is_completed, ride_date
+from ridewell.functions.columns import hour_start, is_cancelled, is_completed, ride_date
 from ridewell.operators.merge import delete_keys, upsert
 from ridewell.operators.resolve import resolve
 from ridewell.sources.tables import table_path
@@ -134,7 +134,7 @@ def daily_totals(rides: DataFrame) -> DataFrame:
 
 
 def hourly_windows(rides: DataFrame) -> DataFrame:
-    start = F.date_trunc("hour", F.col("created_at")).cast("timestamp_ntz")
+    start = hour_start("created_at")
     return rides.groupBy("driver_id", start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("rides"), F.count_if(is_completed()).cast("bigint").alias("completed")
     ).select(
