@@ -81,17 +81,23 @@ class RideLanding:
                     .select(*self.keys)
                 )
                 conflicts = conflicts.unionByName(differ)
-        # Fix the batch's rows and new conflicts before any table they were read from changes.
-        staged_rows = self.wh.stage(rows, "stream_rows")
-        staged_conflicts = self.wh.stage(conflicts.distinct(), "stream_conflicts")
+        conflicts = conflicts.distinct().persist()
+        try:
+            if conflicts.isEmpty():
+                # The rows read only the batch and the quarantine list, neither of
+                # which the merge below changes, so they need no staging.
+                result = upsert(self.wh, self.table, with_created_date(rows), self.keys, partition_column=PARTITION_COLUMN, check_unique=False)
+                return sorted(set(result.partitions_rewritten) | set(result.partitions_dropped))
+            # Fix the batch's rows and new conflicts before the tables they were read from change.
+            staged_rows = self.wh.stage(rows, "stream_rows")
+            staged_conflicts = self.wh.stage(conflicts, "stream_conflicts")
+        finally:
+            conflicts.unpersist()
         try:
             rows, conflicts = self.wh.read(staged_rows), self.wh.read(staged_conflicts)
-            days = []
-            if not conflicts.isEmpty():
-                upsert(self.wh, self.quarantine, conflicts.withColumn("reason", F.lit("ambiguous_key")), self.keys, check_unique=False)
-                if self.wh.exists(self.table):
-                    days += delete_keys(self.wh, self.table, conflicts, self.keys, PARTITION_COLUMN)
-                rows = rows.join(conflicts, self.keys, "left_anti")
+            upsert(self.wh, self.quarantine, conflicts.withColumn("reason", F.lit("ambiguous_key")), self.keys, check_unique=False)
+            days = delete_keys(self.wh, self.table, conflicts, self.keys, PARTITION_COLUMN) if self.wh.exists(self.table) else []
+            rows = rows.join(conflicts, self.keys, "left_anti")
             result = upsert(self.wh, self.table, with_created_date(rows), self.keys, partition_column=PARTITION_COLUMN, check_unique=False)
             return sorted(set(days) | set(result.partitions_rewritten) | set(result.partitions_dropped))
         finally:
