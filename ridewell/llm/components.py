@@ -1,0 +1,50 @@
+"""Connected components by alternating large-star and small-star steps.
+
+Each step groups links by node with a plain minimum, which combines before the
+shuffle, and joins it back, so a node with very many links is never gathered in
+one task.  The links end as stars: every node points to the smallest of its component.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ridewell.llm.staging import Staging
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.union(links.select("low", "node")).toDF("node", "other")
+    least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("low"))
+    return both.join(least, "node").where("other > node").select(F.col("other").alias("node"), "low")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("node").agg(F.min("low").alias("least"))
+    moved = links.join(least, "node").where("low > least").select(F.col("low").alias("node"), F.col("least").alias("low"))
+    return moved.union(least.toDF("node", "low")).distinct()
+
+
+def _is_stars(links: DataFrame) -> bool:
+    """Whether every node has one link and none links on."""
+    ends = links.select("node", F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("low", F.lit(0), F.lit(1))
+    )
+    chained = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).where("up + down > 1")
+    return chained.isEmpty()
+
+
+def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
+    """Map each linked node to the smallest node of its component.
+
+    ``links`` has two columns of comparable ids, in any order and repeated at will;
+    links of a node with itself and links with null count for nothing.  Returns
+    ``(node, low)`` for every node other than the smallest of its component.
+    """
+    a, b = links.columns
+    links = staging.write(
+        links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("low")).distinct()
+    )
+    while not _is_stars(links):
+        links = staging.write(_small_star(_large_star(links).distinct()))
+    return links
