@@ -99,15 +99,15 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets), ranges_hash(BYTE_VALUES[data], starts, ends))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice's ``column`` holds about a megabyte, or one row if that is longer."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that a slice's ``column`` holds at most ``size`` bytes, or one row if that is longer."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
-            done = size[start - 1] if start else 0
-            stop = max(int(np.searchsorted(size, done + SLICE_BYTES, "right")), start + 1)
+            done = total[start - 1] if start else 0
+            stop = max(int(np.searchsorted(total, done + size, "right")), start + 1)
             yield batch.slice(start, stop - start)
             start = stop
