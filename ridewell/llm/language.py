@@ -8,13 +8,14 @@ penalty for a further parameter.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, MapType, StringType, StructField, StructType
 
 from ridewell.llm.wordwise import LOWER, buffer, slices
 
@@ -133,12 +134,11 @@ def mixtures(scores: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return share
 
 
-def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ()) -> DataFrame:
     """Predict the main language of each whole ``text`` and its share of the text.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
-    input row: ``doc_id``, ``lang_pred``, ``score`` (0 to 1) and ``languages``, the shares of
-    all languages found.  A text that is null or has no letter is ``und`` with score 0, as is
+    ``docs`` needs ``doc_id`` and ``text``.  Returns one row per input row: ``doc_id``, the columns
+    named in ``keep``, ``lang_pred``, ``score`` (0 to 1) and ``languages``, the shares of all found.  A text that is null or has no letter is ``und`` with score 0, as is
     every text under a model that knows no language; of equal shares the first name wins.
     """
     names = np.array(model.languages, object)
@@ -162,15 +162,20 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 lang[rows], score[rows] = names[best], np.minimum(share[np.arange(len(rows)), best], 1)
                 for row, own in zip(rows, share, strict=True):
                     found[row] = [(model.languages[i], float(own[i])) for i in np.flatnonzero(own > 0)]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(lang, pa.string()), pa.array(score), pa.array(found, pa.map_(pa.string(), pa.float64()))],
-                ["doc_id", "lang_pred", "score", "languages"],
-            )
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
+            kept = batch.select(["doc_id", *keep])
+            shares = pa.array(found, pa.map_(pa.string(), pa.float64()))
+            yield kept.append_column("lang_pred", pa.array(lang, pa.string())).append_column("score", pa.array(score)).append_column("languages", shares)
+
+    schema = StructType(
+        [
+            *docs.select("doc_id", *keep).schema,
+            StructField("lang_pred", StringType()),
+            StructField("score", DoubleType()),
+            StructField("languages", MapType(StringType(), DoubleType())),
+        ]
+    )
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    schema = f"doc_id {kind}, lang_pred string, score double, languages map<string, double>"
-    return docs.select("doc_id", letters.alias("has_letter"), "text").mapInArrow(predict, schema)
+    return docs.select("doc_id", *keep, *({"text"} - set(keep)), letters.alias("has_letter")).mapInArrow(predict, schema)
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -178,11 +183,11 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
-def identify_with_labels(docs: DataFrame) -> DataFrame:
+def identify_with_labels(docs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Learn from the labelled documents that are not held out, then predict every document.
 
     Adds ``held_out`` to what ``identify`` returns.
     """
     model = learn(docs.where(~is_held_out(F.col("doc_id"))))
-    found = identify(docs, model)
-    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages")
+    found = identify(docs, model, keep)
+    return found.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "languages", *keep)

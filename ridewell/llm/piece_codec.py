@@ -14,13 +14,13 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ridewell.llm.token_counts import GAP, pretokens
 from ridewell.llm.wordwise import BASE, slices
@@ -239,11 +239,11 @@ def _model(path: str) -> bytes:
         return file.read()
 
 
-def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
+def encode_texts(docs: DataFrame, model_path: str, keep: Sequence[str] = ()) -> DataFrame:
     """Encode each ``text`` to the token ids of the model, without begin or end.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
-    input row: ``doc_id`` and ``token_ids``, null for a null text and empty for an empty one.
+    ``docs`` needs ``doc_id`` and ``text``.  Returns one row per input row: ``doc_id``, the columns
+    named in ``keep``, and ``token_ids``, null for a null text and empty for an empty one.
     """
     model = _model(model_path)
 
@@ -251,10 +251,11 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
         for batch in slices(batches, size=SLICE_BYTES):
             tokens, bounds = piece_table(model).encode([text or "" for text in batch["text"].to_pylist()])
             ids = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(tokens), mask=batch["text"].is_null())
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "token_ids"])
+            yield batch.select(["doc_id", *keep]).append_column("token_ids", ids)
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, token_ids array<int>")
+    kept = docs.select("doc_id", *keep).schema
+    schema = StructType([*kept, StructField("token_ids", ArrayType(IntegerType()))])
+    return docs.select("doc_id", *keep, *({"text"} - set(keep))).mapInArrow(encode, schema)
 
 
 def decode_tokens(encoded: DataFrame, model_path: str) -> DataFrame:
