@@ -36,8 +36,13 @@ def ride_date(c: str | Column = "created_at") -> Column:
 
 
 def duration_minutes(start: str | Column, end: str | Column) -> Column:
-    """Whole minutes from start to end, truncated toward zero (negative if start > end)."""
-    return F.timestamp_diff("MINUTE", col(start), col(end))
+    """Whole minutes from start to end, truncated toward zero (negative if start > end).
+
+    The wall-clock values are subtracted as they are, so no time zone's clock change counts.
+    """
+    gap = col(end).cast("timestamp_ntz") - col(start).cast("timestamp_ntz")
+    days, hours, minutes = (F.extract(F.lit(part), gap).cast("bigint") for part in ("DAY", "HOUR", "MINUTE"))
+    return days * 1440 + hours * 60 + minutes
 
 
 def status_key(c: str | Column = "ride_status") -> Column:
@@ -74,7 +79,7 @@ def local_to_utc(c: str | Column) -> Column:
 
 def format_local(c: str | Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text of a wall-clock timestamp, fraction dropped."""
-    return F.date_format(col(c), "yyyy-MM-dd HH:mm:ss")
+    return F.substring(col(c).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def subtract_minutes(c: str | Column, minutes: str | Column) -> Column:

@@ -8,6 +8,8 @@ Everything after it (tokens, units, scaling) is built-in Spark expressions.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -28,6 +30,10 @@ TOKEN_PATTERN = r"(?U)(\d+[.,]?\d*)\s*(jt|ribu|M|T)?"
 # miliar (billion, written M) and triliun (trillion, written T).
 UNIT_FACTORS = {"jt": 1e6, "ribu": 1e3, "M": 1e9, "T": 1e12}
 
+# Decimal digits of all scripts, and the ASCII digit of each.
+DIGITS = [chr(c) for c in range(0x80, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Nd"]
+ASCII_DIGITS = [str(unicodedata.decimal(d)) for d in DIGITS]
+
 HEADINGS_TYPE = T.StructType(
     [
         T.StructField("has_block", T.BooleanType(), False),
@@ -117,7 +123,7 @@ def token_units(headings: Column) -> Column:
 
 def scaled_amount(number: Column, unit: Column) -> Column:
     """Whole amount: ',' read as '.', times the unit, truncated toward zero."""
-    value = F.translate(number, ",", ".").try_cast("double")
+    value = F.translate(number, "".join([",", *DIGITS]), "".join([".", *ASCII_DIGITS])).try_cast("double")
     factor = F.lit(1.0)
     for name, mult in UNIT_FACTORS.items():
         factor = F.when(unit == name, F.lit(mult)).otherwise(factor)

@@ -29,7 +29,8 @@ def page_amounts(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nine named amounts of each well-formed page; other pages are written to a rejects table."""
     wh = Warehouse.create_new(spark, "lenders")
-    parsed = L.parsed_pages(Sources(spark, source_dir).lender_pages)
+    wh.create("parsed_pages", L.parsed_pages(Sources(spark, source_dir).lender_pages))
+    parsed = wh.read("parsed_pages")
     wh.create("page_rejects", L.rejected_pages(parsed))
     return L.accepted_metrics(parsed)
 
@@ -50,13 +51,11 @@ def refresh_lender_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = Warehouse.create_new(spark, "lenders")
     wh.create_empty("lender_stats", LENDER_STATS_SCHEMA)
     wh.append("lender_stats", s.lender_stats)
-    parsed = L.parsed_pages(s.lender_pages).persist()
-    try:
-        wh.create("page_rejects", L.rejected_pages(parsed))
-        batch = L.newest_per_organization(L.accepted_metrics(parsed))
-        upsert(wh, "lender_stats", batch, ["organization_name"], active_column="is_active")
-    finally:
-        parsed.unpersist()
+    wh.create("parsed_pages", L.parsed_pages(s.lender_pages))
+    parsed = wh.read("parsed_pages")
+    wh.create("page_rejects", L.rejected_pages(parsed))
+    batch = L.newest_per_organization(L.accepted_metrics(parsed))
+    upsert(wh, "lender_stats", batch, ["organization_name"], active_column="is_active")
     return wh.read("lender_stats")
 
 
@@ -64,7 +63,8 @@ def lender_stats_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full history: a changed page closes the active row and appends a new active one."""
     s = Sources(spark, source_dir)
     wh = Warehouse.create_new(spark, "lenders")
-    wh.create("lender_stats_history", L.stats_history(s.lender_stats, L.page_metrics(s.lender_pages)))
+    wh.create("page_metrics", L.page_metrics(s.lender_pages))
+    wh.create("lender_stats_history", L.stats_history(s.lender_stats, wh.read("page_metrics")))
     return wh.read("lender_stats_history")
 
 

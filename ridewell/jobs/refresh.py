@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridewell.config import PARTITION_COLUMN
 from ridewell.operators.marks import above_mark, high_water_mark
@@ -25,7 +26,7 @@ from ridewell.sources.warehouse import Warehouse, with_created_date
 @dataclass(frozen=True)
 class ModelSpec:
     name: str
-    keys: tuple[str, ...]
+    keys: tuple[str, ...]         # a merge replaces all rows of a key (a driver may have several vehicles)
     partition_column: str | None  # None: unpartitioned
     derive_partition: bool        # partition column is the date of created_at
     null_safe: bool = False
@@ -38,11 +39,12 @@ MODELS: tuple[ModelSpec, ...] = (
     ModelSpec("stg_vehicle", ("vehicle_id",), PARTITION_COLUMN, True),
     ModelSpec("stg_ride", ("ride_id",), PARTITION_COLUMN, True),
     ModelSpec("dim_customer", ("cust_id",), PARTITION_COLUMN, True),
-    ModelSpec("dim_driver", ("driver_id", "vehicle_id"), PARTITION_COLUMN, True, null_safe=True),
-    ModelSpec("fact_rides", ("ride_id", "vehicle_id"), PARTITION_COLUMN, True, null_safe=True),
+    ModelSpec("dim_driver", ("driver_id",), PARTITION_COLUMN, True),
+    ModelSpec("fact_rides", ("ride_id",), PARTITION_COLUMN, True),
     ModelSpec("mart_customer_daily", ("cust_id", "ride_date"), "ride_date", False, null_safe=True, incremental=False),
     ModelSpec("mart_driver_loyalty", ("driver_id", "vehicle_type"), None, False, null_safe=True, incremental=False),
 )
+MARTS_DUE = "marts_due"
 MODEL_BY_NAME = {m.name: m for m in MODELS}
 LAYERS = (
     ("stg_customer", "stg_driver", "stg_vehicle", "stg_ride"),
@@ -168,6 +170,10 @@ def refresh_incremental(wh: Warehouse) -> dict[str, MergeResult]:
     results["stg_ride"] = merge_model(wh, "stg_ride", W.stg_ride(landed("rides", "stg_ride")))
 
     results["dim_customer"] = merge_model(wh, "dim_customer", W.dim_customer(newer("stg_customer", "dim_customer")))
+    # The marts are due from here until both are merged.  If a run stops in between, the next
+    # one finds this table and recomputes them whole, though it sees no new fact rows.
+    overdue = wh.exists(MARTS_DUE)
+    wh.create_empty(MARTS_DUE, T.StructType([T.StructField("due", T.BooleanType())]))
     results["dim_driver"] = merge_model(
         wh, "dim_driver", W.dim_driver(newer("stg_driver", "dim_driver"), model_frame(wh, "stg_vehicle"))
     )
@@ -180,17 +186,19 @@ def refresh_incremental(wh: Warehouse) -> dict[str, MergeResult]:
     # fact changed only in the days its merge rewrote: recomputing those days
     # gives exactly the rows a recompute over the whole fact would merge.
     days = sorted(set(results["fact_rides"].partitions_rewritten) | set(results["fact_rides"].partitions_dropped))
-    if days:
-        touched = wh.read("fact_rides").where(F.col(PARTITION_COLUMN).isin(days)).drop(PARTITION_COLUMN)
+    if days or overdue:
+        fact = wh.read("fact_rides")
+        touched = (fact if overdue else fact.where(F.col(PARTITION_COLUMN).isin(days))).drop(PARTITION_COLUMN)
         results["mart_customer_daily"] = merge_model(wh, "mart_customer_daily", W.mart_customer_daily(touched))
     else:
         results["mart_customer_daily"] = MergeResult("mart_customer_daily", skipped_empty=True)
-    if _changed(results["fact_rides"]) or _changed(results["dim_driver"]):
+    if overdue or _changed(results["fact_rides"]) or _changed(results["dim_driver"]):
         results["mart_driver_loyalty"] = merge_model(
             wh, "mart_driver_loyalty", W.mart_driver_loyalty(model_frame(wh, "dim_driver"), model_frame(wh, "fact_rides"))
         )
     else:
         results["mart_driver_loyalty"] = MergeResult("mart_driver_loyalty", skipped_empty=True)
+    wh.drop(MARTS_DUE)
     return results
 
 

@@ -51,12 +51,13 @@ def ensure_landing(wh: Warehouse, table: str, schema: T.StructType | None = None
 
 
 def _write_quarantine(wh: Warehouse, table: str, rows: DataFrame, label: str) -> None:
+    """Keep the rows held back by this run in place of those of an earlier run with the same label."""
     out = rows.withColumn("run_label", F.lit(label))
     name = quarantine_name(table)
     if wh.exists(name):
-        wh.append(name, out)
+        wh.overwrite_partitions(name, out)
     else:
-        wh.create(name, out)
+        wh.create(name, out, "run_label")
 
 
 def load_batch(
@@ -70,6 +71,8 @@ def load_batch(
         keys_q, rows_q = int(amb[0] or 0), int(amb[1] or 0)
         if keys_q:
             _write_quarantine(wh, spec.name, res.quarantined_rows(), label)
+        elif wh.exists(quarantine_name(spec.name)):
+            wh.drop_partitions(quarantine_name(spec.name), "run_label", [label])
         merged = upsert(
             wh,
             landing_name(spec.name),
@@ -112,34 +115,42 @@ def _report_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFr
     return spark.createDataFrame(rows, schema)
 
 
-def _replicate_one(spark: SparkSession, source_dir: str, table: str, run_date) -> DataFrame:
-    wh = Warehouse.create_new(spark, "landing")
+def _replicate_one(spark: SparkSession, source_dir: str, table: str, run_date, warehouse: Warehouse | None) -> DataFrame:
+    wh = warehouse or Warehouse.create_new(spark, "landing")
     replicate_day(wh, Sources(spark, source_dir).table(table), table, run_date)
     return wh.read(landing_name(table))
 
 
-def replicate_rides_day(spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15") -> DataFrame:
-    """One day of rides into an empty landing table; returns the landing table."""
-    return _replicate_one(spark, source_dir, "rides", run_date)
+def replicate_rides_day(
+    spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """One day of rides into the landing table of ``warehouse``, by default a new one; returns that table."""
+    return _replicate_one(spark, source_dir, "rides", run_date, warehouse)
 
 
-def replicate_riders_day(spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15") -> DataFrame:
-    """One day of riders into an empty landing table; returns the landing table."""
-    return _replicate_one(spark, source_dir, "riders", run_date)
+def replicate_riders_day(
+    spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """One day of riders into the landing table of ``warehouse``, by default a new one; returns that table."""
+    return _replicate_one(spark, source_dir, "riders", run_date, warehouse)
 
 
-def replicate_drivers_day(spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15") -> DataFrame:
-    """One day of drivers into an empty landing table; returns the landing table."""
-    return _replicate_one(spark, source_dir, "drivers", run_date)
+def replicate_drivers_day(
+    spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """One day of drivers into the landing table of ``warehouse``, by default a new one; returns that table."""
+    return _replicate_one(spark, source_dir, "drivers", run_date, warehouse)
 
 
-def replicate_vehicles_day(spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15") -> DataFrame:
-    """One day of vehicles into an empty landing table; returns the landing table."""
-    return _replicate_one(spark, source_dir, "vehicles", run_date)
+def replicate_vehicles_day(
+    spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15", warehouse: Warehouse | None = None
+) -> DataFrame:
+    """One day of vehicles into the landing table of ``warehouse``, by default a new one; returns that table."""
+    return _replicate_one(spark, source_dir, "vehicles", run_date, warehouse)
 
 
 def replicate_all_tables_day(
-    spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15", specs=None
+    spark: SparkSession, source_dir: str, run_date: str | dt.date = "2024-04-15", specs=None, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Replicate one day of every table spec into targets holding the earlier rows.
 
@@ -150,7 +161,7 @@ def replicate_all_tables_day(
     from ridewell.config import OPERATIONAL_SPECS
 
     specs = specs or OPERATIONAL_SPECS
-    wh = Warehouse.create_new(spark, "landing")
+    wh = warehouse or Warehouse.create_new(spark, "landing")
     src = Sources(spark, source_dir)
     rows, failures = [], {}
     for spec in specs:
@@ -234,10 +245,13 @@ def replicate_range(
 
 
 def replicate_days_resumable(
-    spark: SparkSession, source_dir: str, start_date: str = "2024-03-01", end_date: str = "2024-06-28"
+    spark: SparkSession, source_dir: str, start_date: str = "2024-03-01", end_date: str = "2024-06-28", warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Rides replicated day by day over a date range into the landing table."""
-    wh = Warehouse.create_new(spark, "landing")
+    """Rides replicated day by day over a date range into the landing table.
+
+    With an existing ``warehouse`` the load goes on at its first day that is not committed.
+    """
+    wh = warehouse or Warehouse.create_new(spark, "landing")
     replicate_range(wh, Sources(spark, source_dir).rides, "rides", start_date, end_date)
     return wh.read(landing_name("rides"))
 

@@ -16,6 +16,7 @@ from ridewell.operators.resolve import resolved
 from ridewell.plans import reports as P
 from ridewell.plans import warehouse as W
 from ridewell.sources.tables import Sources
+from ridewell.sources.warehouse import Warehouse
 
 
 def _rides(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -123,7 +124,10 @@ def fact_mart_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Totals of rides, minutes, fare and distance in the fact and both marts, side by side."""
     s = Sources(spark, source_dir)
     m = W.build_all(s.riders, s.drivers, s.vehicles, s.rides)
-    fact, cust, drv = m["fact_rides"], m["mart_customer_daily"], m["mart_driver_loyalty"]
+    wh = Warehouse.create_new(spark, "reconciliation")
+    wh.create("fact_rides", m["fact_rides"])
+    fact = wh.read("fact_rides")
+    cust, drv = W.mart_customer_daily(fact), W.mart_driver_loyalty(m["dim_driver"], fact)
     names = ["no_of_rides", "total_ride_duration_min", "total_fare", "total_distance_km"]
 
     def total(c):

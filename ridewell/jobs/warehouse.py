@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ridewell.config import PARTITION_COLUMN
 from ridewell.jobs import refresh as R
-from ridewell.jobs.replication import land_before, replicate_day
+from ridewell.jobs.replication import full_load, land_before, replicate_day
 from ridewell.operators.merge import upsert
 from ridewell.operators.resolve import resolved
 from ridewell.plans import warehouse as W
@@ -89,11 +89,18 @@ def customer_daily_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     return _models(spark, source_dir)["mart_customer_daily"]
 
 
-def refresh_warehouse_full(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Land all four extracts, rebuild the nine models layer by layer, report row counts."""
-    wh = Warehouse.create_new(spark, "warehouse")
-    s = Sources(spark, source_dir)
-    counts = R.refresh_full(wh, {t: s.table(t) for t in SOURCE_TABLES})
+def refresh_warehouse_full(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Rebuild the nine models layer by layer from the landing tables, report row counts.
+
+    The landing tables are those of ``warehouse``; by default all four extracts are landed
+    in a new one first.
+    """
+    wh = warehouse or Warehouse.create_new(spark, "warehouse")
+    if warehouse is None:
+        s = Sources(spark, source_dir)
+        for t in SOURCE_TABLES:
+            full_load(wh, s.table(t), t)
+    counts = R.refresh_full(wh)
     return R.row_counts_frame(wh, counts)
 
 

@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewell.sources.tables import as_timestamp
+
 
 def high_water_mark(df: DataFrame, column: str = "created_at") -> dt.datetime | None:
     """Newest value of ``column``; None for an empty table.
@@ -40,9 +42,9 @@ def above_mark(
         return df
     if lookback is not None:
         mark = mark - lookback
-        cond = F.col(column) >= F.lit(mark).cast("timestamp_ntz")
+        cond = F.col(column) >= as_timestamp(mark)
     else:
-        cond = F.col(column) > F.lit(mark).cast("timestamp_ntz")
+        cond = F.col(column) > as_timestamp(mark)
     if partition_column is not None:
         cond = cond & (F.col(partition_column) >= F.lit(mark.date()))
     return df.where(cond)

@@ -150,7 +150,7 @@ def upsert(
             found = result.updated  # target keys are unique after every merge
         else:
             found = b.alias("_b").join(live.select(*keys).alias("_t"), key_condition("_b", "_t", keys, null_safe), "left_semi").count()
-        result.inserted = result.batch_rows - found
+        result.inserted = max(result.batch_rows - found, 0)
 
         if partition_column and not matched and not set(per_part) & set(wh.partition_values(table, partition_column)):
             # Nothing to replace: only new keys, only new days.  The merged rows
@@ -174,11 +174,7 @@ def upsert(
                 wh.drop(scratch)
         else:
             merged = merge_frames(target, b, keys, null_safe=null_safe, active_column=active_column)
-            scratch = wh.stage(merged, "merged")
-            try:
-                wh.replace(table, wh.read(scratch))
-            finally:
-                wh.drop(scratch)
+            wh.swap_in(wh.stage(merged, "merged"), table)
         return result
     finally:
         b.unpersist()

@@ -209,7 +209,7 @@ def reprice_rides(rides: DataFrame, rate: float | str = "1.00") -> DataFrame:
 
 def email_name_consistency(riders: DataFrame) -> DataFrame:
     """Whether each email's local part is the name as 'first.last', ignoring case."""
-    d = riders.select("cust_id", "name", "email").distinct().where(F.col("name").isNotNull() & F.col("email").isNotNull())
+    d = riders.distinct().select("cust_id", "name", "email").where(F.col("name").isNotNull() & F.col("email").isNotNull())
     trimmed = F.regexp_replace(F.col("name"), r"(?U)^\s+|\s+$", "")
     expected = F.lower(F.regexp_replace(trimmed, r"(?U)\s+", "."))
     local = F.when(

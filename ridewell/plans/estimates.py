@@ -6,6 +6,8 @@ sketch merged across tasks, so a hot key or a huge day costs no extra memory.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,21 +37,20 @@ def approx_duration_quantiles(rides: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def heavy_hitter_drivers(spark: SparkSession, rides: DataFrame, share: float = 0.01) -> DataFrame:
-    """Drivers holding more than ``share`` of all rows, with their counts.
+    """Drivers holding more than ``share`` of all rows, with their estimated counts.
 
-    A frequent-items sketch (one bounded-memory aggregation) returns every
-    driver above ``0.9 * share`` plus possibly some false positives, never more
-    than ``1 / (0.9 * share)`` of them.  Only those candidates are then counted,
-    by a broadcast semi-join whose small side is bounded by that limit.
+    One pass over the rides: a frequent-items sketch of fixed size is built in each task and
+    merged.  It tracks a hundred items for every one that can reach the share, so a count is off
+    by a small part of the share at most.
     """
-    ids = rides.select(F.col("driver_id").cast("long").alias("driver_id")).where(F.col("driver_id").isNotNull())
-    total = ids.count()
-    if total == 0:
-        return spark.createDataFrame([], "driver_id bigint, approx_rides double")
-    candidates = [int(c) for c in ids.stat.freqItems(["driver_id"], support=share * 0.9).first()[0]]
-    cand = spark.createDataFrame([(c,) for c in candidates], "driver_id bigint")
-    counts = ids.join(F.broadcast(cand), "driver_id", "left_semi").groupBy("driver_id").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") > F.lit(share * total)).select("driver_id", F.col("n").cast("double").alias("approx_rides"))
+    most = math.ceil(1 / share)
+    found = rides.agg(
+        F.count(F.lit(1)).alias("total"), F.expr(f"approx_top_k(CAST(driver_id AS BIGINT), {most}, {100 * most})").alias("top")
+    )
+    each = found.select("total", F.explode("top").alias("t"))
+    return each.where((F.col("t.count") > F.lit(share) * F.col("total")) & F.col("t.item").isNotNull()).select(
+        F.col("t.item").alias("driver_id"), F.col("t.count").cast("double").alias("approx_rides")
+    )
 
 
 def sample_by_key(df: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:

@@ -3,8 +3,8 @@
 The cancellation model is a Spark ML pipeline (one-hot hour, weekday and
 vehicle type, distance with a missing flag, logistic regression), trained and
 applied in the cluster.  The demand forecast is seasonal: the mean rides of
-each (weekday, hour) over recent weeks, scaled by how the latest week compares
-with them.
+each (weekday, hour) over all earlier weeks, recent ones weighing more, scaled by
+how the latest week compares with it.
 """
 
 from __future__ import annotations
@@ -66,16 +66,19 @@ def hourly_demand_forecast(
     rides: DataFrame,
     start: str | dt.datetime = "2024-06-15 00:00:00",
     hours: int = 14 * 24,
-    weeks: int = 4,
+    half_life_weeks: float = 2.0,
 ) -> DataFrame:
-    """Rides per hour for ``hours`` hours from ``start``, from the ``weeks`` weeks before it.
+    """Rides per hour for ``hours`` hours from ``start``, learned from all rides before it.
 
-    Hours without rides count as zero.  The seasonal table has at most 168
+    A week weighs half as much as one ``half_life_weeks`` later.  Hours without rides count as zero.  The seasonal table has at most 168
     rows (weekday x hour), so joining the forecast grid to it is bounded.
     """
     begin = dt.datetime.fromisoformat(str(start))
+    known = rides.where(F.col("created_at") < as_timestamp(begin))
+    earliest = known.agg(F.min("created_at")).first()[0] or begin
+    weeks = -(-(begin - earliest) // dt.timedelta(weeks=1))
     first = begin - dt.timedelta(weeks=weeks)
-    counts = hourly_counts(rides.where((F.col("created_at") >= as_timestamp(first)) & (F.col("created_at") < as_timestamp(begin))))
+    counts = hourly_counts(known)
     past = spark.range(weeks * 7 * 24).select(
         (as_timestamp(first) + F.make_dt_interval(F.lit(0), F.col("id").cast("int"))).alias("hour_start")
     )
@@ -83,9 +86,10 @@ def hourly_demand_forecast(
         "hour_start", F.coalesce("rides", F.lit(0)).cast("double").alias("rides"),
         F.dayofweek("hour_start").alias("wd"), F.hour("hour_start").alias("hr"),
         (F.col("hour_start") >= as_timestamp(begin - dt.timedelta(weeks=1))).alias("last_week"),
-    )
+        F.pow(F.lit(0.5), F.datediff(F.lit(begin.date()), F.to_date("hour_start")) / (7 * half_life_weeks)).alias("weight"),
+    ).where(F.col("hour_start") >= as_timestamp(earliest.replace(minute=0, second=0, microsecond=0)))
     seasonal = history.groupBy("wd", "hr").agg(
-        F.avg("rides").alias("mean"), F.avg(F.when(F.col("last_week"), F.col("rides"))).alias("recent")
+        (F.sum(F.col("rides") * F.col("weight")) / F.sum("weight")).alias("mean"), F.avg(F.when(F.col("last_week"), F.col("rides"))).alias("recent")
     )
     level = seasonal.agg((F.sum("recent") / F.sum("mean")).alias("level")).first()["level"] or 1.0
     level = 0.5 + 0.5 * float(level)

@@ -18,15 +18,18 @@ from ridewell.operators.sequences import next_value, previous_value
 STATS_COLUMNS = ("organization_name", *METRIC_COLUMNS, "created_at", "updated_at", "is_active")
 
 
-def distinct_pages(pages: DataFrame) -> DataFrame:
-    """One row per page_id (rows sharing a page_id are copies)."""
-    return pages.dropDuplicates(["page_id"])
+def distinct_pages(parsed: DataFrame) -> DataFrame:
+    """One row per page_id (rows sharing a page_id are copies).
+
+    Copies go after parsing, so the shuffle carries what was found and no whole page.
+    """
+    return parsed.dropDuplicates(["page_id"])
 
 
 def page_headings(pages: DataFrame) -> DataFrame:
     """page_id, headings of the marked block, and whether the page has the block."""
-    parsed = distinct_pages(pages).select("page_id", block_headings("html").alias("_p"))
-    return parsed.select("page_id", F.col("_p.headings").alias("headings"), F.col("_p.has_block").alias("has_block"))
+    parsed = pages.select("page_id", block_headings("html").alias("_p"))
+    return distinct_pages(parsed.select("page_id", F.col("_p.headings").alias("headings"), F.col("_p.has_block").alias("has_block")))
 
 
 def page_number_tokens(pages: DataFrame) -> DataFrame:
@@ -45,9 +48,7 @@ def page_amounts(pages: DataFrame) -> DataFrame:
 
 def parsed_pages(pages: DataFrame) -> DataFrame:
     """Distinct pages with organization, fetch time, block flag and amounts."""
-    d = distinct_pages(pages).select(
-        "page_id", "organization_name", "fetched_at", block_headings("html").alias("_p")
-    )
+    d = distinct_pages(pages.select("page_id", "organization_name", "fetched_at", block_headings("html").alias("_p")))
     return d.select(
         "page_id", "organization_name", "fetched_at",
         F.col("_p.has_block").alias("has_block"),

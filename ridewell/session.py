@@ -1,14 +1,15 @@
 """Session helpers: where jobs keep their tables, and a recommended session.
 
 Jobs never write to a machine-local temporary folder.  Their tables live under
-the shared folder the cluster names in ``spark.checkpoint.dir``; a session that
-names none falls back to its catalog warehouse folder
-(``spark.sql.warehouse.dir``), which is shared storage on a cluster.
+the shared folder the cluster names in ``spark.checkpoint.dir``.  Only a session that
+runs in one local process may name none; it uses its catalog warehouse folder
+(``spark.sql.warehouse.dir``).
 """
 
 from __future__ import annotations
 
 import contextlib
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,7 +31,7 @@ def workspace_root(spark: SparkSession) -> str:
             root = spark.sparkContext.getCheckpointDir()
         except Exception:
             root = None
-    if root is None:
+    if root is None and re.match(r"local(\[|$)", _conf(spark, "spark.master") or ""):
         root = _conf(spark, "spark.sql.warehouse.dir")
     if root is None:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for warehouse tables")

@@ -86,11 +86,36 @@ class Warehouse:
     def replace(self, table: str, df: DataFrame, partition_by: str | None = None) -> None:
         """Replace the whole table with ``df`` (a model's full refresh or a truncate-load).
 
-        ``df`` must not read ``table`` itself; stage it first with :meth:`stage`.
+        The new rows are written whole before the old ones go, so ``df`` may read ``table``
+        and a failed write leaves the table as it was.
         """
-        if self.exists(table):
-            self.spark.sql(f"DROP TABLE {_quote(self.fqn(table))}")
-        self.create(table, df, partition_by)
+        if not self.exists(table):
+            self.create(table, df, partition_by)
+            return
+        fresh = self.stage(df, table, partition_by)
+        if not partition_by:
+            self.swap_in(fresh, table)
+            return
+        try:
+            self.overwrite_partitions(table, self.read(fresh))
+            gone = set(self.partition_values(table, partition_by)) - set(self.partition_values(fresh, partition_by))
+            self.drop_partitions(table, partition_by, sorted(gone))
+        finally:
+            self.drop(fresh)
+
+    def swap_in(self, fresh: str, table: str) -> None:
+        """Put the written, unpartitioned table ``fresh`` in the place of ``table``, whose rows go last."""
+        old = unique_name(f"replaced_{table}")
+        self._rename(table, old)
+        try:
+            self._rename(fresh, table)
+        except Exception:
+            self._rename(old, table)
+            raise
+        self.drop(old)
+
+    def _rename(self, table: str, name: str) -> None:
+        self.spark.sql(f"ALTER TABLE {_quote(self.fqn(table))} RENAME TO {_quote(self.fqn(name))}")
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows; on a partitioned table they land in the partitions they carry."""

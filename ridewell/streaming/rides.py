@@ -58,7 +58,14 @@ class RideLanding:
         known = self._known_conflicts()
         if known is not None:
             rows = rows.join(known.select(*self.keys), self.keys, "left_anti")
-        conflicts = res.ambiguous.select(*self.keys)
+        conflicts = res.ambiguous.select(*self.keys, F.lit(None).cast("date").alias("landed_on"))
+        earlier: list = []
+        if known is not None:
+            # A stopped run may have noted a key without removing its landed row or updating
+            # that row's day, so keys noted before are removed again and their days reported.
+            carried = known.join(batch.select(*self.keys).distinct(), self.keys, "left_semi").select(*self.keys, "landed_on")
+            earlier = [r[0] for r in carried.select("landed_on").distinct().collect()]
+            conflicts = conflicts.unionByName(carried)
         if self.wh.exists(self.table):
             # Find the days holding the batch's keys from the key and day
             # columns alone, then compare whole rows within those days only.
@@ -72,16 +79,18 @@ class RideLanding:
                 .collect()
             )
             if days:
-                landed = target.where(F.col(PARTITION_COLUMN).isin(days)).drop(PARTITION_COLUMN)
-                cols = [c for c in landed.columns if c not in self.keys]
+                landed = target.where(F.col(PARTITION_COLUMN).isin(days))
+                cols = [c for c in landed.columns if c not in (*self.keys, PARTITION_COLUMN)]
                 differ = (
                     rows.alias("b")
                     .join(landed.alias("t"), self.keys)
                     .where(~F.struct(*[F.col(f"b.{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"t.{c}") for c in cols])))
-                    .select(*self.keys)
+                    .select(*self.keys, F.col(f"t.{PARTITION_COLUMN}").alias("landed_on"))
                 )
                 conflicts = conflicts.unionByName(differ)
-        conflicts = conflicts.distinct().persist()
+                ambiguous = target.join(res.ambiguous.select(*self.keys), self.keys, "left_semi")
+                conflicts = conflicts.unionByName(ambiguous.select(*self.keys, F.col(PARTITION_COLUMN).alias("landed_on")))
+        conflicts = conflicts.groupBy(*self.keys).agg(F.max("landed_on").alias("landed_on")).persist()
         try:
             if conflicts.isEmpty():
                 # The rows read only the batch and the quarantine list, neither of
@@ -99,15 +108,21 @@ class RideLanding:
             days = delete_keys(self.wh, self.table, conflicts, self.keys, PARTITION_COLUMN) if self.wh.exists(self.table) else []
             rows = rows.join(conflicts, self.keys, "left_anti")
             result = upsert(self.wh, self.table, with_created_date(rows), self.keys, partition_column=PARTITION_COLUMN, check_unique=False)
-            return sorted(set(days) | set(result.partitions_rewritten) | set(result.partitions_dropped))
+            return sorted({*days, *earlier, *result.partitions_rewritten, *result.partitions_dropped} - {None})
         finally:
             self.wh.drop(staged_rows)
             self.wh.drop(staged_conflicts)
 
 
-def stream_upsert_rides(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream rides and upsert each micro-batch by ride_id into the landing table."""
-    wh = Warehouse.create_new(spark, "stream")
+def stream_upsert_rides(
+    spark: SparkSession, source_dir: str, files_per_batch: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream rides and upsert each micro-batch by ride_id into the landing table.
+
+    This and the other streams keep tables and checkpoint in ``warehouse``, by default a new
+    one; a later call with the same warehouse resumes where the last one stopped.
+    """
+    wh = warehouse or Warehouse.create_new(spark, "stream")
     landing = RideLanding(wh)
     run_available(
         read_stream(spark, source_dir, "rides", RIDES_SCHEMA, files_per_batch),
@@ -126,7 +141,8 @@ def _recompute_days(wh: Warehouse, table: str, days: list, build) -> None:
     if wh.exists(table):
         wh.overwrite_partitions(table, fresh)
         present = set(wh.partition_values(table, "ride_date"))
-        wh.drop_partitions(table, "ride_date", [d for d in days if d in present and fresh.where(F.col("ride_date") == F.lit(d)).isEmpty()])
+        held = {r[0] for r in fresh.select("ride_date").distinct().collect()}
+        wh.drop_partitions(table, "ride_date", [d for d in days if d in present and d not in held])
     else:
         wh.create(table, fresh, "ride_date")
 
@@ -149,8 +165,8 @@ def hourly_windows(rides: DataFrame) -> DataFrame:
     )
 
 
-def _stream_with_days(spark, source_dir, table, build, files_per_batch):
-    wh = Warehouse.create_new(spark, "stream")
+def _stream_with_days(spark, source_dir, table, build, files_per_batch, warehouse):
+    wh = warehouse or Warehouse.create_new(spark, "stream")
     landing = RideLanding(wh)
 
     def handle(df, epoch):
@@ -160,26 +176,32 @@ def _stream_with_days(spark, source_dir, table, build, files_per_batch):
     return wh.read(table)
 
 
-def stream_daily_totals(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_daily_totals(
+    spark: SparkSession, source_dir: str, files_per_batch: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Per-day ride totals kept current as rides stream in; late rides update their own day."""
-    return _stream_with_days(spark, source_dir, "daily_totals", daily_totals, files_per_batch).select(
+    return _stream_with_days(spark, source_dir, "daily_totals", daily_totals, files_per_batch, warehouse).select(
         "ride_date", "rides", "cancelled", "total_fare"
     )
 
 
-def stream_driver_hourly_windows(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_driver_hourly_windows(
+    spark: SparkSession, source_dir: str, files_per_batch: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each driver's rides in tumbling one-hour windows of created_at over a ride stream."""
-    return _stream_with_days(spark, source_dir, "driver_hours", hourly_windows, files_per_batch).drop("ride_date")
+    return _stream_with_days(spark, source_dir, "driver_hours", hourly_windows, files_per_batch, warehouse).drop("ride_date")
 
 
-def stream_rides_with_watermark(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_rides_with_watermark(
+    spark: SparkSession, source_dir: str, files_per_batch: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Per-day totals that drop rides more than two days behind the newest event time seen.
 
     Event time is the wall-clock ``created_at`` read as a UTC instant, so the
-    session time zone never shifts it.  Windows are emitted once the watermark
-    passes them; rows behind the watermark are dropped by the aggregation.
+    session time zone never shifts it.  Each batch replaces the totals of the days it
+    changed, the newest included; rows behind the watermark are dropped by the aggregation.
     """
-    wh = Warehouse.create_new(spark, "stream")
+    wh = warehouse or Warehouse.create_new(spark, "stream")
     c = F.col("created_at")
     event = F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.second(c), F.lit("UTC"))
     stream = read_stream(spark, source_dir, "rides", RIDES_SCHEMA, files_per_batch).withColumn("event_time", event)
@@ -191,13 +213,10 @@ def stream_rides_with_watermark(spark: SparkSession, source_dir: str, files_per_
     )
 
     def handle(df, epoch):
-        if wh.exists("watermarked_totals"):
-            wh.append("watermarked_totals", df)
-        else:
-            wh.create("watermarked_totals", df)
+        upsert(wh, "watermarked_totals", df, ["ride_date"], check_unique=False)
 
     q = (
-        totals.writeStream.outputMode("append").foreachBatch(handle)
+        totals.writeStream.outputMode("update").foreachBatch(handle)
         .option("checkpointLocation", f"{wh.location}/_checkpoints/watermark")
         .trigger(availableNow=True).start()
     )

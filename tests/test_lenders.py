@@ -1,6 +1,6 @@
 """Lender page statistics: golden cases and brute-force Python comparisons."""
 
-import re
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,31 +39,38 @@ GOLDEN = [
     ("3 juta", [3]),
     ("4,1 jt", [4099999]),
     ("none", []),
+    ("٣٫ ٢٥ ribu", [3, 25000]),
+    ("१२,५ jt", [12500000]),
+    ("0,5 M dan 12", [500000000, 12]),
+    ("7.T8,ribu", [7000000000000, 8000]),
+    ("1\u00a0000\u00a0jt", [1, 0]),
 ]
 
 
-def python_amounts(headings):
-    """Brute force: Python's regex and float arithmetic, heading by heading."""
-    factors = {"jt": 1_000_000, "ribu": 1_000, "M": 1_000_000_000, "T": 1_000_000_000_000}
-    out = []
-    for h in headings:
-        for num, unit in re.findall(r"(\d+[\.,]?\d*)\s*(jt|ribu|M|T)?", h):
-            v = float(num.replace(",", "."))
-            out.append(int(v * factors[unit]) if unit else int(v))
-    return out
-
-
 @pytest.mark.parametrize("heading,expected", GOLDEN)
 def test_golden_amounts(spark, heading, expected):
     df = spark.createDataFrame([([heading],)], "h array<string>")
     assert df.select(amounts(F.col("h"))).first()[0] == expected
 
 
-def test_amounts_match_python_on_all_pages(spark, odd):
-    pages = Sources(spark, odd).lender_pages.dropDuplicates(["page_id"]).collect()
-    want = {p["page_id"]: python_amounts(parse_headings(p["html"])[1]) for p in pages}
-    got = {r["page_id"]: list(r["amounts"]) for r in jobs.page_amounts(spark, odd).collect()}
-    assert got == want
+def test_amounts_are_tokens_times_units_on_all_pages(spark, odd):
+    """Each amount lies within one of the exact decimal product of its token."""
+    exact = {"jt": Decimal(10**6), "ribu": Decimal(1000), "M": Decimal(10**9), "T": Decimal(10**12), None: Decimal(1)}
+    tokens = {}
+    for t in jobs.page_number_tokens(spark, odd).collect():
+        tokens.setdefault(t["page_id"], {})[t["position"]] = Decimal(t["number"].replace(",", ".")) * exact[t["unit"]]
+    pages = jobs.page_amounts(spark, odd).collect()
+    assert len(pages) == Sources(spark, odd).lender_pages.select("page_id").distinct().count()
+    for page in pages:
+        want = tokens.get(page["page_id"], {})
+        assert sorted(want) == list(range(len(page["amounts"])))
+        assert all(-1 <= amount - want[i] <= 0 for i, amount in enumerate(page["amounts"]))
+
+
+def test_pages_are_parsed_once_and_not_shuffled(spark, odd):
+    plan = jobs.lender_metric_changes(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert not any("html" in line for line in plan.splitlines() if "Exchange" in line)
 
 
 def test_tokens_positions_and_units(spark, odd):

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ridewell.jobs import lenders as lender_jobs
 from ridewell.jobs import reports as report_jobs
 from ridewell.operators.resolve import resolved
+from ridewell.config import RIDES_SCHEMA
 from ridewell.sources.tables import Sources
+from ridewell.sources.warehouse import Warehouse
 from ridewell.streaming import lenders as SL
 from ridewell.streaming import rides as SR
 
@@ -56,6 +58,23 @@ def test_stream_lender_pages_matches_batch_refresh(spark, odd, split_dir):
     assert _rows(got) == _rows(want)
 
 
-def test_watermark_stream_runs(spark, split_dir):
-    df = SR.stream_rides_with_watermark(spark, split_dir, files_per_batch=1)
-    assert set(df.columns) == {"ride_date", "rides", "cancelled", "total_fare"}
+def test_watermark_stream_has_every_day_and_drops_only_late_rides(spark, tmp_path):
+    """Made-up rides: one day after another, then a ride of the first day that comes too late."""
+    wh = Warehouse.create_new(spark, "t")
+    for day in ("2024-06-20", "2024-06-25", "2024-06-28", "2024-06-20"):
+        at = F.lit(f"{day} 12:00:00").cast("timestamp_ntz")
+        row = {f.name: F.lit(1).cast(f.dataType) if f.dataType.simpleString() != "timestamp_ntz" else at for f in RIDES_SCHEMA}
+        rides = spark.range(1).select(*(c.alias(n) for n, c in (row | {"ride_status": F.lit("Completed")}).items()))
+        rides.write.mode("append").parquet(f"{tmp_path}/rides.parquet")
+        got = SR.stream_rides_with_watermark(spark, str(tmp_path), warehouse=wh)
+    assert [(str(r.ride_date), r.rides) for r in got.orderBy("ride_date").collect()] == [("2024-06-20", 1), ("2024-06-25", 1), ("2024-06-28", 1)]
+
+
+def test_stream_resumes_in_its_warehouse(spark, odd, tmp_path):
+    rides = Sources(spark, odd).rides
+    wh = Warehouse.create_new(spark, "t")
+    for part in range(2):
+        rides.where(F.col("ride_id") % 2 == part).coalesce(1).write.mode("append").parquet(f"{tmp_path}/rides.parquet")
+        got = SR.stream_daily_totals(spark, str(tmp_path), warehouse=wh)
+    want = report_jobs.daily_ride_summary(spark, odd).select("ride_date", "rides", "cancelled", "total_fare")
+    assert _rows(got) == _rows(want)
