@@ -7,6 +7,7 @@ the full sets, decide which of them are linked; connected components form the gr
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,10 @@ BANDS, ROWS = 48, 7
 #: How far an estimate from 336 minima may lie under the true similarity: over five standard deviations.
 SLACK = 0.12
 BLOCK = 256
+#: Members of a bucket that are compared with each other at a time.
+CELL = 1024
+#: Ids sent to every executor at most: 32 MB of them.
+BROADCAST_IDS = 4_000_000
 
 _draws = np.random.default_rng(7)
 FACTORS = _draws.integers(0, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -101,6 +106,95 @@ def alike(pairs: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def hub_pairs(buckets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each bucket's members with its hub, the smallest document in it."""
+    hubs = buckets.groupBy("band", "key").agg(F.min(F.struct("doc_id", "n_shingles")).alias("hub"))
+    of_size = 100 * F.least("n_shingles", "hub.n_shingles") >= percent * F.greatest("n_shingles", "hub.n_shingles")
+    pairs = buckets.join(hubs, ["band", "key"]).where((F.col("doc_id") != F.col("hub.doc_id")) & of_size)
+    return pairs.select(F.col("doc_id").alias("doc"), F.col("hub.doc_id").alias("hub")).distinct()
+
+
+CELL_KEYS = ["band", "key", "low", "high"]
+
+
+def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one cell at a time, from batches sorted by cell."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in itertools.chain(batches, [None]):
+        waiting += [batch] if batch is not None else []
+        if not waiting:
+            return
+        rows = pa.Table.from_batches(waiting)
+        cell = np.stack([rows[c].to_numpy() for c in CELL_KEYS])
+        cuts = [0, *(np.flatnonzero((cell[:, 1:] != cell[:, :-1]).any(axis=0)) + 1), *([rows.num_rows] if batch is None else [])]
+        for start, end in itertools.pairwise(cuts):
+            yield rows.slice(start, end - start)
+        waiting = rows.slice(cuts[-1]).to_batches()  # the last cell may go on in the next batch
+
+
+def alike_members(labelled: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Members of a bucket whose signatures are close to others of another component.
+
+    Returns a row per member and cell with its ``partners`` there, so the result does not grow
+    with the number of pairs.  A large bucket is dealt into cells of two parts each, which any
+    number of tasks share; a pair that meets in several buckets is noted in the first.
+    """
+    least = percent / 100 - SLACK
+    parts = labelled.groupBy("band", "key").agg(F.ceil(F.count("doc_id") / CELL).alias("parts"))
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    cells = (
+        labelled.join(parts, ["band", "key"])
+        .select("*", part.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other"))
+        .join(signed.select("doc_id", "signature", "bands"), "doc_id")
+        .select("band", "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "doc_id", "label", "n_shingles", "signature", "bands")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in by_cell(batches):
+            ids, labels, sizes = (rows[c].to_numpy() for c in ("doc_id", "label", "n_shingles"))
+            minima = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            bands, band = rows["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1), rows["band"][0].as_py()
+            partners: dict[int, list[int]] = {}
+            for i in range(1, len(ids)):
+                fits = (labels[:i] != labels[i]) & (100 * np.minimum(sizes[:i], sizes[i]) >= percent * np.maximum(sizes[:i], sizes[i]))
+                others = np.flatnonzero(fits)
+                others = others[(minima[others] == minima[i]).mean(axis=1) >= least]
+                others = others[(bands[others] == bands[i]).argmax(axis=1) == band]
+                if len(others):
+                    partners[i] = ids[others].tolist()
+                    for other in others.tolist():
+                        partners.setdefault(other, [])
+            held = rows.select(CELL_KEYS + ["doc_id"]).take(pa.array(list(partners), pa.int64()))
+            yield from held.append_column("partners", pa.array(list(partners.values()), pa.list_(pa.int64()))).to_batches()
+
+    schema = "band int, key long, low long, high long, doc_id long, partners array<long>"
+    return cells.repartition(*CELL_KEYS).sortWithinPartitions(*CELL_KEYS).mapInArrow(compare, schema)
+
+
+def confirmed_members(members: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The links between ``members`` and their partners, confirmed on full sets where the texts of a cell meet."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in by_cell(batches):
+            sets = dict(zip(rows["doc_id"].to_pylist(), shingle_sets(rows["text"].combine_chunks(), shingle), strict=True))
+            links = []
+            for doc, partners in zip(rows["doc_id"].to_pylist(), rows["partners"].to_pylist(), strict=True):
+                for other in partners:
+                    common = len(np.intersect1d(sets[doc], sets[other], assume_unique=True))
+                    if 100 * common >= percent * (len(sets[doc]) + len(sets[other]) - common):
+                        links.append((doc, other))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["doc", "hub"])
+
+    rows = members.join(texts_of(members.select("doc_id"), docs), "doc_id").select(*CELL_KEYS, "doc_id", "partners", "text")
+    return rows.repartition(*CELL_KEYS).sortWithinPartitions(*CELL_KEYS).mapInArrow(compare, "doc long, hub long")
+
+
+def texts_of(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with one of ``ids``; a number of ids known to be small spares the texts a shuffle."""
+    ids = ids.distinct()
+    return docs.join(F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids, "doc_id", "left_semi")
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets reach the similarity.
 
@@ -129,7 +223,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["doc", "hub"])
 
     return (
-        wanted.join(docs, "doc_id")
+        wanted.join(texts_of(wanted.select("doc_id"), docs), "doc_id")
         .repartition("hub", "block")
         .sortWithinPartitions("hub", "block", F.desc("is_hub"))
         .select("hub", "is_hub", "doc_id", "text")
@@ -147,9 +241,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     doc_id share its group; rows without a doc_id have no group and are kept.
 
     Documents with equal sets are one from the start.  In each bucket one document, the
-    hub, stands for the others; only buckets that still hold several components go on to
-    eight hubs, and then to all their members, so a large group of alike documents costs
-    one comparison per member while no link within a bucket is lost.
+    hub, stands for the others; only in buckets that still hold several components are the
+    signatures of all members compared.  A large group of alike documents so costs one
+    comparison per member, and no link within a bucket is lost.
     """
     staging = Staging(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -164,42 +258,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     rows = first.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
     shared = rows.groupBy("band", "key").agg(F.count("key").alias("n")).where("n > 1").drop("n")
     buckets = staging.write(rows.join(shared, ["band", "key"]))
-    links = groups = tested = None
-    for hub_slot in (F.lit(0), F.pmod(F.xxhash64("doc_id"), F.lit(8)), F.col("doc_id")):
-        if groups is None:
-            labelled = buckets.withColumn("label", F.col("doc_id"))
-        else:
-            labels = groups.select(F.col("node").alias("doc_id"), F.col("low").alias("label"))
-            labelled = buckets.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
-            split = labelled.groupBy("band", "key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
-            labelled = staging.write(labelled.join(split.select("band", "key"), ["band", "key"]))
-        hubs = (
-            labelled.groupBy("band", "key", hub_slot.alias("slot"))
-            .agg(F.min(F.struct("doc_id", "n_shingles", "label")).alias("h"))
-            .select("band", "key", F.col("h.doc_id").alias("hub"), F.col("h.n_shingles").alias("hub_n"), F.col("h.label").alias("hub_label"))
-        )
-        near = (
-            (F.col("label") != F.col("hub_label"))
-            & (100 * F.least("n_shingles", "hub_n") >= percent * F.greatest("n_shingles", "hub_n"))
-        )
-        pairs = (
-            labelled.join(hubs, ["band", "key"]).where(near)
-            .select(F.greatest("doc_id", "hub").alias("doc"), F.least("doc_id", "hub").alias("hub")).distinct()
-        )
-        if tested is not None:
-            pairs = pairs.join(tested, ["doc", "hub"], "left_anti")
-        pairs = staging.write(alike(pairs, first, percent))
-        if pairs.isEmpty():
-            continue
-        tested = pairs if tested is None else tested.union(pairs)
-        found = staging.write(confirmed(pairs, docs, shingle, percent))
-        if found.isEmpty():
-            continue
-        links = found if links is None else links.union(found)
-        groups = connected_components(links, staging)
-    if groups is not None:
-        labels = groups.select(F.col("node").alias("first_id"), F.col("low").alias("label"))
-        members = members.join(labels, "first_id", "left").withColumn("first_id", F.coalesce("label", "first_id"))
+    pairs = staging.write(alike(hub_pairs(buckets, percent), first, percent))
+    links = staging.write(confirmed(pairs, docs, shingle, percent))
+    groups = connected_components(links, staging)
+    labels = groups.select(F.col("node").alias("doc_id"), F.col("low").alias("label"))
+    labelled = buckets.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
+    split = labelled.groupBy("band", "key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
+    labelled = staging.write(labelled.join(split.select("band", "key"), ["band", "key"]))
+    close = staging.write(alike_members(labelled, first, percent))
+    more = staging.write(confirmed_members(close, docs, shingle, percent))
+    if not more.isEmpty():
+        groups = connected_components(links.union(more), staging)
+    labels = groups.select(F.col("node").alias("first_id"), F.col("low").alias("label"))
+    members = members.join(labels, "first_id", "left").withColumn("first_id", F.coalesce("label", "first_id"))
     members = members.groupBy(F.col("doc_id").alias("member")).agg(F.min("first_id").alias("component_id"))
     result = (
         signed.join(members, F.col("doc_id") == F.col("member"), "left")
