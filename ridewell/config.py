@@ -128,6 +128,31 @@ MAX_STATUS = 20
 MAX_VEHICLE_TYPE = 255
 
 
+# Warehouse types of the type names that an operational database declares.
+WAREHOUSE_TYPES = {
+    "integer": "bigint",
+    "bigint": "bigint",
+    "smallint": "bigint",
+    "serial": "bigint",
+    "bigserial": "bigint",
+    "numeric": "decimal(38,9)",
+    "decimal": "decimal(38,9)",
+    "real": "double",
+    "double precision": "double",
+    "boolean": "boolean",
+    "date": "date",
+    "timestamp": "timestamp_ntz",
+    "timestamp without time zone": "timestamp_ntz",
+    "timestamp with time zone": "timestamp",
+    "bytea": "binary",
+}
+
+
+def warehouse_type(declared: str) -> str:
+    """The Spark type for a declared type name in any case; names not listed hold text."""
+    return WAREHOUSE_TYPES.get(declared.lower(), "string")
+
+
 def load_specs(text: str) -> tuple[TableSpec, ...]:
     """Parse table specs from YAML text.
 

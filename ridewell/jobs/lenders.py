@@ -76,3 +76,8 @@ def lender_metric_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_fetch_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per lender: pages saved, accepted, rejected by reason, fetch span and days."""
     return L.fetch_coverage(L.parsed_pages(Sources(spark, source_dir).lender_pages))
+
+
+def lender_market_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily totals over all lenders, each with its newest statistics known by that day."""
+    return L.market_daily(L.page_metrics(Sources(spark, source_dir).lender_pages))

@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewell.config import PARTITION_COLUMN, SOURCE_SCHEMAS, SPEC_BY_NAME, TableSpec
+from ridewell.config import PARTITION_COLUMN, SOURCE_SCHEMAS, SPEC_BY_NAME, TableSpec, load_specs, warehouse_type
 from ridewell.operators.merge import upsert
-from ridewell.operators.resolve import resolve
-from ridewell.sources.tables import Sources, as_date, as_timestamp, extract_day
+from ridewell.operators.resolve import key_versions, resolve
+from ridewell.sources.tables import Sources, as_date, as_timestamp, extract_day, extract_full
 from ridewell.sources.warehouse import Warehouse, with_created_date
 
 
@@ -43,9 +43,12 @@ def quarantine_name(table: str) -> str:
     return f"quarantine_{table}"
 
 
-def ensure_landing(wh: Warehouse, table: str, schema: T.StructType | None = None) -> None:
-    """Create the landing table, partitioned by ``created_date``, if it is absent."""
+def ensure_landing(wh: Warehouse, table: str, schema: T.StructType | None = None, by_day: bool = True) -> None:
+    """Create the landing table if it is absent; ``by_day`` partitions it by ``created_date``."""
     schema = schema or SOURCE_SCHEMAS[table]
+    if not by_day:
+        wh.create_empty(landing_name(table), schema)
+        return
     full = T.StructType(list(schema.fields) + [T.StructField(PARTITION_COLUMN, T.DateType(), True)])
     wh.create_empty(landing_name(table), full, PARTITION_COLUMN)
 
@@ -64,9 +67,10 @@ def load_batch(
     wh: Warehouse, raw: DataFrame, spec: TableSpec, label: str
 ) -> ReplicationReport:
     """Resolve ``raw`` on the spec's key, quarantine conflicts, upsert the rest."""
-    ensure_landing(wh, spec.name, raw.schema)
-    res = resolve(raw, spec.keys, keep=True)
-    try:
+    day_of = spec.partition_column
+    ensure_landing(wh, spec.name, raw.schema, by_day=day_of is not None)
+    with wh.staged(key_versions(raw, spec.keys), "versions") as versions:
+        res = resolve(raw, spec.keys, versions)
         amb = res.ambiguous.agg(F.count(F.lit(1)), F.sum("raw_rows")).first()
         keys_q, rows_q = int(amb[0] or 0), int(amb[1] or 0)
         if keys_q:
@@ -76,13 +80,12 @@ def load_batch(
         merged = upsert(
             wh,
             landing_name(spec.name),
-            with_created_date(res.rows, spec.partition_column or "created_at"),
+            with_created_date(res.rows, day_of) if day_of else res.rows,
             list(spec.keys),
-            partition_column=PARTITION_COLUMN,
+            partition_column=PARTITION_COLUMN if day_of else None,
             check_unique=False,
+            staged=True,
         )
-    finally:
-        res.release()
     return ReplicationReport(
         spec.name, merged.batch_rows, merged.inserted, merged.updated, rows_q, keys_q, len(merged.partitions_rewritten)
     )
@@ -91,9 +94,12 @@ def load_batch(
 def replicate_day(
     wh: Warehouse, source: DataFrame, table: str, run_date: str | dt.date, spec: TableSpec | None = None
 ) -> ReplicationReport:
-    """Copy the rows of ``run_date`` (by the spec's incremental column) into the landing table."""
+    """Copy the rows of ``run_date`` into the landing table.
+
+    The day is that of the spec's incremental column; a table without one is copied whole.
+    """
     spec = spec or SPEC_BY_NAME[table]
-    batch = extract_day(source, spec.incremental_column, run_date)
+    batch = extract_day(source, spec.incremental_column, run_date) if spec.incremental_column else extract_full(source)
     return load_batch(wh, batch, spec, f"day {as_date(run_date).isoformat()}")
 
 
@@ -163,19 +169,53 @@ def replicate_all_tables_day(
     specs = specs or OPERATIONAL_SPECS
     wh = warehouse or Warehouse.create_new(spark, "landing")
     src = Sources(spark, source_dir)
+
+    def load(spec: TableSpec) -> tuple:
+        source = src.table(spec.name)
+        land_before(wh, source, spec.name, run_date)
+        r = replicate_day(wh, source, spec.name, run_date, spec)
+        return spec.name, r.batch_rows, r.inserted, r.updated, r.quarantined
+
+    rows = _each_table(specs, load)
+    return _report_frame(
+        spark, rows, "table_name string, batch_rows bigint, inserted bigint, updated bigint, quarantined bigint"
+    )
+
+
+def _each_table(specs, load) -> list[tuple]:
+    """What ``load`` returns for each spec; a failure is raised only once all other tables are loaded."""
     rows, failures = [], {}
     for spec in specs:
         try:
-            source = src.table(spec.name)
-            land_before(wh, source, spec.name, run_date)
-            r = replicate_day(wh, source, spec.name, run_date, spec)
-            rows.append((spec.name, r.batch_rows, r.inserted, r.updated, r.quarantined))
-        except Exception as exc:  # one table failing must not stop the others
+            rows.append(load(spec))
+        except Exception as exc:
             failures[spec.name] = exc
     if failures:
         raise RuntimeError(f"replication failed for {sorted(failures)}: {failures}")
+    return rows
+
+
+def replicate_listed_tables(
+    spark: SparkSession, source_dir: str, list_path: str, run_date: str | dt.date, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Replicate one day of every table that the YAML file ``list_path`` names.
+
+    A new table needs only a new entry.  Landing tables are created when absent, by day
+    where the entry has a ``partition_field``; further runs go on in the same ``warehouse``.
+    Reports merged, new and replaced rows of each table and how many it then holds.
+    """
+    with open(list_path) as file:
+        specs = load_specs(file.read())
+    wh = warehouse or Warehouse.create_new(spark, "landing")
+    src = Sources(spark, source_dir)
+
+    def load(spec: TableSpec) -> tuple:
+        r = replicate_day(wh, src.table(spec.name), spec.name, run_date, spec)
+        return as_date(run_date), spec.name, r.batch_rows, r.inserted, r.updated, wh.row_count(landing_name(spec.name))
+
     return _report_frame(
-        spark, rows, "table_name string, batch_rows bigint, inserted bigint, updated bigint, quarantined bigint"
+        spark, _each_table(specs, load),
+        "run_date date, table_name string, batch_rows bigint, inserted bigint, updated bigint, landed_rows bigint",
     )
 
 
@@ -304,3 +344,21 @@ def conform_extract(spark: SparkSession, text: DataFrame, table: str, extra: dic
         if name == table:
             result = conformed
     return result
+
+
+def land_declared(spark: SparkSession, text: DataFrame, table: str, declared: dict[str, str], warehouse: Warehouse | None = None) -> DataFrame:
+    """Create a landing table from the column types a source declares and load its text extract.
+
+    ``declared`` maps each column to the source's name of its type.  A value that does not
+    convert becomes null; its row is kept as text, with the failing columns, in
+    ``<table>_conform_failures``.  Returns the landing table.
+    """
+    from ridewell.operators.quality import conform_by_name
+
+    wh = warehouse or Warehouse.create_new(spark, "landing")
+    types = {column: warehouse_type(name) for column, name in declared.items()}
+    conformed, failures = conform_by_name(text.select(*declared), types)
+    wh.create_empty(landing_name(table), conformed.schema)
+    wh.append(landing_name(table), conformed)
+    wh.replace(f"{table}_conform_failures", failures)
+    return wh.read(landing_name(table))

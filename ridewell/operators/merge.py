@@ -18,6 +18,7 @@ driver: they are bounded by the number of days, not by the data.
 
 from __future__ import annotations
 
+import contextlib
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -100,6 +101,7 @@ def upsert(
     null_safe: bool = False,
     active_column: str | None = None,
     check_unique: bool = True,
+    staged: bool = False,
 ) -> MergeResult:
     """Merge ``batch`` into warehouse table ``table`` by ``keys``.
 
@@ -107,7 +109,8 @@ def upsert(
     the table untouched.  Raises :class:`MergeError`, before writing anything,
     when the batch repeats a key.
 
-    Jobs run: the batch is computed once and kept (``persist``); one job counts
+    Jobs run: the batch is written once to a scratch table, unless the caller
+    read it from a table already (``staged``); one job counts
     it per partition; one finds the partitions of matched target rows (a scan
     of the key and partition columns only, joined to the batch keys, which
     adaptive execution broadcasts once it has measured them).  When nothing
@@ -117,8 +120,7 @@ def upsert(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     result = MergeResult(table)
-    b = batch.persist()
-    try:
+    with contextlib.nullcontext(batch) if staged else wh.staged(batch, "batch") as b:
         if partition_column:
             per_part = {r[0]: r[1] for r in b.groupBy(partition_column).count().collect()}
             result.batch_rows = sum(per_part.values())
@@ -176,8 +178,6 @@ def upsert(
             merged = merge_frames(target, b, keys, null_safe=null_safe, active_column=active_column)
             wh.swap_in(wh.stage(merged, "merged"), table)
         return result
-    finally:
-        b.unpersist()
 
 
 def delete_keys(wh: Warehouse, table: str, keys_df: DataFrame, keys, partition_column: str) -> list:

@@ -27,12 +27,6 @@ class Resolved:
     ambiguous: DataFrame     # key columns and raw_rows of the quarantined keys
     source: DataFrame        # the raw input
     keys: tuple[str, ...]
-    grouped: DataFrame | None = None  # the per-key aggregation both come from
-
-    def release(self) -> None:
-        """Free the cached per-key aggregation, if :func:`resolve` was asked to keep it."""
-        if self.grouped is not None:
-            self.grouped.unpersist()
 
     def quarantined_rows(self, reason: str = "ambiguous_key") -> DataFrame:
         """Raw rows of ambiguous keys, with the reason they were held back."""
@@ -40,30 +34,25 @@ class Resolved:
         return self.source.join(amb, list(self.keys), "left_semi").withColumn("reason", F.lit(reason))
 
 
-def resolve(df: DataFrame, keys: str | list[str] | tuple[str, ...], keep: bool = False) -> Resolved:
+def key_versions(df: DataFrame, keys: str | list[str] | tuple[str, ...]) -> DataFrame:
+    """Per key one of its rows (``_row``), whether all its rows are equal (``_same``) and their number."""
+    keys = (keys,) if isinstance(keys, str) else tuple(keys)
+    row = F.struct(*[c for c in df.columns if c not in keys] or [F.lit(True)])
+    grouped = df.groupBy(*keys).agg(F.min(row).alias("_row"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("raw_rows"))
+    return grouped.select(*keys, "_row", F.col("_row").eqNullSafe(F.col("_hi")).alias("_same"), "raw_rows")
+
+
+def resolve(df: DataFrame, keys: str | list[str] | tuple[str, ...], versions: DataFrame | None = None) -> Resolved:
     """Resolve ``df`` on ``keys``: copies count once, conflicting keys are quarantined.
 
-    With ``keep`` the per-key aggregation is persisted, so counting the
-    quarantined keys and using the resolved rows cost one pass over the input;
-    call :meth:`Resolved.release` afterwards.
+    A caller that needs both the rows and the quarantined keys writes
+    :func:`key_versions` to a table and passes it as ``versions``, so that
+    both come from one pass over the input.
     """
     keys = (keys,) if isinstance(keys, str) else tuple(keys)
-    others = [c for c in df.columns if c not in keys]
-    if not others:
-        rows = df.select(*keys).distinct()
-        return Resolved(rows, rows.limit(0).withColumn("raw_rows", F.lit(0).cast("bigint")), df, keys)
-    row = F.struct(*others)
-    grouped = df.groupBy(*keys).agg(
-        F.min(row).alias("_lo"),
-        F.max(row).alias("_hi"),
-        F.count(F.lit(1)).alias("raw_rows"),
-    )
-    if keep:
-        grouped = grouped.persist()
-    same = F.col("_lo").eqNullSafe(F.col("_hi"))
-    rows = grouped.where(same).select(*keys, *[F.col("_lo")[c].alias(c) for c in others]).select(*df.columns)
-    ambiguous = grouped.where(~same).select(*keys, "raw_rows")
-    return Resolved(rows, ambiguous, df, keys, grouped if keep else None)
+    versions = key_versions(df, keys) if versions is None else versions
+    rows = versions.where("_same").select(*[F.col(c) if c in keys else F.col("_row")[c].alias(c) for c in df.columns])
+    return Resolved(rows, versions.where("NOT _same").select(*keys, "raw_rows"), df, keys)
 
 
 def resolved(df: DataFrame, keys: str | list[str] | tuple[str, ...]) -> DataFrame:

@@ -170,3 +170,36 @@ def fetch_coverage(parsed: DataFrame) -> DataFrame:
         F.max("fetched_at").alias("last_fetch"),
         F.count_distinct(F.to_date("fetched_at")).alias("days"),
     )
+
+
+def market_daily(metrics: DataFrame) -> DataFrame:
+    """Per day, without gaps, the totals over all lenders' newest statistics known by then.
+
+    A lender's page of a day changes the totals by its difference from the lender's
+    page before it, so only one row per day meets in the running sums.
+    """
+    totals = {
+        "fund_recipients": "fund_recipients_since_est_no",
+        "fund_providers": "fund_providers_since_est",
+        "funding_disbursed_rp": "funding_disbursed_since_est_rp",
+    }
+    known = F.struct(*[F.coalesce(F.col(c), F.lit(0)).cast("decimal(38,0)").alias(name) for name, c in totals.items()])
+    newest = metrics.groupBy("organization_name", F.to_date("fetched_at").alias("day")).agg(
+        F.max_by(known, F.struct("fetched_at", "page_id")).alias("now")
+    )
+    steps = newest.withColumn("before", F.lag("now").over(Window.partitionBy("organization_name").orderBy("day")))
+    daily = steps.groupBy("day").agg(
+        F.count_if(F.col("before").isNull()).alias("lenders"),
+        F.count("now").alias("updated"),
+        *[F.sum(F.col("now")[name] - F.coalesce(F.col("before")[name], F.lit(0))).alias(name) for name in totals],
+    )
+    days = Window.orderBy("day")
+    so_far = days.rowsBetween(Window.unboundedPreceding, 0)
+    running = daily.select(
+        "day", "updated", F.sum("lenders").over(so_far).alias("lenders"),
+        *[F.sum(name).over(so_far).cast("decimal(38,0)").alias(name) for name in totals],
+        F.coalesce(F.date_sub(F.lead("day").over(days), 1), "day").alias("until"),
+    )
+    return running.withColumn("stat_date", F.explode(F.sequence("day", "until"))).select(
+        "stat_date", "lenders", F.when(F.col("stat_date") == F.col("day"), F.col("updated")).otherwise(0).alias("updated"), *totals
+    )

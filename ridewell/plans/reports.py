@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ridewell.functions.columns import (
     canonical_status,
     duration_minutes,
+    hour_start,
     is_cancelled,
     is_completed,
     ride_date,
@@ -261,18 +262,18 @@ def driver_shifts(rides: DataFrame, gap_minutes: int = 60) -> DataFrame:
     Rides are ordered by start time, then id.  A ride opens a new shift when it
     starts more than ``gap_minutes`` after the latest end of the driver's
     earlier rides.  Running max and shift numbering are bucketed by the start
-    day, so a driver with a large share of rides spreads over many tasks.
+    hour, so a driver with a large share of rides spreads over many tasks.
     """
     order = ["start_time", "ride_id"]
     done = rides.where(is_completed()).select(
-        "driver_id", "ride_id", "start_time", "end_time", F.to_date("start_time").alias("_day")
+        "driver_id", "ride_id", "start_time", "end_time", hour_start("start_time").alias("_hour")
     )
-    marked = prefix_max_before(done, "driver_id", "_day", order, "end_time", "_prev_end")
+    marked = prefix_max_before(done, "driver_id", "_hour", order, "end_time", "_prev_end")
     gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes))
     marked = marked.withColumn(
         "_opens", F.when(F.col("_prev_end").isNull() | (F.col("start_time") > F.col("_prev_end") + gap), 1).otherwise(0)
     )
-    numbered = running_sum(marked, "driver_id", "_day", order, "_opens", "_shift")
+    numbered = running_sum(marked, "driver_id", "_hour", order, "_opens", "_shift")
     return numbered.groupBy("driver_id", "_shift").agg(
         F.min("start_time").alias("shift_start"),
         F.max("end_time").alias("shift_end"),

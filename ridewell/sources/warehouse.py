@@ -12,7 +12,9 @@ are dropped by the same run that made them.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,6 +153,15 @@ class Warehouse:
         self.create(name, df, partition_by)
         return name
 
+    @contextlib.contextmanager
+    def staged(self, df: DataFrame, label: str = "scratch") -> Iterator[DataFrame]:
+        """``df`` written once and read back, for the length of a ``with`` block."""
+        name = self.stage(df, label)
+        try:
+            yield self.read(name)
+        finally:
+            self.drop(name)
+
     def partition_values(self, table: str, column: str) -> list:
         """Values of ``column`` among the table's partitions, from the catalog (no data scan)."""
         field = self.read(table).schema[column].dataType

@@ -1,5 +1,6 @@
 """Lender page statistics: golden cases and brute-force Python comparisons."""
 
+import datetime as dt
 from decimal import Decimal
 
 import pytest
@@ -133,3 +134,16 @@ def test_history_matches_sequential_replay(spark, odd):
             r[-1], r[11] = False, m["fetched_at"]
         table.append([org, *vals, m["fetched_at"], m["fetched_at"], True])
     assert _stats_rows(jobs.lender_stats_history(spark, odd)) == sorted(tuple(r) for r in table)
+
+
+def test_market_totals_carry_each_lender_forward(spark):
+    names = ["page_id", "organization_name", "fetched_at", *METRIC_COLUMNS]
+    pages = [  # made-up lenders: page, lender, day, hour, amount; A's pages of day 2 tie on time, day 3 has none
+        (1, "A", 1, 9, 10), (2, "B", 2, 8, 100), (3, "A", 2, 9, 5), (4, "A", 2, 9, 20), (5, "a", 4, 1, 1), (6, "B", 4, 2, 2**62), (7, "A", 4, 2, 2**62),
+    ]
+    rows = [(p, org, dt.datetime(2024, 5, day, hour), *[amount] * 9) for p, org, day, hour, amount in pages]
+    types = ["bigint", "string", "timestamp_ntz", *["bigint"] * 9]
+    metrics = spark.createDataFrame(rows, ", ".join(f"{n} {t}" for n, t in zip(names, types, strict=True)))
+    got = sorted((r.stat_date.day, r.lenders, r.updated, int(r.fund_recipients), int(r.funding_disbursed_rp)) for r in L.market_daily(metrics).collect())
+    assert got == [(1, 1, 1, 10, 10), (2, 2, 2, 120, 120), (3, 2, 0, 120, 120), (4, 3, 3, 2**63 + 1, 2**63 + 1)]
+    assert L.market_daily(metrics.limit(0)).count() == 0

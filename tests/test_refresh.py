@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from ridewell.jobs import refresh as R
 from ridewell.jobs.replication import land_before, replicate_day
 from ridewell.plans import warehouse as W
-from ridewell.sources.tables import Sources
+from ridewell.sources.tables import Sources, as_timestamp
 from ridewell.sources.warehouse import Warehouse
 
 
@@ -18,22 +18,20 @@ def _rows(df):
 def test_incremental_day_matches_rebuild_where_rows_arrive_in_order(spark, odd):
     s = Sources(spark, odd)
     day = dt.date(2024, 4, 15)
+    # Without people and vehicles of the day itself, its rides see the dimensions that a full build sees.
+    source = {t: s.table(t).where(F.col("created_at") < as_timestamp(day)) for t in ("riders", "drivers", "vehicles")}
+    source["rides"] = s.rides.where(F.col("created_at") < as_timestamp(day + dt.timedelta(days=1)))
     wh = Warehouse.create_new(spark, "t")
-    for t in ("riders", "drivers", "vehicles", "rides"):
-        land_before(wh, s.table(t), t, day)
+    for t, rows in source.items():
+        land_before(wh, rows, t, day)
     R.refresh_full(wh, count=False)
-    for t in ("riders", "drivers", "vehicles", "rides"):
-        replicate_day(wh, s.table(t), t, day)
+    for t, rows in source.items():
+        replicate_day(wh, rows, t, day)
     results = R.refresh_incremental(wh)
     assert results["fact_rides"].partitions_rewritten == [day]
-    # People and vehicles were all created before the day, so the day's rides
-    # see the same dimensions a full build over everything up to the day sees.
-    upto = {t: s.table(t).where(F.col("created_at") < F.lit(day + dt.timedelta(days=1)).cast("timestamp_ntz")) for t in ("riders", "drivers", "vehicles", "rides")}
-    full = W.build_all(upto["riders"], upto["drivers"], upto["vehicles"], upto["rides"])
-    late_people = sum(upto[t].where(F.to_date("created_at") == F.lit(day)).count() for t in ("riders", "drivers", "vehicles"))
-    if late_people == 0:
-        assert _rows(R.model_frame(wh, "fact_rides")) == _rows(full["fact_rides"])
-        assert _rows(R.model_frame(wh, "mart_customer_daily")) == _rows(full["mart_customer_daily"])
+    full = W.build_all(*source.values())
+    assert _rows(R.model_frame(wh, "fact_rides")) == _rows(full["fact_rides"])
+    assert _rows(R.model_frame(wh, "mart_customer_daily")) == _rows(full["mart_customer_daily"])
     assert _rows(wh.read("mart_driver_loyalty")) == _rows(
         W.mart_driver_loyalty(R.model_frame(wh, "dim_driver"), R.model_frame(wh, "fact_rides"))
     )

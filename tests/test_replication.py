@@ -2,11 +2,14 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 
 from ridewell.jobs import replication as jobs
 from ridewell.jobs import warehouse as wjobs
+from ridewell.jobs.replication import land_declared, replicate_listed_tables
+from ridewell.jobs.synthesis import assign_surrogate_keys
 from ridewell.operators.merge import MergeError, merge_frames, upsert
 from ridewell.plans.sql import reference_sql
 from ridewell.sources.tables import Sources
@@ -105,3 +108,30 @@ def test_mart_rerun_is_idempotent(spark, odd):
     df = wjobs.merge_customer_daily_rerun(spark, odd)
     keys = df.select("cust_id", "ride_date").distinct().count()
     assert keys == df.count()
+
+
+def test_declared_types_make_the_landing_table(spark):
+    text = spark.createDataFrame([("1", "2.5", "x", "true"), ("one", None, None, "maybe")], "id string, price string, note string, paid string")
+    wh = Warehouse.create_new(spark, "t")
+    declared = {"id": "BigSerial", "price": "NUMERIC", "note": "jsonb", "paid": "boolean"}
+    landed = land_declared(spark, text, "orders", declared, wh)
+    assert [t for _, t in landed.dtypes] == ["bigint", "decimal(38,9)", "string", "boolean"]
+    assert sorted(map(tuple, landed.collect()), key=str) == [(1, Decimal("2.5"), "x", True), (None, None, None, None)]
+    (failed,) = wh.read("orders_conform_failures").collect()
+    assert (failed.id, failed.failed_columns) == ("one", ["id", "paid"])
+
+
+def test_listed_table_that_fails_leaves_the_others(spark, odd, tmp_path):
+    tables = tmp_path / "tables.yaml"
+    tables.write_text("tables:\n- {name: absent, primary_key: id}\n- {name: riders, primary_key: cust_id, incremental_column: created_at}\n")
+    wh = Warehouse.create_new(spark, "t")
+    with pytest.raises(RuntimeError, match="absent"):
+        replicate_listed_tables(spark, odd, str(tables), "2024-04-15", wh)
+    assert wh.row_count("src_riders") > 0 and wh.partition_columns("src_riders") == []
+
+
+def test_surrogate_keys_of_one_moment(spark, tmp_path):
+    rows = spark.range(5000).selectExpr("id AS cust_id", "'n' AS name", "'1' AS phone_number", "'e' AS email", "timestamp_ntz'2024-01-01' AS created_at")
+    rows.union(rows).write.parquet(str(tmp_path / "riders.parquet"))
+    keys = assign_surrogate_keys(spark, str(tmp_path), start=10).select("surrogate_key", "cust_id").collect()
+    assert sorted(map(tuple, keys)) == [(i + 11, i) for i in range(5000)]
