@@ -27,13 +27,13 @@ from ridewell.llm.wordwise import BASE, slices
 
 NEVER = 2**62
 #: Text encoded at a time: enough that most words of a slice are repeats.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 #: An odd factor that carries low bits to the top, where keys are told apart first.
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
 #: Words that advance together; their arrays stay in the processor's cache.
 GROUP = 8192
 #: Encoded words remembered before starting afresh.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 250_000
 POWERS = np.array([pow(BASE, k, 2**64) for k in range(1 << 10)], np.uint64)
 
 
@@ -201,11 +201,13 @@ class PieceTable:
         self.coded, self.spans = [np.concatenate(self.coded)], [np.concatenate(self.spans, axis=1)]
         starts, counts = np.zeros((2, len(index)), np.int64)
         starts[self.spans[0][0]], counts[self.spans[0][0]] = self.spans[0][1:]
-        words = np.array([i for row in rows for i in row], np.int64)
-        ends = np.concatenate([[0], np.cumsum(counts[words])])
-        bounds = ends[np.concatenate([[0], np.cumsum([len(row) for row in rows])]).astype(np.int64)]
-        take = np.repeat(starts[words] - ends[:-1], counts[words]) + np.arange(ends[-1])
-        return self.coded[0][take], bounds
+        row_ends = np.cumsum([0, *map(len, rows)])
+        words = np.fromiter(itertools.chain.from_iterable(rows), np.int32, row_ends[-1])
+        sizes = counts[words]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        take = np.repeat((starts[words] - ends[:-1]).astype(np.int32), sizes)
+        take += np.arange(ends[-1], dtype=np.int32)
+        return self.coded[0][take], ends[row_ends]
 
     def decode(self, tokens: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text of each row of token ids; bytes that are no UTF-8 become U+FFFD."""
