@@ -13,17 +13,17 @@ can follow the piece before it and 0 if not; one candidate at most scores 1.
 from __future__ import annotations
 
 import functools
-import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from ridewell.llm.token_counts import GAP, pretokens
-from ridewell.llm.wordwise import BASE, slices
+from ridewell.llm.token_counts import GAP
+from ridewell.llm.wordwise import BASE, buffer, slices
 
 NEVER = 2**62
 #: Text encoded at a time: enough that most words of a slice are repeats.
@@ -33,7 +33,7 @@ SPREAD = np.uint64(0xD6E8FEB86659FD93)
 #: Words that advance together; their arrays stay in the processor's cache.
 GROUP = 8192
 #: Encoded words remembered before starting afresh.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 1_000_000
 POWERS = np.array([pow(BASE, k, 2**64) for k in range(1 << 10)], np.uint64)
 
 
@@ -103,9 +103,9 @@ class PieceTable:
         self.forget()
 
     def forget(self) -> None:
-        """Start without encoded words: each known word has its tokens at a span of ``coded``."""
-        self.known: dict[str, int] = {}
-        self.coded, self.spans, self.size = [np.zeros(0, np.int32)], [np.zeros((3, 0), np.int64)], 0
+        """Start without encoded words: the tokens of known word ``i`` are ``counts[i]`` from ``starts[i]`` of ``coded``."""
+        self.known = pa.array([], pa.large_string())
+        self.coded, self.starts, self.counts = np.zeros((3, 0), np.int32)
 
     def _last_merge(self, text: str, by_name: dict[str, int]) -> tuple[int, int]:
         """The two pieces whose merge completes ``text``; merges must come in the order of their ranks."""
@@ -181,33 +181,40 @@ class PieceTable:
         """The tokens of a character without a piece: its bytes, or unknown in a model without them."""
         return [self.fallback[b] for b in char.encode()] if self.fallback else [self.unknown]
 
+    def learn(self, words: pa.Array) -> None:
+        """Encode new words, those of equal length together, and remember their tokens."""
+        lengths = pc.utf8_length(words).to_numpy()
+        starts, counts = np.zeros((2, len(words)), np.int32)
+        coded, size = [self.coded], len(self.coded)
+        by_length = np.argsort(lengths, kind="stable")
+        for group in np.split(by_length, np.flatnonzero(np.diff(lengths[by_length])) + 1):
+            for at in range(0, len(group), GROUP):
+                part = group[at : at + GROUP]
+                tokens, counts[part] = self.segment(words.take(pa.array(part)).to_pylist())
+                starts[part] = size + np.cumsum(counts[part]) - counts[part]
+                coded.append(tokens)
+                size += len(tokens)
+        self.known = pa.concat_arrays([self.known, words])
+        self.coded = np.concatenate(coded)
+        self.starts, self.counts = np.append(self.starts, starts), np.append(self.counts, counts)
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the bounds of each text among them."""
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        index, before = self.known, len(self.known)
-        rows = [[index.setdefault(word, len(index)) for word in pretokens(text)] for text in self.processor.normalize(texts)]
-        groups: dict[int, list[str]] = {}
-        for word in itertools.islice(index, before, None):
-            groups.setdefault(len(word), []).append(word)
-        for group in groups.values():
-            for at in range(0, len(group), GROUP):
-                part = group[at : at + GROUP]
-                tokens, counts = self.segment(part)
-                self.coded.append(tokens)
-                place = [index[word] for word in part]
-                self.spans.append(np.stack([place, self.size + np.cumsum(counts) - counts, counts]))
-                self.size += len(tokens)
-        self.coded, self.spans = [np.concatenate(self.coded)], [np.concatenate(self.spans, axis=1)]
-        starts, counts = np.zeros((2, len(index)), np.int64)
-        starts[self.spans[0][0]], counts[self.spans[0][0]] = self.spans[0][1:]
-        row_ends = np.cumsum([0, *map(len, rows)])
-        words = np.fromiter(itertools.chain.from_iterable(rows), np.int32, row_ends[-1])
-        sizes = counts[words]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        take = np.repeat((starts[words] - ends[:-1]).astype(np.int32), sizes)
+        words, row_ends = gap_words(pa.array(self.processor.normalize(texts), pa.large_string()))
+        words = words.dictionary_encode()
+        place = pc.index_in(words.dictionary, value_set=self.known)
+        new = place.is_null().to_numpy(zero_copy_only=False)
+        place = place.fill_null(0).to_numpy().copy()
+        place[new] = len(self.known) + np.arange(new.sum())
+        self.learn(words.dictionary.filter(pa.array(new)))
+        word = place[words.indices.to_numpy()]
+        sizes = self.counts[word]
+        ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
+        take = np.repeat((self.starts[word] - ends[:-1]).astype(np.int32), sizes)
         take += np.arange(ends[-1], dtype=np.int32)
-        return self.coded[0][take], ends[row_ends]
+        return self.coded[take], ends[row_ends]
 
     def decode(self, tokens: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The text of each row of token ids; bytes that are no UTF-8 become U+FFFD."""
@@ -218,6 +225,20 @@ class PieceTable:
         return [data[a:b].removeprefix(b" ").decode(errors="replace") for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
+def gap_words(normalized: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of normalized texts, each with the gaps before it, and the bounds of each text among them."""
+    data, offsets = buffer(normalized)
+    one, two, three = GAP.encode()
+    gap = np.zeros(len(data), bool)
+    gap[:-2] = (data[:-2] == one) & (data[1:-1] == two) & (data[2:] == three)
+    first = gap.copy()
+    first[3:] &= ~gap[:-3]
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(first)
+    cuts = pa.py_buffer(np.append(starts, len(data)))
+    return pa.LargeStringArray.from_buffers(len(starts), cuts, pa.py_buffer(data)), np.searchsorted(starts, offsets)
+
+
 def pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left * 2**32 + right).astype(np.uint64) * SPREAD
 
