@@ -28,6 +28,8 @@ from ridewell.llm.wordwise import BASE, buffer, slices
 NEVER = 2**62
 #: Text encoded at a time: enough that most words of a slice are repeats.
 SLICE_BYTES = 4 << 20
+#: Tokens decoded at a time.
+SLICE_TOKENS = 1 << 18
 #: An odd factor that carries low bits to the top, where keys are told apart first.
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
 #: Words that advance together; their arrays stay in the processor's cache.
@@ -290,7 +292,7 @@ def decode_tokens(encoded: DataFrame, model_path: str) -> DataFrame:
     model = _model(model_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "token_ids", SLICE_TOKENS):
             ids = batch["token_ids"]
             bounds = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
             texts = piece_table(model).decode(ids.flatten().to_numpy(), bounds.astype(np.int64))

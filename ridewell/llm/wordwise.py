@@ -100,11 +100,12 @@ def words(texts: pa.Array, lower: bool = False) -> Words:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a slice's ``column`` holds at most ``size`` bytes, or one row if that is longer."""
+    """Cut batches so that a slice's ``column`` holds at most ``size`` bytes or list elements, or one row if that is longer."""
     for batch in batches:
         if not batch.num_rows:
             continue
-        total = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False))
+        length = pc.list_value_length if pa.types.is_list(batch[column].type) else pc.binary_length
+        total = np.cumsum(pc.fill_null(length(batch[column]), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
             done = total[start - 1] if start else 0
