@@ -1,7 +1,8 @@
 """From raw documents to token ids: the stages of a training corpus, in order.
 
 Each stage takes (spark, docs, source_dir), works on all documents that the stage before
-it kept, and returns the columns of ``documents``; the last returns token ids.
+it kept, and returns the columns of ``documents``; the last returns token ids with their
+places in the mix, since the order of rows does not outlast a table of several files.
 """
 
 from __future__ import annotations
@@ -43,8 +44,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def encode(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Turn each text into token ids, in the order of the mix."""
-    return piece_codec.encode_texts(docs, model_path())
+    """Turn each text into token ids; ``mix_slot`` and ``mix_row`` give its place in the mix.
+
+    The places follow from the rows alone, whatever order they are read in.
+    """
+    docs = docs.select(COLUMNS)
+    placed = mixing.mix(docs, mixing.tempered_weights(docs))
+    return piece_codec.encode_texts(placed, model_path(), keep=["mix_slot", "mix_row"])
 
 
 STAGES = [

@@ -26,3 +26,14 @@ def test_run_on_odd_documents(spark, tmp_path, documents):
     assert got == {1: library.encode(same), 6: library.encode("other words")}
     documents([]).write.parquet(f"{tmp_path}/none/documents.parquet")
     assert corpus_pipeline.run(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_token_ids_keep_the_order_of_the_mix(spark, sf001, tmp_path):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select(corpus_pipeline.COLUMNS)
+    mixed = corpus_pipeline.mix_sources(spark, docs, sf001)
+    want = [r.doc_id for r in mixed.collect()]
+    mixed.repartition(7).write.parquet(f"{tmp_path}/mixed")
+    corpus_pipeline.encode(spark, spark.read.parquet(f"{tmp_path}/mixed"), sf001).repartition(5).write.parquet(f"{tmp_path}/ids")
+    got = spark.read.parquet(f"{tmp_path}/ids").orderBy("mix_slot", "mix_row").collect()
+    assert [r.doc_id for r in got] == want
+    assert len({(r.mix_slot, r.mix_row) for r in got}) == len(want)
