@@ -1,98 +1,122 @@
 """A corpus in an order that mixes its sources to target weights.
 
-Rows of a source are dealt into blocks.  As in Pfair scheduling, the weights give every
-block a release time and a deadline, and earliest-deadline-first fills the slots between
-them: after any number of slots, each source is less than one block from its share.
-The schedule repeats after ``SLOTS`` slots, so only that many are worked out, and each row
-finds its slot from its place in its source alone.
+The two sources or groups of least weight are joined into one group until a single one is
+left, as in Huffman's code.  Each group deals its places to its two parts by rounding their
+exact shares, so after any number of rows a source is less than two rows from its share,
+however many sources there are and however long the corpus is: a part's distance is at most
+half a row plus its share of its group's distance, and no inner group holds more than two
+thirds of the one above it.  A row finds its position from its place in its source alone.
 """
 
 from __future__ import annotations
 
 import heapq
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-SLOTS = 1000
-MOST_SOURCES = 255
+from ridewell.llm.staging import Staging
+
+#: Weights are whole numbers that add up to about this; products of two stay within 64 bits.
+UNITS = 1 << 30
 ROWS_PER_BUCKET = 50_000
+#: Part of the mix for sources without a weight, unless they are given one.
+LEAST_SHARE = 0.001
+STEP = pa.struct([("part", pa.int64()), ("whole", pa.int64()), ("first", pa.int64())])
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.5) -> dict[str | None, float]:
-    """Weights in proportion to a power of each source's number of rows, which lifts small sources.
-
-    The 255 largest sources get their own; ``mix`` takes all others together.
-    """
-    counts = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(MOST_SOURCES)
-    return {row["source"]: row["count"] ** power for row in counts.collect()}
+    """Weights in proportion to a power of each source's number of rows, which lifts small sources."""
+    counts = docs.groupBy(F.col("source").cast("string").alias("source")).count().toArrow()
+    return {name: n**power for name, n in zip(counts["source"].to_pylist(), counts["count"].to_pylist(), strict=True)}
 
 
-def turns(weights: list[float]) -> list[int]:
-    """How many of the slots each weight gets: one at least, and all slots in total."""
+def whole_weights(weights: list[float]) -> list[int]:
     total = sum(weights)
-    if not total:
-        weights, total = [1] * len(weights), len(weights)
-    exact = [weight / total * (SLOTS - len(weights)) for weight in weights]
-    given = [int(share) for share in exact]
-    rest = sorted(range(len(weights)), key=lambda i: given[i] - exact[i])[: SLOTS - len(weights) - sum(given)]
-    return [1 + n + (i in rest) for i, n in enumerate(given)]
-
-
-def schedule(blocks: list[int]) -> list[list[int]]:
-    """The slots of each source's blocks by earliest deadline first, no block before its release."""
-    waiting = [(j * SLOTS // n, -(-(j + 1) * SLOTS // n), i) for i, n in enumerate(blocks) for j in range(n)]
-    waiting.sort(reverse=True)
-    slots: list[list[int]] = [[] for _ in blocks]
-    ready: list[tuple[int, int]] = []
-    for slot in range(SLOTS):
-        while waiting and waiting[-1][0] <= slot:
-            _, deadline, i = waiting.pop()
-            heapq.heappush(ready, (deadline, i))
-        slots[heapq.heappop(ready)[1]].append(slot)
-    return slots
+    return [max(1, round(weight / total * UNITS)) for weight in weights]
+
+
+def steps(weights: list[int]) -> list[list[tuple[int, int, int]]]:
+    """For each weight the groups that hold it, from the smallest to the whole.
+
+    A step has the weight of the part, that of its group, and 1 if the part is the group's first.
+    """
+    heap = [(weight, i) for i, weight in enumerate(weights)]
+    heapq.heapify(heap)
+    above: dict[int, tuple[tuple[int, int, int], int]] = {}
+    for group in range(len(weights), 2 * len(weights) - 1):
+        (small, a), (large, b) = heapq.heappop(heap), heapq.heappop(heap)
+        above[a], above[b] = ((small, small + large, 0), group), ((large, small + large, 1), group)
+        heapq.heappush(heap, (small + large, group))
+    found = []
+    for node in range(len(weights)):
+        path = []
+        while node in above:
+            step, node = above[node]
+            path.append(step)
+        found.append(path)
+    return found
+
+
+def position(place: str, path: str) -> Column:
+    """Where the row at ``place`` of its source comes in the mix.
+
+    Of a group's places, its first part takes the one where its rounded share reaches
+    ``place`` + 1, and the other part those between.  Both repeat after ``part`` rows.
+    """
+    return F.expr(
+        f"aggregate({path}, {place}, (at, s) -> "
+        "(at div s.part) * s.whole + ((2 * (at % s.part) + 1) * s.whole - s.first) div (2 * s.part))"
+    )
 
 
 def mix(docs: DataFrame, weights: dict[str | None, float], other: float = 0.0, block_rows: int = 8, seed: int = 0) -> DataFrame:
     """Order ``docs`` so that its sources alternate by ``weights``, every row once.
 
-    ``weights`` holds up to 255 values of ``source`` (None for null) with positive weights;
-    rows of all other sources share the weight ``other``, or a single slot in each thousand if
+    ``weights`` holds values of ``source`` (None for null) with positive weights; rows of all
+    other sources, if there are any, share the weight ``other``, or a thousandth of the mix if
     that is 0.  Within a source the order is a reproducible shuffle.  Returns the rows sorted by
-    ``mix_slot`` and ``mix_row``, with the block's ``mix_release`` and ``mix_deadline``;
-    columns of these names are replaced.  Once a source is used up its slots stay empty, and
-    the others go on in their proportions.
+    ``mix_slot``, which counts blocks of ``block_rows`` positions, and ``mix_row``, the position in
+    the block.  ``mix_release`` and ``mix_deadline`` bound the slots in which the source's exact
+    share is within two rows of the row's place.  Columns of these names are replaced.  Once a
+    source is used up its positions stay empty, and the others go on in their proportions.
     """
-    if len(weights) > MOST_SOURCES or any(weight <= 0 for weight in weights.values()) or other < 0:
-        raise ValueError(f"weights must be positive and name at most {MOST_SOURCES} sources")
-    blocks = turns([*weights.values(), other])
-    texts = [",".join(map(str, slots)) for slots in schedule(blocks)]
-    plan = F.array(*(F.struct(F.lit(name).cast("string"), F.lit(i)) for i, name in enumerate([*weights, None])))
-    # At most 255 names, whatever the size of the corpus.
-    groups = docs.sparkSession.range(1).select(F.inline(plan).alias("name", "group")).where(F.col("group") < len(weights))
-    by_group = F.array(*(F.split(F.lit(text), ",").cast("array<int>") for text in texts))
-
-    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(F.lit(seed), *docs.columns).alias("draw"))
-    bits = max((docs.count() // ROWS_PER_BUCKET).bit_length(), 1)
-    rows = (
-        rows.join(F.broadcast(groups), F.col("row.source").cast("string").eqNullSafe(F.col("name")), "left")
-        .select("row", "draw", F.coalesce("group", F.lit(len(weights))).alias("group"), F.shiftright("draw", 64 - bits).alias("bucket"))
+    if any(weight <= 0 for weight in weights.values()) or other < 0:
+        raise ValueError("weights must be positive")
+    staging = Staging(docs.sparkSession, "mixing")
+
+    def table(**columns: pa.Array) -> DataFrame:
+        return staging.write(docs.sparkSession.createDataFrame(pa.table(columns)))
+
+    names = table(name=pa.array(weights, pa.string()), group=pa.array(range(len(weights)), pa.int64()))
+    of_source = F.col("source").cast("string").eqNullSafe(F.col("name"))
+    n_rows, n_other = docs.select("source").join(names, of_source, "left").agg(F.count("*"), F.count_if(F.col("group").isNull())).first()
+    shares = list(weights.values())
+    if n_other or not shares:
+        shares.append(other or sum(shares) * LEAST_SHARE / (1 - LEAST_SHARE) or 1.0)
+    units = whole_weights(shares)
+    groups = table(group=pa.array(range(len(units)), pa.int64()), units=pa.array(units, pa.int64()), path=pa.array(steps(units), pa.list_(STEP)))
+
+    rows = docs.select(F.struct("*").alias("row"), F.col("source"), F.xxhash64(F.lit(seed), *docs.columns).alias("draw"))
+    bits = max((n_rows // ROWS_PER_BUCKET).bit_length(), 1)
+    rows = rows.join(names, of_source, "left").select(
+        "row", "draw", F.coalesce("group", F.lit(len(weights))).alias("group"), F.shiftright("draw", 64 - bits).alias("bucket")
     )
     before = Window.partitionBy("group").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("group", "bucket").agg(F.count("draw").alias("n")).select("group", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     own = Window.partitionBy("group", "bucket").orderBy("draw")
-    placed = rows.withColumn("place", F.row_number().over(own) - 1).join(starts, ["group", "bucket"])
+    placed = rows.withColumn("nth", F.row_number().over(own) - 1).join(starts.join(groups, "group"), ["group", "bucket"])
 
-    place = F.col("start") + F.col("place")
-    block, n = F.floor(place / block_rows), F.get(F.array(*map(F.lit, blocks)), F.col("group"))
-    turn, begun = block % n, F.floor(block / n) * SLOTS
-    timed = placed.select(
+    placed = placed.select("row", "units", "path", (F.col("start") + F.col("nth")).alias("place"))
+    at, slots_a_row = F.col("at"), F.lit(float(sum(units))) / F.col("units") / block_rows
+    timed = placed.select("row", "units", "place", position("place", "path").alias("at")).select(
         "row",
-        (begun + F.get(F.get(by_group, F.col("group")), turn.cast("int"))).alias("mix_slot"),
-        (place % block_rows).cast("int").alias("mix_row"),
-        (begun + F.floor(turn * SLOTS / n)).alias("mix_release"),
-        (begun + F.ceil((turn + 1) * SLOTS / n)).alias("mix_deadline"),
+        F.floor(at / block_rows).alias("mix_slot"),
+        (at % block_rows).cast("int").alias("mix_row"),
+        F.floor(F.greatest(F.col("place") - 2, F.lit(0)) * slots_a_row).alias("mix_release"),
+        F.ceil((F.col("place") + 2) * slots_a_row).alias("mix_deadline"),
     )
     added = ["mix_slot", "mix_row", "mix_release", "mix_deadline"]
     kept: list[Column] = [F.col("row").getField(name).alias(name) for name in docs.columns if name not in added]

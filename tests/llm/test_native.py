@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from ridewell.llm.boilerplate import drop_boilerplate
-from ridewell.llm.mixing import SLOTS, mix, schedule, tempered_weights, turns
+from ridewell.llm.mixing import mix, position, steps, tempered_weights, whole_weights
 from ridewell.llm.quality import judge_quality
 
 
@@ -51,16 +51,28 @@ def test_quality_counts_and_outliers(documents):
     assert judge_quality(documents([])).count() == 0
 
 
-@pytest.mark.parametrize("weights", [[1], [5, 3, 2], [0.9, 0.05, 0.05], [1 / i for i in range(1, 120)], [1] * 256])
-def test_schedule_stays_within_one_block(weights):
-    blocks = turns(weights)
-    assert sum(blocks) == SLOTS and min(blocks) >= 1
-    slots = schedule(blocks)
-    assert sorted(sum(slots, [])) == list(range(SLOTS))
-    for own, n in zip(slots, blocks, strict=True):
-        for j, slot in enumerate(own):
-            assert j * SLOTS // n <= slot < -(-(j + 1) * SLOTS // n)
-            assert abs(j + 1 - n * (slot + 1) / SLOTS) < 1 and abs(j - n * slot / SLOTS) < 1
+@pytest.mark.parametrize("weights", [[1], [5, 3, 2], [0.9, 0.05, 0.05], [1 / i for i in range(1, 120)], [1] * 256, [9.5] + [1] * 19])
+def test_sources_stay_within_two_rows_of_their_exact_share(spark, weights):
+    n, total = 20_000, sum(weights)
+    paths = spark.createDataFrame(list(enumerate(steps(whole_weights(weights)))), "source int, path array<struct<part: long, whole: long, first: long>>")
+    places = paths.crossJoin(spark.range(n).withColumnRenamed("id", "place")).withColumn("at", position("place", "path")).where(f"at < {n}")
+    order = sorted((r["at"], r.source) for r in places.select("at", "source").collect())
+    assert [at for at, _ in order] == list(range(n))
+    given = Counter()
+    for at, source in order:
+        assert abs(given[source] - weights[source] / total * at) < 2
+        given[source] += 1
+        assert abs(given[source] - weights[source] / total * (at + 1)) < 2
+
+
+def test_every_one_of_many_sources_keeps_its_weight(documents):
+    docs = documents([(i, f"t{i}", "en", f"s{i % 1000}") for i in range(10_000)])
+    weights = tempered_weights(docs)
+    assert len(weights) == 1000
+    got = mix(docs, weights).collect()
+    assert len(got) == 10_000
+    half = Counter(r.source for r in got[:5000])
+    assert len(half) == 1000 and all(abs(n - 5) < 2 for n in half.values())
 
 
 def test_mix_keeps_all_rows_and_the_weights(documents):
