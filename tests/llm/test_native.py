@@ -65,6 +65,14 @@ def test_sources_stay_within_two_rows_of_their_exact_share(spark, weights):
         assert abs(given[source] - weights[source] / total * (at + 1)) < 2
 
 
+def test_rounding_does_not_add_up_over_a_long_mix(spark):
+    weights = [9.5] + [1] * 19
+    paths = spark.createDataFrame(list(enumerate(steps(whole_weights(weights)))), "source int, path array<struct<part: long, whole: long, first: long>>")
+    places = paths.crossJoin(spark.range(0, 10_000_000, 99_991).withColumnRenamed("id", "place")).withColumn("at", position("place", "path"))
+    for r in places.select("source", "place", "at").collect():
+        assert abs(r.place - weights[r.source] / sum(weights) * r["at"]) < 2
+
+
 def test_every_one_of_many_sources_keeps_its_weight(documents):
     docs = documents([(i, f"t{i}", "en", f"s{i % 1000}") for i in range(10_000)])
     weights = tempered_weights(docs)
