@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop the lines that over a tenth of a source's pages repeat; all documents stay."""
+    """Drop the lines that many of a source's pages repeat; all documents stay."""
     cleaned = boilerplate.drop_boilerplate(docs.select(COLUMNS), host="source")
     size = F.when(F.col("n_dropped_lines") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cleaned.withColumn("n_chars", size.cast("long")).select(COLUMNS)

@@ -63,7 +63,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All documents without the lines that over a tenth of their source's pages repeat."""
+    """All documents without the lines that many of their source's pages repeat."""
     return boilerplate.drop_boilerplate(_read(spark, source_dir, "documents"), host="source")
 
 

@@ -24,6 +24,17 @@ def test_boilerplate_is_judged_per_host(documents):
     assert drop_boilerplate(documents([])).count() == 0
 
 
+def test_headers_and_footers_go_and_near_copies_stay(documents):
+    # Made-up pages: a header on 3 % and a footer on 2 % of them, and 40 copies of a page that differ in one line.
+    header, footer = "Home | News | About", "All rights reserved."
+    bodies = [f"first line of page {i}\nsecond line of page {i}\nlast line of page {i}" for i in range(1000)]
+    pages = ["\n".join([header] * (i < 30) + [body] + [footer] * (10 <= i < 30)) for i, body in enumerate(bodies)]
+    story = [f"sentence {j} of a story that was copied" for j in range(6)]
+    copies = ["\n".join([*story[: i % 6], f"changed sentence {i}", *story[i % 6 + 1 :]]) for i in range(40)]
+    got = {r.doc_id: r.text for r in drop_boilerplate(documents(pages + copies)).collect()}
+    assert [got[i] for i in range(1040)] == bodies + copies
+
+
 def counts(text):
     words = re.findall("[^\x20\x09-\x0d]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search("[^\x20\x09-\x0d]", x)]
