@@ -21,12 +21,14 @@ WINDOW = 8
 MIN_GROUP = 200
 #: How far beyond the middle a ratio may lie, in distances from the median to the 90th percentile.
 REACH = 8.0
-#: Ratios judged, each with a distance that is always allowed.
+#: Ratios judged, each with a distance that is always allowed: a letter a word, three symbols in a
+#: text or in each thousand characters, three lines in a text or in each hundred, and four windows
+#: of words in a text or in each thousand words.
 RATIOS = {
-    "word_length": ("word_chars / n_words", 4.0),
-    "symbol_share": ("n_symbols / (word_chars + 1)", 0.15),
-    "repeated_lines": ("n_dup_lines / (n_lines + 5)", 0.4),
-    "repeated_words": ("n_repeat_words / n_words", 0.3),
+    "word_length": ("word_chars / n_words", "1.0D"),
+    "symbol_share": ("n_symbols / (word_chars + 1)", "3 / least(word_chars + 1, 1000)"),
+    "repeated_lines": ("n_dup_lines / (n_lines + 5)", "3 / least(n_lines + 5, 100)"),
+    "repeated_words": ("n_repeat_words / n_words", f"{4 * WINDOW} / least(n_words, 1000)"),
 }
 
 
@@ -76,7 +78,7 @@ def measures(docs: DataFrame) -> DataFrame:
 
 
 def limits(judged: DataFrame) -> DataFrame:
-    """Per language and source the lowest and highest value allowed for each ratio.
+    """Per language and source the median, lowest and highest usual value of each ratio.
 
     The sketches are those of ``percentile_approx``, built where the rows are and merged.
     """
@@ -85,11 +87,12 @@ def limits(judged: DataFrame) -> DataFrame:
         F.grouping("source").alias("whole"), F.count("n_words").alias("n"), *sketches
     )
     bounds = []
-    for name, (_, slack) in RATIOS.items():
+    for name in RATIOS:
         low, middle, high = (F.col(name)[i] for i in range(3))
-        bounds.append((middle - F.greatest(REACH * (middle - low), F.lit(slack))).alias(f"least_{name}"))
-        bounds.append((middle + F.greatest(REACH * (high - middle), F.lit(slack))).alias(f"most_{name}"))
-    names = [f"{side}_{name}" for name in RATIOS for side in ("least", "most")]
+        bounds.append(middle.alias(f"middle_{name}"))
+        bounds.append((middle - REACH * (middle - low)).alias(f"least_{name}"))
+        bounds.append((middle + REACH * (high - middle)).alias(f"most_{name}"))
+    names = [f"{side}_{name}" for name in RATIOS for side in ("middle", "least", "most")]
     found = groups.select("lang", "source", "whole", "n", F.struct(*bounds).alias("own"))
     of_lang = found.where("whole = 1").select(F.col("lang").alias("lang_all"), F.col("own").alias("shared"))
     chosen = found.where("whole = 0").join(of_lang, F.col("lang").eqNullSafe(F.col("lang_all")))
@@ -113,7 +116,10 @@ def judge_quality(docs: DataFrame, min_words: int = 20, most_repeated: int = 30)
     ratios = measured.withColumn("base_failed", failed).withColumns(
         {name: F.when(~F.col("base_failed"), F.expr(rule)) for name, (rule, _) in RATIOS.items()}
     )
-    usual = reduce(lambda a, b: a & b, (F.col(name).between(F.col(f"least_{name}"), F.col(f"most_{name}")) for name in RATIOS))
+    usual = reduce(lambda a, b: a & b, (
+        F.col(name).between(F.col(f"least_{name}"), F.col(f"most_{name}")) | (F.abs(F.col(name) - F.col(f"middle_{name}")) <= F.when(~F.col("base_failed"), F.expr(slack)))
+        for name, (_, slack) in RATIOS.items()
+    ))
     same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return ratios.join(limits(ratios.where("NOT base_failed")), same, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",

@@ -62,6 +62,16 @@ def test_quality_counts_and_outliers(documents):
     assert judge_quality(documents([])).count() == 0
 
 
+def test_quality_limits_follow_texts_without_symbols_or_repeats(documents):
+    # Made-up texts of distinct words; the last four get symbols or a passage that is repeated.
+    plain = [" ".join(f"w{i:03}x{j:03}" for j in range(100)) for i in range(304)]
+    passage = " ".join(f"again{j:03}" for j in range(10))
+    changed = [plain[300] + " # &", plain[301] + " #" * 7 + " &" * 7 + " |" * 7, f"{plain[302]} {passage} {passage}", f"{plain[303]} {passage} {passage} {plain[303][:81]}"]
+    got = {r.doc_id: r for r in judge_quality(documents(plain[:300] + changed)).collect()}
+    assert not any(r.base_failed for r in got.values())
+    assert [i for i in range(304) if not got[i].kept] == [301, 303]
+
+
 @pytest.mark.parametrize("weights", [[1], [5, 3, 2], [0.9, 0.05, 0.05], [1 / i for i in range(1, 120)], [1] * 256, [9.5] + [1] * 19])
 def test_sources_stay_within_two_rows_of_their_exact_share(spark, weights):
     n, total = 20_000, sum(weights)
