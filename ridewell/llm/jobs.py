@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewell.llm import archives, boilerplate, language, mixing, near_duplicates, nearest, piece_codec, quality, repeated_passages, token_counts
+from ridewell.llm import archives, boilerplate, language, mixing, near_duplicates, nearest, piece_codec, quality, repeated_passages, token_counts, url_filters, vector_codes
 from ridewell.llm.staging import Staging
 
 #: The SentencePiece model of token counts and ids, in the folder that TOKENIZER_DIR names.
 PIECE_MODEL = "piece_bpe_32k.model"
 
+#: Sites and sections that are always taken or left out, whatever their record.
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
+
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
@@ -78,3 +88,21 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten highest inner products of every hundredth embedding with all others."""
     vectors = nearest.whole_components(_read(spark, source_dir, "embeddings"), scale=1024)
     return nearest.top_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def page_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which pages to take by their urls: listed sites first, then how often a host's pages hold running text."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_filters.judge_urls(_read(spark, source_dir, "pages"), url_filters.has_running_text(F.col("html")), rules)
+
+
+def vector_codes_by_label(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A code of four bytes for every embedding, with its error and that of all embeddings of its label."""
+    vectors = nearest.whole_components(_read(spark, source_dir, "embeddings"), scale=1024, keep=("label",))
+    codes, codebooks = vector_codes.compress(vectors, parts=4, size=256, rounds=4, keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    errors = codes.groupBy("label").agg(F.sum("error").alias("label_error")).withColumnRenamed("label", "of_label")
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.array_join(F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "").alias("code"),
+        "error", "label_error", F.lit(digest).alias("codebooks_sha256"),
+    )

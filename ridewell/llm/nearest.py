@@ -141,8 +141,11 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     return found.select("query_id", "rank", "vec_id", "score")
 
 
-def whole_components(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """Turn each component x of ``embedding`` into floor(``scale`` * x), leaving out vectors with null or non-finite ones."""
+def whole_components(embeddings: DataFrame, scale: int = 1024, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Turn each component x of ``embedding`` into floor(``scale`` * x), leaving out vectors with null or non-finite ones.
+
+    Returns ``vec_id``, ``vector`` and the columns of ``keep``.
+    """
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     scaled = F.transform("embedding", lambda x: F.floor(F.lit(scale) * x.cast("double")).cast("long"))
-    return embeddings.where(F.col("embedding").isNotNull() & finite).select("vec_id", scaled.alias("vector"))
+    return embeddings.where(F.col("embedding").isNotNull() & finite).select("vec_id", scaled.alias("vector"), *keep)
