@@ -1,11 +1,15 @@
 """A corpus in an order that mixes its sources to target weights.
 
-The two sources or groups of least weight are joined into one group until a single one is
-left, as in Huffman's code.  Each group deals its places to its two parts by rounding their
-exact shares, so after any number of rows a source is less than two rows from its share,
-however many sources there are and however long the corpus is: a part's distance is at most
-half a row plus its share of its group's distance, and no inner group holds more than two
-thirds of the one above it.  A row finds its position from its place in its source alone.
+The order is a proportionate-fair schedule.  A part that is due a share w of its group's places
+has its row j released at place floor(j / w), with its deadline at ceil((j + 1) / w), and rows
+go in the order of their deadlines.  Between two parts that order has a closed form, and every
+row keeps its window.  So the two sources or groups of least weight are joined into one group
+until a single one is left, as in Huffman's code, and each group interleaves its two parts.  A
+row finds its position from its place in its source alone, however long the corpus is.
+
+At each step a part is less than a row from its share, and no inner group holds more than two
+thirds of the one above it, so a source is always less than three rows, and with that less than
+a block, from its exact share.
 """
 
 from __future__ import annotations
@@ -63,12 +67,14 @@ def steps(weights: list[int]) -> list[list[tuple[int, int, int]]]:
 def position(place: str, path: str) -> Column:
     """Where the row at ``place`` of its source comes in the mix.
 
-    Of a group's places, its first part takes the one where its rounded share reaches
-    ``place`` + 1, and the other part those between.  Both repeat after ``part`` rows.
+    In each group it stands behind all earlier rows of its own part and those rows of the other
+    part that have an earlier deadline; of equal deadlines the first part's goes first.  The
+    order repeats after ``part`` rows.
     """
+    deadline = "((at % s.part + 1) * s.whole + s.part - 1) div s.part"
     return F.expr(
         f"aggregate({path}, {place}, (at, s) -> "
-        "(at div s.part) * s.whole + ((2 * (at % s.part) + 1) * s.whole - s.first) div (2 * s.part))"
+        f"(at div s.part) * s.whole + at % s.part + ({deadline} - s.first) * (s.whole - s.part) div s.whole)"
     )
 
 
@@ -80,7 +86,7 @@ def mix(docs: DataFrame, weights: dict[str | None, float], other: float = 0.0, b
     that is 0.  Within a source the order is a reproducible shuffle.  Returns the rows sorted by
     ``mix_slot``, which counts blocks of ``block_rows`` positions, and ``mix_row``, the position in
     the block.  ``mix_release`` and ``mix_deadline`` bound the slots in which the source's exact
-    share is within two rows of the row's place.  Columns of these names are replaced.  Once a
+    share is within three rows of the row's place.  Columns of these names are replaced.  Once a
     source is used up its positions stay empty, and the others go on in their proportions.
     """
     if any(weight <= 0 for weight in weights.values()) or other < 0:
@@ -90,6 +96,8 @@ def mix(docs: DataFrame, weights: dict[str | None, float], other: float = 0.0, b
     def table(**columns: pa.Array) -> DataFrame:
         return staging.write(docs.sparkSession.createDataFrame(pa.table(columns)))
 
+    # Equal weights are told apart by number, so that numbers must not depend on the order of the dict.
+    weights = dict(sorted(weights.items(), key=lambda item: (item[0] is not None, item[0] or "")))
     names = table(name=pa.array(weights, pa.string()), group=pa.array(range(len(weights)), pa.int64()))
     of_source = F.col("source").cast("string").eqNullSafe(F.col("name"))
     n_rows, n_other = docs.select("source").join(names, of_source, "left").agg(F.count("*"), F.count_if(F.col("group").isNull())).first()
@@ -115,8 +123,8 @@ def mix(docs: DataFrame, weights: dict[str | None, float], other: float = 0.0, b
         "row",
         F.floor(at / block_rows).alias("mix_slot"),
         (at % block_rows).cast("int").alias("mix_row"),
-        F.floor(F.greatest(F.col("place") - 2, F.lit(0)) * slots_a_row).alias("mix_release"),
-        F.ceil((F.col("place") + 2) * slots_a_row).alias("mix_deadline"),
+        F.floor(F.greatest(F.col("place") - 3, F.lit(0)) * slots_a_row).alias("mix_release"),
+        F.ceil((F.col("place") + 3) * slots_a_row).alias("mix_deadline"),
     )
     added = ["mix_slot", "mix_row", "mix_release", "mix_deadline"]
     kept: list[Column] = [F.col("row").getField(name).alias(name) for name in docs.columns if name not in added]

@@ -104,6 +104,30 @@ def test_every_one_of_many_sources_keeps_its_weight(documents):
     assert len(half) == 1000 and all(abs(n - 5) < 2 for n in half.values())
 
 
+def scheduled(weights, n):
+    """Places of two sources by stepping through them: of the released rows the one with the earliest deadline."""
+    whole, done = sum(weights), [0, 0]
+    for at in range(n):
+        ready = [i for i in (0, 1) if done[i] * whole // weights[i] <= at]
+        i = min(ready, key=lambda i: (-((done[i] + 1) * -whole // weights[i]), i != 1))
+        yield i
+        done[i] += 1
+
+
+@pytest.mark.parametrize("weights", [(1, 1), (2, 3), (1, 9), (37, 63), (250, 251), (1, 10_000)])
+def test_two_sources_go_by_release_and_deadline(spark, weights):
+    paths = spark.createDataFrame(list(enumerate(steps(list(weights)))), "source int, path array<struct<part: long, whole: long, first: long>>")
+    places = paths.crossJoin(spark.range(3000).withColumnRenamed("id", "place")).withColumn("at", position("place", "path")).where("at < 3000")
+    assert [r.source for r in places.orderBy("at").collect()] == list(scheduled(weights, 3000))
+
+
+def test_order_does_not_depend_on_that_of_rows_or_weights(documents):
+    docs = documents([(i, f"t{i}", "en", f"s{i % 20}" if i % 20 else None) for i in range(1000)])
+    weights = tempered_weights(docs)
+    want = [r.doc_id for r in mix(docs, weights).collect()]
+    assert [r.doc_id for r in mix(docs.orderBy("text").repartition(7), dict(reversed(weights.items()))).collect()] == want
+
+
 def test_mix_keeps_all_rows_and_the_weights(documents):
     rows = [(i, f"t{i}", "en", ["a", "b", None, "rare"][min(i % 7, 3) if i % 7 > 3 else i % 3]) for i in range(4000)] + [(1, "t1", "en", "b")] * 2
     docs = documents(rows).withColumnRenamed("lang", "mix_slot")
