@@ -17,8 +17,8 @@ from ridewell.llm.staging import Staging
 SEPARATORS = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Groups with fewer texts take the limits of their language.
-MIN_GROUP = 200
+#: The limits of a language weigh as much as this many texts of each of its sources.
+SHARED_TEXTS = 2000
 #: How far beyond the middle a ratio may lie, in distances from the median to the 90th percentile.
 REACH = 8.0
 #: Ratios judged, each with a distance that is always allowed: a letter a word, three symbols in a
@@ -80,25 +80,26 @@ def measures(docs: DataFrame) -> DataFrame:
 def limits(judged: DataFrame) -> DataFrame:
     """Per language and source the median, lowest and highest usual value of each ratio.
 
+    Each is the mean of the group's own value and that of its language, weighted by the group's
+    texts and ``SHARED_TEXTS``, so that small groups lean on their language.
+
     The sketches are those of ``percentile_approx``, built where the rows are and merged.
     """
     sketches = [F.percentile_approx(name, [0.1, 0.5, 0.9], 1000).alias(name) for name in RATIOS]
     groups = judged.groupingSets([["lang", "source"], ["lang"]], "lang", "source").agg(
         F.grouping("source").alias("whole"), F.count("n_words").alias("n"), *sketches
     )
-    bounds = []
+    names = [f"{side}_{name}" for name in RATIOS for side in ("middle", "least", "most")]
+    values = []
     for name in RATIOS:
         low, middle, high = (F.col(name)[i] for i in range(3))
-        bounds.append(middle.alias(f"middle_{name}"))
-        bounds.append((middle - REACH * (middle - low)).alias(f"least_{name}"))
-        bounds.append((middle + REACH * (high - middle)).alias(f"most_{name}"))
-    names = [f"{side}_{name}" for name in RATIOS for side in ("middle", "least", "most")]
-    found = groups.select("lang", "source", "whole", "n", F.struct(*bounds).alias("own"))
+        values += [middle, middle - REACH * (middle - low), middle + REACH * (high - middle)]
+    found = groups.select("lang", "source", "whole", "n", F.array(*values).alias("own"))
     of_lang = found.where("whole = 1").select(F.col("lang").alias("lang_all"), F.col("own").alias("shared"))
     chosen = found.where("whole = 0").join(of_lang, F.col("lang").eqNullSafe(F.col("lang_all")))
-    best = F.when(F.col("n") >= MIN_GROUP, F.col("own")).otherwise(F.col("shared"))
-    return chosen.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), best.alias("l")).select(
-        "of_lang", "of_source", *(F.col("l").getField(name).alias(name) for name in names)
+    blended = F.zip_with("own", "shared", lambda own, shared: (F.col("n") * own + SHARED_TEXTS * shared) / (F.col("n") + SHARED_TEXTS))
+    return chosen.select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), blended.alias("l")).select(
+        "of_lang", "of_source", *(F.col("l")[i].alias(name) for i, name in enumerate(names))
     )
 
 

@@ -1,5 +1,7 @@
 """Boilerplate lines, quality rules and mixing, each against a direct computation."""
 
+import functools
+import math
 import random
 import re
 from collections import Counter
@@ -8,7 +10,7 @@ import pytest
 
 from ridewell.llm.boilerplate import drop_boilerplate
 from ridewell.llm.mixing import mix, position, steps, tempered_weights, whole_weights
-from ridewell.llm.quality import judge_quality
+from ridewell.llm.quality import SHARED_TEXTS, judge_quality
 
 
 def test_boilerplate_is_judged_per_host(documents):
@@ -35,6 +37,32 @@ def test_headers_and_footers_go_and_near_copies_stay(documents):
     assert [got[i] for i in range(1040)] == bodies + copies
 
 
+def plain_boilerplate(rows, ratio, added_pages):
+    """Boilerplate lines of each source by the stated rule."""
+    found = {}
+    for source in {r[3] for r in rows}:
+        pages = {r[1] for r in rows if r[3] == source and r[1] is not None}
+        least = ratio * (len(pages) + added_pages)
+        times = Counter(line for page in pages for line in set(page.split("\n")) if line.strip())
+        often = {line for line, n in times.items() if n > least}
+        counted = [p for p in pages if 2 * sum(len(x) for x in p.split("\n") if x in often) < sum(map(len, p.split("\n")))]
+        found[source] = {line for line in often if sum(line in p.split("\n") for p in counted) > least}
+    return found
+
+
+def test_boilerplate_follows_the_stated_rule(documents):
+    rng = random.Random(3)
+    menu = [f"menu {i} " + "x" * rng.randint(0, 30) for i in range(12)]
+    rows = []
+    for i in range(1500):
+        lines = [line for j, line in enumerate(menu) if rng.random() < 0.4 / (j + 1)] + [f"text {rng.randint(0, 900)}" + "y" * rng.randint(0, 60) for _ in range(rng.randint(0, 3))]
+        rows.append((i, "\n".join(lines), "en", rng.choice([None, "a", "a", "a", "b"])))
+    want = plain_boilerplate(rows, 0.03, 50)
+    assert 0 < sum(map(len, want.values())) < 3 * len(menu)
+    got = {r.doc_id: r.text for r in drop_boilerplate(documents(rows), ratio=0.03, added_pages=50).collect()}
+    assert got == {i: "\n".join(x for x in text.split("\n") if x not in want[source]) for i, text, _, source in rows}
+
+
 def counts(text):
     words = re.findall("[^\x20\x09-\x0d]+", text or "")
     lines = [x for x in (text or "").split("\n") if re.search("[^\x20\x09-\x0d]", x)]
@@ -72,6 +100,48 @@ def test_quality_limits_follow_texts_without_symbols_or_repeats(documents):
     assert [i for i in range(304) if not got[i].kept] == [301, 303]
 
 
+def ratios(text):
+    """The four judged ratios of a text, each with the distance that is always allowed."""
+    n, chars, symbols, same, repeated = counts(text)
+    lines = sum(1 for x in text.split("\n") if x.strip())
+    return [
+        (chars / n, 1.0), (symbols / (chars + 1), 3 / min(chars + 1, 1000)),
+        (same / (lines + 5), 3 / min(lines + 5, 100)), (repeated / n, 32 / min(n, 1000)),
+    ]
+
+
+@functools.cache
+def limits_of(group):
+    """Median and usual bounds of each ratio among texts."""
+    found = []
+    for values in zip(*([r[0] for r in ratios(text)] for text in group), strict=True):
+        low, middle, high = (sorted(values)[math.ceil(p * len(values)) - 1] for p in (0.1, 0.5, 0.9))
+        found.append((middle, middle - 8 * (middle - low), middle + 8 * (high - middle)))
+    return found
+
+
+def test_quality_verdicts_follow_the_blended_limits(documents):
+    rng, rows = random.Random(7), []
+    for lang, source, n, longest in [("en", "big", 400, 5), ("en", "small", 9, 14), (None, "small", 30, 6), ("en", None, 150, 9), ("fr", "one", 1, 30)]:
+        for _ in range(n):
+            stretch = rng.choice([1] * 30 + [2, 4, 9])
+            words = ["w" * stretch * rng.randint(2, longest) + str(j) for j in range(rng.randint(20, 60))]
+            text = " ".join(words) + "#" * rng.choice([0] * 30 + [1, 9, 40]) + "\nsame" * rng.choice([0] * 30 + [2, 5, 15])
+            rows.append((len(rows), text, lang, source))
+    rows.append(rows[0])
+    passed = [r for r in rows if 100 * counts(r[1])[4] <= 30 * counts(r[1])[0]]
+    want = {}
+    for doc_id, text, lang, source in passed:
+        own, shared = tuple(r[1] for r in passed if r[2:] == (lang, source)), tuple(r[1] for r in passed if r[2] == lang)
+        want[doc_id] = True
+        for (value, slack), a, b in zip(ratios(text), limits_of(own), limits_of(shared), strict=True):
+            middle, least, most = ((len(own) * x + SHARED_TEXTS * y) / (len(own) + SHARED_TEXTS) for x, y in zip(a, b, strict=True))
+            want[doc_id] &= least <= value <= most or abs(value - middle) <= slack
+    got = judge_quality(documents(rows)).collect()
+    assert len(got) == len(rows) and 10 < sum(not kept for kept in want.values()) < 200
+    assert {r.doc_id: r.kept for r in got} == {r[0]: want.get(r[0], False) for r in rows}
+
+
 @pytest.mark.parametrize("weights", [[1], [5, 3, 2], [0.9, 0.05, 0.05], [1 / i for i in range(1, 120)], [1] * 256, [9.5] + [1] * 19])
 def test_sources_stay_within_two_rows_of_their_exact_share(spark, weights):
     n, total = 20_000, sum(weights)
