@@ -87,10 +87,10 @@ def subtract_minutes(c: str | Column, minutes: str | Column) -> Column:
     return F.timestamp_add("MINUTE", -col(minutes), col(c))
 
 
-def compose_email(name: str | Column, domain: str | Column) -> Column:
-    """Lower-case 'first.last@domain' from a 'First Last' name."""
+def compose_email(name: str | Column, number: str | Column, domain: str) -> Column:
+    """Lower-case 'first.last<number>@domain' from a 'First Last' name."""
     local = F.lower(F.regexp_replace(F.trim(col(name)), r"\s+", "."))
-    return F.concat(local, F.lit("@"), col(domain))
+    return F.concat(local, col(number).cast("string"), F.lit(f"@{domain}"))
 
 
 def round_distance(c: str | Column) -> Column:

@@ -42,7 +42,7 @@ MODELS: tuple[ModelSpec, ...] = (
     ModelSpec("dim_driver", ("driver_id",), PARTITION_COLUMN, True),
     ModelSpec("fact_rides", ("ride_id",), PARTITION_COLUMN, True),
     ModelSpec("mart_customer_daily", ("cust_id", "ride_date"), "ride_date", False, null_safe=True, incremental=False),
-    ModelSpec("mart_driver_loyalty", ("driver_id", "vehicle_type"), None, False, null_safe=True, incremental=False),
+    ModelSpec("mart_driver_loyalty", ("driver_id",), None, False, null_safe=True, incremental=False),
 )
 MARTS_DUE = "marts_due"
 MODEL_BY_NAME = {m.name: m for m in MODELS}

@@ -12,12 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewell.config import PARTITION_COLUMN
+from ridewell.config import PARTITION_COLUMN, SPEC_BY_NAME
 from ridewell.jobs import refresh as R
-from ridewell.jobs.replication import full_load, land_before, replicate_day
+from ridewell.jobs.replication import full_load, land_before, landing_name, quarantine_name, replicate_day
 from ridewell.operators.merge import upsert
 from ridewell.operators.resolve import resolved
 from ridewell.plans import warehouse as W
+from ridewell.plans.replay import daily_loads, in_place, replayed_models, versions
 from ridewell.sources.tables import Sources, as_date
 from ridewell.sources.warehouse import Warehouse, with_created_date
 
@@ -125,30 +126,41 @@ def refresh_warehouse_incremental(spark: SparkSession, source_dir: str, run_date
     return fact.select("ride_id", "created_at", "cust_id", "driver_id", "vehicle_id", "fare")
 
 
+FIRST_DAY, LAST_DAY = dt.date(2024, 3, 1), dt.date(2024, 6, 28)
+
+
+def backfill(wh: Warehouse, sources: dict[str, DataFrame], first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> None:
+    """Fill an empty warehouse as daily loads from ``first`` to ``last`` would have done.
+
+    Older rows are loaded together beforehand.  Landing tables, quarantined rows and all nine
+    models end as if each day had been copied and refreshed in its turn.
+    """
+    history = {}
+    for table, source in sources.items():
+        key = SPEC_BY_NAME[table].key
+        loads = daily_loads(source, key, first, last)
+        wh.create(f"history_{table}", versions(loads.rows, key))
+        history[table] = wh.read(f"history_{table}")
+        wh.create(landing_name(table), with_created_date(in_place(history[table])), PARTITION_COLUMN)
+        held = loads.quarantined_rows().withColumn("run_label", F.concat(F.lit("day "), F.col("loaded_on").cast("string"))).drop("loaded_on")
+        wh.create(quarantine_name(table), held, "run_label")
+    for name, rows in replayed_models(**history).items():
+        R.write_model(wh, name, rows)
+    for table in sources:
+        wh.drop(f"history_{table}")
+
+
 def backfill_warehouse_days(
     spark: SparkSession,
     source_dir: str,
-    start_date: str | dt.date = "2024-03-01",
-    end_date: str | dt.date = "2024-06-28",
+    start_date: str | dt.date = FIRST_DAY,
+    end_date: str | dt.date = LAST_DAY,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Replay days in order through replication and incremental refresh; report mart totals.
-
-    Rows created before ``start_date`` are landed and modelled first; each day
-    of the span is then replicated and refreshed incrementally, as the daily
-    schedule would have done.
-    """
-    first, last = as_date(start_date), as_date(end_date)
-    wh = Warehouse.create_new(spark, "warehouse")
+    """Build the warehouse that daily loads over a span would leave; report the marts' totals."""
+    wh = warehouse or Warehouse.create_new(spark, "warehouse")
     s = Sources(spark, source_dir)
-    for t in SOURCE_TABLES:
-        land_before(wh, s.table(t), t, first)
-    R.refresh_full(wh, count=False)
-    day = first
-    while day <= last:
-        for t in SOURCE_TABLES:
-            replicate_day(wh, s.table(t), t, day)
-        R.refresh_incremental(wh)
-        day += dt.timedelta(days=1)
+    backfill(wh, {t: s.table(t) for t in SOURCE_TABLES}, as_date(start_date), as_date(end_date))
     return R.mart_totals(wh)
 
 

@@ -8,7 +8,7 @@ until a job writes it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridewell.functions.columns import duration_minutes, normalize_phone, ride_date
@@ -41,20 +41,27 @@ def stg_ride(rides: DataFrame) -> DataFrame:
 
 
 # -- dimensions and fact -----------------------------------------------------
+def known_to(row: str, version: str) -> Column:
+    """Whether ``version`` was in place on the day that ``row`` was loaded."""
+    day = F.col(f"{row}.loaded_on")
+    return (F.col(f"{version}.loaded_on") <= day) & (day < F.col(f"{version}.replaced_on"))
+
+
 def dim_customer(stg_customer_df: DataFrame) -> DataFrame:
     """The staged customers; no history, one current row per customer."""
     return stg_customer_df.select("cust_id", "name", "phone_number", "email", "created_at")
 
 
-def dim_driver(stg_driver_df: DataFrame, stg_vehicle_df: DataFrame) -> DataFrame:
+def dim_driver(stg_driver_df: DataFrame, stg_vehicle_df: DataFrame, as_of: bool = False) -> DataFrame:
     """One row per (driver, vehicle); a driver without a vehicle appears once.
 
     A driver with k vehicles gives k rows, although the dimension is keyed by
-    driver: rides of that driver fan out k times in the fact.
+    driver: rides of that driver fan out k times in the fact.  With ``as_of`` both inputs
+    have ``loaded_on`` and ``replaced_on``, and a driver gets the vehicles known on its day.
     """
-    d = stg_driver_df.alias("d")
-    v = stg_vehicle_df.select("vehicle_id", "driver_id", "vehicle_type", "brand", "year", "license_plate").alias("v")
-    return d.join(v, F.col("d.driver_id") == F.col("v.driver_id"), "left").select(
+    d, v = stg_driver_df.alias("d"), stg_vehicle_df.alias("v")
+    same = F.col("d.driver_id") == F.col("v.driver_id")
+    return d.join(v, same & known_to("d", "v") if as_of else same, "left").select(
         F.col("d.driver_id").alias("driver_id"),
         F.col("v.vehicle_id").alias("vehicle_id"),
         F.col("d.name").alias("driver_name"),
@@ -65,23 +72,29 @@ def dim_driver(stg_driver_df: DataFrame, stg_vehicle_df: DataFrame) -> DataFrame
         F.col("v.year").alias("vehicle_production_year"),
         F.col("v.license_plate").alias("license_plate"),
         F.col("d.created_at").alias("created_at"),
+        *(["d.loaded_on", "d.replaced_on"] if as_of else []),
     )
 
 
-def fact_rides(stg_ride_df: DataFrame, dim_customer_df: DataFrame, dim_driver_df: DataFrame) -> DataFrame:
+def fact_rides(stg_ride_df: DataFrame, dim_customer_df: DataFrame, dim_driver_df: DataFrame, as_of: bool = False) -> DataFrame:
     """Each ride with its customer, driver and vehicle attributes.
 
     Customer and driver ids are taken from the dimensions, so a ride whose
     parent is unknown keeps its row with null ids.  Both joins are left outer
     equi-joins; a driver holding a large share of rides is split by adaptive
-    skew-join handling rather than sent to one task.
+    skew-join handling rather than sent to one task, if the dimensions are written
+    tables.  With ``as_of`` all inputs have ``loaded_on`` and ``replaced_on``, and a ride
+    gets the attributes known on its day.
     """
     r = stg_ride_df.alias("r")
     c = dim_customer_df.alias("c")
     d = dim_driver_df.alias("d")
+    of_customer, of_driver = F.col("r.cust_id") == F.col("c.cust_id"), F.col("r.driver_id") == F.col("d.driver_id")
+    if as_of:
+        of_customer, of_driver = of_customer & known_to("r", "c"), of_driver & known_to("r", "d")
     return (
-        r.join(c, F.col("r.cust_id") == F.col("c.cust_id"), "left")
-        .join(d, F.col("r.driver_id") == F.col("d.driver_id"), "left")
+        r.join(c, of_customer, "left")
+        .join(d, of_driver, "left")
         .select(
             F.col("r.ride_id").alias("ride_id"),
             F.col("r.start_time").alias("ride_start_time"),
@@ -103,6 +116,7 @@ def fact_rides(stg_ride_df: DataFrame, dim_customer_df: DataFrame, dim_driver_df
             F.col("d.vehicle_production_year").alias("vehicle_production_year"),
             F.col("d.license_plate").alias("license_plate"),
             F.col("r.created_at").alias("created_at"),
+            *(["r.loaded_on", "r.replaced_on"] if as_of else []),
         )
     )
 
@@ -112,8 +126,8 @@ def _loss(distance: str = "total_distance_km", fare: str = "total_fare"):
     return (F.col(distance) - F.col(fare)).alias("rev_opportunity_loss")
 
 
-def mart_customer_daily(fact: DataFrame) -> DataFrame:
-    """Rides, minutes, fare, distance and lost revenue per customer and day.
+def mart_customer_daily(fact: DataFrame, *also: str) -> DataFrame:
+    """Rides, minutes, fare, distance and lost revenue per customer and day, and per columns ``also``.
 
     Nulls form groups, so rides with no known customer give one row per day.
     Cancelled rides count.  Partial aggregation runs before the shuffle.
@@ -124,6 +138,7 @@ def mart_customer_daily(fact: DataFrame) -> DataFrame:
         "cust_name",
         "cust_email",
         "cust_phone_number",
+        *also,
     ).agg(
         F.count("ride_id").alias("no_of_rides"),
         F.sum(duration_minutes("ride_start_time", "ride_end_time")).alias("total_ride_duration_min"),
