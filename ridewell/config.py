@@ -153,6 +153,28 @@ def warehouse_type(declared: str) -> str:
     return WAREHOUSE_TYPES.get(declared.lower(), "string")
 
 
+#: Whole-number types with the digits they hold for certain and the digits they may need.
+WHOLE_TYPES = {"tinyint": (2, 3), "smallint": (4, 5), "int": (9, 10), "bigint": (18, 19)}
+
+
+def holds(kind: T.DataType, other: T.DataType) -> bool:
+    """Whether type ``kind`` can hold every value of type ``other`` unchanged."""
+    a, b = kind.simpleString(), other.simpleString()
+    if a == b or (a, b) in (("double", "float"), ("timestamp_ntz", "date")):
+        return True
+    if a in WHOLE_TYPES and b in WHOLE_TYPES:
+        return WHOLE_TYPES[a] >= WHOLE_TYPES[b]
+
+    def digits(kind: T.DataType, name: str, at: int) -> tuple[int, int] | None:
+        """Digits before and after the point."""
+        if isinstance(kind, T.DecimalType):
+            return kind.precision - kind.scale, kind.scale
+        return (WHOLE_TYPES[name][at], 0) if name in WHOLE_TYPES else None
+
+    room, need = digits(kind, a, 0), digits(other, b, 1)
+    return bool(room and need) and room[0] >= need[0] and room[1] >= need[1]
+
+
 def load_specs(text: str) -> tuple[TableSpec, ...]:
     """Parse table specs from YAML text.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewell.config import PARTITION_COLUMN, SOURCE_SCHEMAS, SPEC_BY_NAME, TableSpec, load_specs, warehouse_type
+from ridewell.config import PARTITION_COLUMN, SOURCE_SCHEMAS, SPEC_BY_NAME, TableSpec, holds, load_specs, warehouse_type
 from ridewell.operators.merge import upsert
 from ridewell.operators.resolve import key_versions, resolve
 from ridewell.sources.tables import Sources, as_date, as_timestamp, extract_day, extract_full
@@ -346,6 +346,37 @@ def conform_extract(spark: SparkSession, text: DataFrame, table: str, extra: dic
     return result
 
 
+REFUSED = "refused_batches"
+
+
+def land_changing(wh: Warehouse, batch: DataFrame, spec: TableSpec, label: str) -> bool:
+    """Merge a batch whose columns may differ from the landing table's; returns whether it was taken.
+
+    A new column is added, null in rows landed earlier.  A wider type replaces the landed one in
+    all rows.  A type that cannot hold every landed value refuses the batch as a whole: the table
+    stays, and ``refused_batches`` gets each such column with the reason.  Landed columns that
+    the batch lacks stay as they are in rows it replaces.  ``label`` names the batch among the
+    rows that are held back for conflicting keys.
+    """
+    name = landing_name(spec.name)
+    if wh.exists(name):
+        landed = {f.name: f.dataType for f in wh.read(name).schema}
+        arriving = {f.name: f.dataType for f in batch.schema}
+        narrow = [c for c, kind in arriving.items() if c in landed and not holds(kind, landed[c])]
+        if narrow:
+            reasons = [(spec.name, c, f"{arriving[c].simpleString()} cannot hold every {landed[c].simpleString()}") for c in narrow]
+            rows = wh.spark.createDataFrame(reasons, "table_name string, column_name string, reason string")
+            wh.create_empty(REFUSED, rows.schema)
+            wh.append(REFUSED, rows)
+            return False
+        wider = {c: kind for c, kind in arriving.items() if c in landed and kind != landed[c]}
+        if wider:
+            wh.change_types(name, wider)
+        wh.add_columns(name, {c: kind for c, kind in arriving.items() if c not in landed})
+    load_batch(wh, batch, spec, label)
+    return True
+
+
 def land_declared(spark: SparkSession, text: DataFrame, table: str, declared: dict[str, str], warehouse: Warehouse | None = None) -> DataFrame:
     """Create a landing table from the column types a source declares and load its text extract.
 

@@ -105,6 +105,24 @@ class Warehouse:
         finally:
             self.drop(fresh)
 
+    def add_columns(self, table: str, columns: dict[str, T.DataType]) -> None:
+        """Add columns, which are null in all existing rows; no file is rewritten."""
+        if columns:
+            added = ", ".join(f"`{name}` {kind.simpleString()}" for name, kind in columns.items())
+            self.spark.sql(f"ALTER TABLE {_quote(self.fqn(table))} ADD COLUMNS ({added})")
+
+    def change_types(self, table: str, types: dict[str, T.DataType]) -> None:
+        """Give columns other types in all partitions.
+
+        The converted rows are written in full before the old table goes; if the run stops
+        after that, they are still in its scratch table.
+        """
+        part = next(iter(self.partition_columns(table)), None)
+        fresh = self.stage(self.read(table).withColumns({c: F.col(c).cast(kind) for c, kind in types.items()}), table, part)
+        self.drop(table)
+        self.create(table, self.read(fresh), part)
+        self.drop(fresh)
+
     def swap_in(self, fresh: str, table: str) -> None:
         """Put the written, unpartitioned table ``fresh`` in the place of ``table``, whose rows go last."""
         old = unique_name(f"replaced_{table}")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridewell.config import LENDER_PAGES_SCHEMA, LENDER_STATS_SCHEMA, METRIC_COLUMNS
+from ridewell.config import LENDER_PAGES_SCHEMA, METRIC_COLUMNS
 from ridewell.operators.merge import upsert
 from ridewell.plans import lenders as L
 from ridewell.sources.tables import Sources
@@ -51,11 +51,17 @@ def apply_pages(wh: Warehouse, pages: DataFrame) -> None:
         parsed.unpersist()
 
 
-def stream_lender_pages(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream saved pages and keep each lender's active statistics row current."""
-    wh = Warehouse.create_new(spark, "lenders_stream")
-    wh.create_empty("lender_stats", LENDER_STATS_SCHEMA)
-    wh.append("lender_stats", Sources(spark, source_dir).lender_stats)
+def stream_lender_pages(
+    spark: SparkSession, source_dir: str, files_per_batch: int | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stream saved pages and keep each lender's active statistics row current.
+
+    Table and checkpoint stay in ``warehouse``, by default a new one that starts from the existing
+    statistics; a later call with the same warehouse resumes where the last one stopped.
+    """
+    wh = warehouse or Warehouse.create_new(spark, "lenders_stream")
+    if not wh.exists("lender_stats"):
+        wh.create("lender_stats", Sources(spark, source_dir).lender_stats)
     run_available(
         read_stream(spark, source_dir, "lender_pages", LENDER_PAGES_SCHEMA, files_per_batch),
         lambda df, epoch: apply_pages(wh, df),

@@ -6,7 +6,7 @@ re-run after a failure (the checkpoint records only committed batches), the
 merge by key writes the same rows again.  Conflicting versions of a key are
 recognised across batches: a key whose new row differs from the landed one is
 removed from the landing table and remembered as quarantined, so later copies
-of it stay out too.  The result after the whole stream equals one full load.
+of it stay out too.  All its rows are kept in a quarantine table.  The result after the whole stream equals one full load.
 """
 
 from __future__ import annotations
@@ -47,10 +47,24 @@ class RideLanding:
     def __init__(self, wh: Warehouse, table: str = "src_rides", keys=("ride_id",)):
         self.wh, self.table, self.keys = wh, table, list(keys)
         self.quarantine = f"quarantine_keys_{table}"
+        self.held = f"quarantine_rows_{table}"
 
     def _known_conflicts(self) -> DataFrame | None:
         return self.wh.read(self.quarantine) if self.wh.exists(self.quarantine) else None
 
+    def _hold(self, batch: DataFrame, conflicts: DataFrame) -> None:
+        """Keep every different row of the conflicting keys, those landed before included."""
+        rows = batch.join(conflicts.select(*self.keys), self.keys, "left_semi")
+        if self.wh.exists(self.table):
+            landed = self.wh.read(self.table).join(conflicts.select(*self.keys), self.keys, "left_semi")
+            rows = rows.unionByName(landed.drop(PARTITION_COLUMN))
+        if self.wh.exists(self.held):
+            name = self.wh.stage(rows.subtract(self.wh.read(self.held)), "held_rows")
+            self.wh.append(self.held, self.wh.read(name))
+            self.wh.drop(name)
+        else:
+            self.wh.create(self.held, rows.distinct())
+
     def merge(self, batch: DataFrame) -> list:
         """Merge one batch; returns the day partitions it touched."""
         res = resolve(batch, self.keys)
@@ -104,6 +118,7 @@ class RideLanding:
             conflicts.unpersist()
         try:
             rows, conflicts = self.wh.read(staged_rows), self.wh.read(staged_conflicts)
+            self._hold(batch, conflicts)
             upsert(self.wh, self.quarantine, conflicts.withColumn("reason", F.lit("ambiguous_key")), self.keys, check_unique=False)
             days = delete_keys(self.wh, self.table, conflicts, self.keys, PARTITION_COLUMN) if self.wh.exists(self.table) else []
             rows = rows.join(conflicts, self.keys, "left_anti")
@@ -209,7 +224,7 @@ def stream_rides_with_watermark(
         stream.withWatermark("event_time", "2 days")
         .groupBy(F.window("event_time", "1 day"))
         .agg(F.count(F.lit(1)).alias("rides"), F.count_if(is_cancelled()).cast("bigint").alias("cancelled"), F.sum("fare").alias("total_fare"))
-        .select(F.to_date(F.col("window.start"), "UTC").alias("ride_date"), "rides", "cancelled", "total_fare")
+        .select(F.date_from_unix_date(F.floor(F.unix_seconds("window.start") / 86400).cast("int")).alias("ride_date"), "rides", "cancelled", "total_fare")
     )
 
     def handle(df, epoch):

@@ -5,10 +5,13 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from ridewell.config import SPEC_BY_NAME, holds
 from ridewell.jobs import replication as jobs
 from ridewell.jobs import warehouse as wjobs
-from ridewell.jobs.replication import land_declared, replicate_listed_tables
+from ridewell.jobs.replication import land_changing, land_declared, replicate_listed_tables
 from ridewell.jobs.synthesis import assign_surrogate_keys
 from ridewell.operators.merge import MergeError, merge_frames, upsert
 from ridewell.plans.sql import reference_sql
@@ -135,3 +138,36 @@ def test_surrogate_keys_of_one_moment(spark, tmp_path):
     rows.union(rows).write.parquet(str(tmp_path / "riders.parquet"))
     keys = assign_surrogate_keys(spark, str(tmp_path), start=10).select("surrogate_key", "cust_id").collect()
     assert sorted(map(tuple, keys)) == [(i + 11, i) for i in range(5000)]
+
+
+def test_landing_table_follows_its_source(spark):
+    # Made-up rides of one table whose columns change from batch to batch.
+    wh, spec = Warehouse.create_new(spark, "changing"), SPEC_BY_NAME["rides"]
+
+    def batch(day, *ids, **columns):
+        rows = spark.createDataFrame([(i,) for i in ids], "ride_id long")
+        return rows.select("ride_id", *(F.lit(v).cast(kind).alias(c) for c, (v, kind) in columns.items()), F.lit(f"2024-01-0{day} 05:00:00").cast("timestamp_ntz").alias("created_at"))
+
+    assert land_changing(wh, batch(1, 1, 2, fare=("1.25", "decimal(10,2)")), spec, "a")
+    assert land_changing(wh, batch(2, 3, fare=("2.50", "decimal(10,2)"), seats=(4, "int")), spec, "b")
+    assert land_changing(wh, batch(3, 2, 4, fare=("3.1234", "decimal(14,4)"), seats=(5, "bigint")), spec, "c")
+    before = wh.read("src_rides").schema, sorted(wh.read("src_rides").inputFiles())
+    assert not land_changing(wh, batch(4, 5, fare=(3, "bigint"), seats=(5, "int"), extra=("x", "string")), spec, "d")
+    assert before == (wh.read("src_rides").schema, sorted(wh.read("src_rides").inputFiles()))
+    assert sorted((r.column_name, r.reason) for r in wh.read("refused_batches").collect()) == [
+        ("fare", "bigint cannot hold every decimal(14,4)"), ("seats", "int cannot hold every bigint")
+    ]
+    rows = sorted((r.ride_id, str(r.fare), r.seats, r.created_date.day) for r in wh.read("src_rides").collect())
+    assert rows == [(1, "1.2500", None, 1), (2, "3.1234", 5, 3), (3, "2.5000", 4, 2), (4, "3.1234", 5, 3)]
+
+
+def test_types_that_hold_others():
+    pairs = {("bigint", "int"): True, ("int", "bigint"): False, ("decimal(20,0)", "bigint"): True, ("decimal(18,0)", "bigint"): False,
+             ("bigint", "decimal(18,0)"): True, ("bigint", "decimal(19,0)"): False, ("decimal(10,4)", "decimal(10,2)"): False,
+             ("decimal(12,4)", "decimal(10,2)"): True, ("string", "int"): False, ("double", "float"): True, ("date", "date"): True}
+    for (a, b), want in pairs.items():
+        assert holds(parsed(a), parsed(b)) == want, (a, b)
+
+
+def parsed(name):
+    return T.StructType.fromDDL(f"x {name}")["x"].dataType
