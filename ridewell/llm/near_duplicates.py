@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridewell.llm.components import connected_components
 from ridewell.llm.staging import Staging
 from ridewell.llm.wordwise import mixed, ranges_hash, slices, words
+from ridewell.operators.components import connected_components
 
 BANDS, ROWS = 48, 7
 #: How far an estimate from 336 minima may lie under the true similarity: over five standard deviations.
@@ -260,7 +260,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     buckets = staging.write(rows.join(shared, ["band", "key"]))
     pairs = staging.write(alike(hub_pairs(buckets, percent), first, percent))
     links = staging.write(confirmed(pairs, docs, shingle, percent))
-    groups = connected_components(links, staging)
+    groups = connected_components(links, staging.write)
     labels = groups.select(F.col("node").alias("doc_id"), F.col("low").alias("label"))
     labelled = buckets.join(labels, "doc_id", "left").withColumn("label", F.coalesce("label", "doc_id"))
     split = labelled.groupBy("band", "key").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a < b")
@@ -268,7 +268,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     close = staging.write(alike_members(labelled, first, percent))
     more = staging.write(confirmed_members(close, docs, shingle, percent))
     if not more.isEmpty():
-        groups = connected_components(links.union(more), staging)
+        groups = connected_components(links.union(more), staging.write)
     labels = groups.select(F.col("node").alias("first_id"), F.col("low").alias("label"))
     members = members.join(labels, "first_id", "left").withColumn("first_id", F.coalesce("label", "first_id"))
     members = members.groupBy(F.col("doc_id").alias("member")).agg(F.min("first_id").alias("component_id"))

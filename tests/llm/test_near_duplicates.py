@@ -5,9 +5,9 @@ import re
 
 import pytest
 
-from ridewell.llm.components import connected_components
 from ridewell.llm.near_duplicates import near_duplicates
 from ridewell.llm.staging import Staging
+from ridewell.operators.components import connected_components
 
 
 def brute_force(texts, size, percent):
@@ -60,5 +60,5 @@ def test_repeated_rows_missing_ids_and_empty_table(documents, spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 700)] + [(7, 7), (8, None)]
-    found = connected_components(spark.createDataFrame(links, "a long, b long"), Staging(spark, "test-components"))
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), Staging(spark, "test-components").write)
     assert {r.node: r.low for r in found.collect()} == {i: 100 for i in range(101, 161)} | {i: 500 for i in range(501, 700)}
