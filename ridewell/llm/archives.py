@@ -1,8 +1,8 @@
 """Web pages in Zstandard-compressed WARC archives: a writer and a checking reader.
 
 An archive begins with a skippable frame that holds its dictionary, and each record is
-one frame.  Spark's text writer puts the frames into files of any store it reaches: every
-row is followed by an empty skippable frame, which takes the place of the line separator.
+one frame.  Spark's text writer puts archives into any store it reaches: each is one row and
+one file, and an empty skippable frame takes the place of the line separator.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ DICTIONARY_BYTES = 32 << 10
 #: Records of an archive from which its dictionary is trained.
 SAMPLES = 200
 RECORD_ID = "urn:page:"
+#: An archive is closed before it would exceed this, as tasks hold one at a time.
+ARCHIVE_BYTES = 64 << 20
 
 
 def record(page_id: int | None, url: str | None, html: bytes, first_id: int | None, date: str) -> bytes:
@@ -48,13 +50,14 @@ def record(page_id: int | None, url: str | None, html: bytes, first_id: int | No
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
-def write_archives(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
+def write_archives(pages: DataFrame, path: str, revisit_from: int = 0, archive_bytes: int = ARCHIVE_BYTES) -> None:
     """Write a record for every row of ``pages`` into archives in the new folder ``path``.
 
     ``pages`` needs ``page_id``, ``url`` and ``html``; other columns are ignored.  A null html is
     an empty payload.  Of pages with equal payloads of ``revisit_from`` bytes or more, that with
     the largest page_id is stored whole and the others revisit it.  Rows without a page_id
-    are stored whole, as are all rows that repeat the largest one.
+    are stored whole, as are all rows that repeat the largest one.  An archive exceeds
+    ``archive_bytes`` only if a single record does.
     """
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce("html", F.lit("")).cast("binary")
@@ -63,13 +66,15 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
     revisits = (F.col("page_id") < F.col("first_id")) & (F.octet_length("html") >= revisit_from)
     rows = rows.join(whole, "payload").select("page_id", "url", "html", F.when(revisits, F.col("first_id")).alias("first_id"))
 
-    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = None
+    def archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def archive() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([lead + b"".join(frames)], pa.binary())], ["archive"])
+
+        compressor, lead, frames, size = None, b"", [], 0
         for batch in batches:
             for start in range(0, batch.num_rows, SAMPLES):
                 columns = (batch[c].slice(start, SAMPLES).to_pylist() for c in ("page_id", "url", "html", "first_id"))
                 records = [record(*row, date) for row in zip(*columns, strict=True)]
-                out = []
                 if compressor is None:
                     try:
                         trained = zstandard.train_dictionary(DICTIONARY_BYTES, records)
@@ -77,11 +82,19 @@ def write_archives(pages: DataFrame, path: str, revisit_from: int = 0) -> None:
                         trained = None
                     if trained:
                         data = trained.as_bytes()
-                        out.append(DICTIONARY_FRAME + len(data).to_bytes(4, "little") + data)
+                        lead = DICTIONARY_FRAME + len(data).to_bytes(4, "little") + data
                     compressor = zstandard.ZstdCompressor(level=3, dict_data=trained, write_checksum=True)
-                yield pa.RecordBatch.from_arrays([pa.array(out + [compressor.compress(r) for r in records], pa.binary())], ["frame"])
-
-    rows.mapInArrow(frames, "frame binary").select(F.col("frame").cast("string")).write.text(path, lineSep=EMPTY_FRAME)
+                for frame in map(compressor.compress, records):
+                    if frames and len(lead) + size + len(frame) + len(EMPTY_FRAME) > archive_bytes:
+                        yield archive()
+                        frames, size = [], 0
+                    frames.append(frame)
+                    size += len(frame)
+        if frames:
+            yield archive()
+
+    written = rows.mapInArrow(archives, "archive binary").select(F.col("archive").cast("string"))
+    written.write.option("maxRecordsPerFile", 1).text(path, lineSep=EMPTY_FRAME)
 
 
 def frames_of(archive: bytes) -> Iterator[bytes]:

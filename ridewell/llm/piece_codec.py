@@ -13,6 +13,7 @@ can follow the piece before it and 0 if not; one candidate at most scores 1.
 from __future__ import annotations
 
 import functools
+import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -34,6 +35,8 @@ SLICE_TOKENS = 1 << 18
 SPREAD = np.uint64(0xD6E8FEB86659FD93)
 #: Words that advance together; their arrays stay in the processor's cache.
 GROUP = 8192
+#: Characters from which a word is cut where no merge can cross.
+LONG_WORD = 64
 #: Encoded words remembered before starting afresh.
 KNOWN_WORDS = 1_000_000
 POWERS = np.array([pow(BASE, k, 2**64) for k in range(1 << 10)], np.uint64)
@@ -83,6 +86,8 @@ class PieceTable:
         self.order = np.full(len(pieces) + 1, -1, np.int64)  # the last place is for a character without a piece
         ranked = sorted((i for i in normal if len(pieces[i]) > 1), key=lambda i: -self.processor.get_score(i))
         self.order[ranked] = np.arange(len(ranked))
+        #: All pairs of neighbours inside pieces: a merge can only cross between two such characters.
+        self.neighbours = np.unique([ord(a) << 32 | ord(b) for i in ranked for a, b in itertools.pairwise(pieces[i])])
         self.parts = np.full((len(pieces) + 1, 2), -1, np.int64)
         joins = {}
         for i in ranked:
@@ -200,11 +205,31 @@ class PieceTable:
         self.coded = np.concatenate(coded)
         self.starts, self.counts = np.append(self.starts, starts), np.append(self.counts, counts)
 
+    def cut(self, word: str) -> list[str]:
+        """The parts of a word between which no merge can cross, so that each is encoded by itself."""
+        chars = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.int64)
+        apart = np.flatnonzero(~np.isin(chars[:-1] << 32 | chars[1:], self.neighbours)) + 1
+        return [word[a:b] for a, b in itertools.pairwise([0, *apart.tolist(), len(word)])]
+
+    def cut_long_words(self, words: pa.Array, row_ends: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+        """Cut the long ones of ``words``, such as whole sentences without spaces; many of their parts are alike."""
+        long = np.flatnonzero(pc.utf8_length(words).to_numpy() > LONG_WORD)
+        if not len(long):
+            return words, row_ends
+        counts, cut, done = np.ones(len(words), np.int64), [], 0
+        for at in long.tolist():
+            parts = self.cut(words[at].as_py())
+            counts[at] = len(parts)
+            cut += [words.slice(done, at - done), pa.array(parts, pa.large_string())]
+            done = at + 1
+        ends = np.concatenate([[0], np.cumsum(counts)])
+        return pa.concat_arrays([*cut, words.slice(done)]), ends[row_ends]
+
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all texts in a row, and the bounds of each text among them."""
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        words, row_ends = gap_words(pa.array(self.processor.normalize(texts), pa.large_string()))
+        words, row_ends = self.cut_long_words(*gap_words(pa.array(self.processor.normalize(texts), pa.large_string())))
         words = words.dictionary_encode()
         place = pc.index_in(words.dictionary, value_set=self.known)
         new = place.is_null().to_numpy(zero_copy_only=False)

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import random
 
 import pytest
 import zstandard
@@ -44,6 +45,14 @@ def test_archive_is_plain_zstandard_with_leading_dictionary(spark, tmp_path):
     assert sum(len(list(frames_of(a))) for a in archives) == len(sample_rows())
 
 
+def test_archives_keep_to_their_size(spark, tmp_path):
+    rows = [(i, "u", hashlib.sha256(str(i).encode()).hexdigest() * 20, None) for i in range(600)] + [(600, "u", random.Random(1).randbytes(90_000).hex(), None)]
+    write_archives(pages(spark, rows).coalesce(1), f"{tmp_path}/warc", archive_bytes=40_000)
+    sizes = sorted(p.stat().st_size for p in tmp_path.glob("warc/part-*"))
+    assert len(sizes) > 2 and sizes[-2] <= 40_000 < sizes[-1]
+    assert {r.page_id: r.payload.decode() for r in read_archives(spark, f"{tmp_path}/warc").collect()} == {r[0]: r[2] for r in rows}
+
+
 def test_damage_is_reported(spark, tmp_path):
     with pytest.raises(ValueError):
         list(frames_of(b"\x5d\x2a\x4d\x18\xff\x00\x00\x00abc"))

@@ -40,6 +40,16 @@ def test_counts_ids_and_round_trip(documents, library):
     assert {r.doc_id: r.text for r in decode_tokens(encoded, MODEL).collect()} == dict(enumerate(texts))
 
 
+def test_text_without_spaces_is_encoded_in_short_parts(library):
+    with open(MODEL, "rb") as file:
+        table = PieceTable(file.read())
+    rng = random.Random(5)
+    text = "".join(rng.choice("的一是在不了有和人这中大为上个国日本語のはにをЖé🙂abcing") for _ in range(30_000))
+    ids, bounds = table.encode([text, "a b", text[:70]])
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == library.encode([text, "a b", text[:70]])
+    assert max(len(word) for word in table.known.to_pylist()) < 100
+
+
 def test_decodes_any_ids_as_the_library_does(library):
     with open(MODEL, "rb") as file:
         table = PieceTable(file.read())
