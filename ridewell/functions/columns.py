@@ -45,6 +45,13 @@ def duration_minutes(start: str | Column, end: str | Column) -> Column:
     return days * 1440 + hours * 60 + minutes
 
 
+def duration_seconds(start: str | Column, end: str | Column) -> Column:
+    """Exact seconds from start to end on the clock on the wall."""
+    gap = col(end).cast("timestamp_ntz") - col(start).cast("timestamp_ntz")
+    days, hours, minutes = (F.extract(F.lit(part), gap).cast("bigint") for part in ("DAY", "HOUR", "MINUTE"))
+    return (days * 86_400 + hours * 3_600 + minutes * 60 + F.extract(F.lit("SECOND"), gap)).cast("decimal(18,6)")
+
+
 def status_key(c: str | Column = "ride_status") -> Column:
     """Stored status trimmed of white space and lower-cased."""
     return F.lower(F.regexp_replace(col(c), EDGE_SPACE_PATTERN, ""))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ridewell.config import PARTITION_COLUMN
 from ridewell.operators.marks import above_mark, high_water_mark
 from ridewell.operators.merge import MergeResult, upsert
+from ridewell.operators.sync import put_partitions
 from ridewell.plans import warehouse as W
 from ridewell.sources.warehouse import Warehouse, with_created_date
 
@@ -45,7 +46,13 @@ MODELS: tuple[ModelSpec, ...] = (
     ModelSpec("mart_driver_loyalty", ("driver_id",), None, False, null_safe=True, incremental=False),
 )
 MARTS_DUE = "marts_due"
+DRIVER_MONTHS = "driver_months"
 MODEL_BY_NAME = {m.name: m for m in MODELS}
+#: Source table and model of each staging table.
+STAGING = {
+    "stg_customer": ("riders", W.stg_customer), "stg_driver": ("drivers", W.stg_driver),
+    "stg_vehicle": ("vehicles", W.stg_vehicle), "stg_ride": ("rides", W.stg_ride),
+}
 LAYERS = (
     ("stg_customer", "stg_driver", "stg_vehicle", "stg_ride"),
     ("dim_customer", "dim_driver", "fact_rides"),
@@ -92,21 +99,29 @@ def merge_model(wh: Warehouse, name: str, df: DataFrame) -> MergeResult:
     )
 
 
-def _landing(wh: Warehouse, table: str) -> DataFrame:
-    return wh.read(f"src_{table}").drop(PARTITION_COLUMN)
+def refresh_driver_months(wh: Warehouse, days: list | None = None) -> DataFrame:
+    """Each driver's rides, minutes, fare and distance by month, of which the loyalty mart is the sum.
+
+    Of the fact only the months of ``days`` are read again, or all if ``days`` is None or there are no
+    totals yet.  So a daily run never reads the whole fact for the loyalty mart.
+    """
+    month = F.trunc(PARTITION_COLUMN, "month").alias("month")
+    totals = W.driver_totals(wh.read("fact_rides").select("*", month), "month")
+    if days is None or not wh.exists(DRIVER_MONTHS):
+        wh.replace(DRIVER_MONTHS, totals, "month")
+    else:
+        put_partitions(wh, DRIVER_MONTHS, totals, "month", sorted({day.replace(day=1) for day in days}))
+    return wh.read(DRIVER_MONTHS)
 
 
 def refresh_full(wh: Warehouse, sources: dict[str, DataFrame] | None = None, count: bool = True) -> dict[str, int]:
     """Rebuild all nine models layer by layer; returns each model's row count (if ``count``).
 
-    Sources default to the warehouse's landing tables (``src_riders`` ...).
-    Each layer reads the tables the layer before it wrote.
+    Sources default to the warehouse's landing tables (``src_riders`` ...), which hold one row
+    per key.  Each layer reads the tables the layer before it wrote.
     """
-    src = sources or {t: _landing(wh, t) for t in ("riders", "drivers", "vehicles", "rides")}
-    write_model(wh, "stg_customer", W.stg_customer(src["riders"]))
-    write_model(wh, "stg_driver", W.stg_driver(src["drivers"]))
-    write_model(wh, "stg_vehicle", W.stg_vehicle(src["vehicles"]))
-    write_model(wh, "stg_ride", W.stg_ride(src["rides"]))
+    for name, (table, model) in STAGING.items():
+        write_model(wh, name, model(sources[table]) if sources else W.cleaned(wh.read(f"src_{table}").drop(PARTITION_COLUMN)))
     write_model(wh, "dim_customer", W.dim_customer(model_frame(wh, "stg_customer")))
     write_model(wh, "dim_driver", W.dim_driver(model_frame(wh, "stg_driver"), model_frame(wh, "stg_vehicle")))
     write_model(
@@ -115,7 +130,7 @@ def refresh_full(wh: Warehouse, sources: dict[str, DataFrame] | None = None, cou
         W.fact_rides(model_frame(wh, "stg_ride"), model_frame(wh, "dim_customer"), model_frame(wh, "dim_driver")),
     )
     merge_model(wh, "mart_customer_daily", W.mart_customer_daily(model_frame(wh, "fact_rides")))
-    merge_model(wh, "mart_driver_loyalty", W.mart_driver_loyalty(model_frame(wh, "dim_driver"), model_frame(wh, "fact_rides")))
+    merge_model(wh, "mart_driver_loyalty", W.loyalty_of_totals(model_frame(wh, "dim_driver"), refresh_driver_months(wh)))
     return {m.name: wh.row_count(m.name) for m in MODELS} if count else {}
 
 
@@ -158,17 +173,8 @@ def refresh_incremental(wh: Warehouse) -> dict[str, MergeResult]:
         df = wh.read(source)
         return above_mark(df, marks[name], partition_column=PARTITION_COLUMN).drop(PARTITION_COLUMN)
 
-    src = {t: wh.read(f"src_{t}") for t in ("riders", "drivers", "vehicles", "rides")}
-
-    def landed(t: str, name: str) -> DataFrame:
-        # Prune landing partitions before the mark's day, then drop the helper column.
-        return above_mark(src[t], marks[name], partition_column=PARTITION_COLUMN).drop(PARTITION_COLUMN)
-
-    results["stg_customer"] = merge_model(wh, "stg_customer", W.stg_customer(landed("riders", "stg_customer")))
-    results["stg_driver"] = merge_model(wh, "stg_driver", W.stg_driver(landed("drivers", "stg_driver")))
-    results["stg_vehicle"] = merge_model(wh, "stg_vehicle", W.stg_vehicle(landed("vehicles", "stg_vehicle")))
-    results["stg_ride"] = merge_model(wh, "stg_ride", W.stg_ride(landed("rides", "stg_ride")))
-
+    for name, (table, _) in STAGING.items():
+        results[name] = merge_model(wh, name, W.cleaned(newer(f"src_{table}", name)))
     results["dim_customer"] = merge_model(wh, "dim_customer", W.dim_customer(newer("stg_customer", "dim_customer")))
     # The marts are due from here until both are merged.  If a run stops in between, the next
     # one finds this table and recomputes them whole, though it sees no new fact rows.
@@ -194,7 +200,7 @@ def refresh_incremental(wh: Warehouse) -> dict[str, MergeResult]:
         results["mart_customer_daily"] = MergeResult("mart_customer_daily", skipped_empty=True)
     if overdue or _changed(results["fact_rides"]) or _changed(results["dim_driver"]):
         results["mart_driver_loyalty"] = merge_model(
-            wh, "mart_driver_loyalty", W.mart_driver_loyalty(model_frame(wh, "dim_driver"), model_frame(wh, "fact_rides"))
+            wh, "mart_driver_loyalty", W.loyalty_of_totals(model_frame(wh, "dim_driver"), refresh_driver_months(wh, None if overdue else days))
         )
     else:
         results["mart_driver_loyalty"] = MergeResult("mart_driver_loyalty", skipped_empty=True)

@@ -8,8 +8,6 @@ run finds nothing to do.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,15 +48,11 @@ def sync_models(wh: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
         spec = R.MODEL_BY_NAME[name]
         sync_table(wh, name, with_created_date(rows) if spec.derive_partition else rows, spec.partition_column)
 
-    staging: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
-        "stg_customer": ("riders", W.stg_customer), "stg_driver": ("drivers", W.stg_driver),
-        "stg_vehicle": ("vehicles", W.stg_vehicle), "stg_ride": ("rides", W.stg_ride),
-    }
-    for name, (table, model) in staging.items():
+    for name, (table, model) in R.STAGING.items():
         # Resolving keys moves whole rows, so it is done once.
         with wh.staged(model(sources[table]), name) as rows:
             sync(name, rows)
-    staged = {name: R.model_frame(wh, name) for name in staging}
+    staged = {name: R.model_frame(wh, name) for name in R.STAGING}
     sync("dim_customer", W.dim_customer(staged["stg_customer"]))
     sync("dim_driver", W.dim_driver(staged["stg_driver"], staged["stg_vehicle"]))
 
@@ -70,7 +64,7 @@ def sync_models(wh: Warehouse, sources: dict[str, DataFrame]) -> DataFrame:
         put_partitions(wh, "fact_rides", rows, PARTITION_COLUMN, days)
 
     sync("mart_customer_daily", W.mart_customer_daily(R.model_frame(wh, "fact_rides")))
-    sync("mart_driver_loyalty", W.mart_driver_loyalty(R.model_frame(wh, "dim_driver"), R.model_frame(wh, "fact_rides")))
+    sync("mart_driver_loyalty", W.loyalty_of_totals(R.model_frame(wh, "dim_driver"), R.refresh_driver_months(wh, days)))
     return wh.read(FACT_CHANGES)
 
 

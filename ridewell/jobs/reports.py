@@ -105,6 +105,11 @@ def driver_shifts(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.driver_shifts(_rides(spark, source_dir))
 
 
+def rides_under_way(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rides under way at once in every hour, on average and at the peak, to size the fleet."""
+    return P.rides_under_way(_rides(spark, source_dir))
+
+
 def customer_ride_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Minutes between consecutive rides of each customer, summarised."""
     return P.customer_ride_gaps(_rides(spark, source_dir))

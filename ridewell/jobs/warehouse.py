@@ -7,7 +7,9 @@ what it wrote, read back.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +32,21 @@ def _models(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     return W.build_all(s.riders, s.drivers, s.vehicles, s.rides)
 
 
+@contextlib.contextmanager
+def _fact(wh: Warehouse, source_dir: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The driver dimension and the fact over it, for the length of a ``with`` block.
+
+    Both dimensions are written first, so that the joins shuffle both sides and a driver or
+    customer with a large share of the rides can be split.
+    """
+    s = Sources(wh.spark, source_dir)
+    with (
+        wh.staged(W.dim_customer(W.stg_customer(s.riders)), "customers") as customers,
+        wh.staged(W.dim_driver(W.stg_driver(s.drivers), W.stg_vehicle(s.vehicles)), "drivers") as drivers,
+    ):
+        yield drivers, W.fact_rides(W.stg_ride(s.rides), customers, drivers)
+
+
 def _write_and_read(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     wh = Warehouse.create_new(spark, name)
     R.write_model(wh, name, df)
@@ -68,20 +85,25 @@ def dim_driver(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fact_rides(spark: SparkSession, source_dir: str) -> DataFrame:
     """Wide ride fact, written partitioned by the ride's day."""
-    return _write_and_read(spark, "fact_rides", _models(spark, source_dir)["fact_rides"])
+    wh = Warehouse.create_new(spark, "fact_rides")
+    with _fact(wh, source_dir) as (_, fact):
+        R.write_model(wh, "fact_rides", fact)
+    return R.model_frame(wh, "fact_rides")
 
 
 def mart_customer_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer-day mart, merged null-safely on (cust_id, ride_date) into a table partitioned by ride_date."""
     wh = Warehouse.create_new(spark, "mart_customer_daily")
-    R.merge_model(wh, "mart_customer_daily", _models(spark, source_dir)["mart_customer_daily"])
+    with _fact(wh, source_dir) as (_, fact):
+        R.merge_model(wh, "mart_customer_daily", W.mart_customer_daily(fact))
     return R.model_frame(wh, "mart_customer_daily")
 
 
 def mart_driver_loyalty(spark: SparkSession, source_dir: str) -> DataFrame:
     """Driver loyalty mart, merged by driver into its table."""
     wh = Warehouse.create_new(spark, "mart_driver_loyalty")
-    R.merge_model(wh, "mart_driver_loyalty", _models(spark, source_dir)["mart_driver_loyalty"])
+    with _fact(wh, source_dir) as (drivers, fact):
+        R.merge_model(wh, "mart_driver_loyalty", W.mart_driver_loyalty(drivers, fact))
     return wh.read("mart_driver_loyalty")
 
 

@@ -52,6 +52,17 @@ def key_condition(left: str, right: str, keys, null_safe: bool = False) -> Colum
     return reduce(lambda a, b: a & b, parts)
 
 
+def near_keys(target: DataFrame, key: str, least, most) -> DataFrame:
+    """The rows of ``target`` whose ``key`` lies from ``least`` to ``most``, or is null.
+
+    The range reaches the scan, which skips files and row groups outside it by their statistics.
+    Keys mostly rise with time, so a day's batch reads few of a large table's keys.
+    """
+    if not isinstance(least, (int, str)):
+        return target
+    return target.where(F.col(key).between(least, most) | F.col(key).isNull())
+
+
 def merge_frames(
     target: DataFrame,
     batch: DataFrame,
@@ -112,8 +123,8 @@ def upsert(
     Jobs run: the batch is written once to a scratch table, unless the caller
     read it from a table already (``staged``); one job counts
     it per partition; one finds the partitions of matched target rows (a scan
-    of the key and partition columns only, joined to the batch keys, which
-    adaptive execution broadcasts once it has measured them).  When nothing
+    of the key and partition columns only, within the range of the batch's keys, joined to
+    these, which adaptive execution broadcasts once it has measured them).  When nothing
     matches and every batch day is new, the batch is appended as new
     partitions.  Otherwise one job stages the merged rows of the affected
     partitions and one overwrites those partitions.
@@ -121,12 +132,10 @@ def upsert(
     keys = [keys] if isinstance(keys, str) else list(keys)
     result = MergeResult(table)
     with contextlib.nullcontext(batch) if staged else wh.staged(batch, "batch") as b:
-        if partition_column:
-            per_part = {r[0]: r[1] for r in b.groupBy(partition_column).count().collect()}
-            result.batch_rows = sum(per_part.values())
-        else:
-            per_part = {}
-            result.batch_rows = b.count()
+        cols = [partition_column] if partition_column else []
+        counts = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.min(keys[0]).alias("least"), F.max(keys[0]).alias("most")).collect()
+        per_part = {r[0]: r.n for r in counts} if partition_column else {}
+        result.batch_rows = sum(r.n for r in counts)
         if result.batch_rows == 0:
             result.skipped_empty = True
             return result
@@ -139,10 +148,10 @@ def upsert(
             return result
 
         target = wh.read(table)
-        live = target.where(F.col(active_column)) if active_column else target
+        least, most = (pick((r[end] for r in counts if r[end] is not None), default=None) for pick, end in ((min, "least"), (max, "most")))
+        live = near_keys(target.where(F.col(active_column)) if active_column else target, keys[0], least, most)
         cond = key_condition("_t", "_b", keys, null_safe)
         bk = b.select(*keys).alias("_b")
-        cols = [partition_column] if partition_column else []
         matched = {
             (r[0] if partition_column else None): r[-1]
             for r in live.alias("_t").join(bk, cond, "left_semi").groupBy(*cols).count().collect()

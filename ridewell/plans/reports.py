@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ridewell.functions.columns import (
     canonical_status,
     duration_minutes,
+    duration_seconds,
     hour_start,
     is_cancelled,
     is_completed,
@@ -282,6 +283,34 @@ def driver_shifts(rides: DataFrame, gap_minutes: int = 60) -> DataFrame:
     ).drop("_shift")
 
 
+def rides_under_way(rides: DataFrame) -> DataFrame:
+    """How many completed rides are under way in each clock hour: at the peak, and on average.
+
+    A ride is cut at full hours.  Each part adds one to the count when it begins and takes one
+    away when it ends; changes of one instant are summed before the shuffle, and the running
+    count is a prefix scan over minutes, so that a busy hour is shared by many tasks.
+    """
+    hour, instant = F.make_dt_interval(hours=F.lit(1)), F.make_dt_interval(secs=F.lit("0.000001").cast("decimal(8,6)"))
+    hours = (duration_seconds(hour_start("start_time"), hour_start(F.col("end_time") - instant)) / 3_600).cast("int")
+    done = rides.where(is_completed() & (F.col("start_time") < F.col("end_time")))
+    parts = done.select("start_time", "end_time", F.explode(F.sequence(F.lit(0), hours)).alias("_n")).select(
+        "start_time", "end_time", (hour_start("start_time") + F.make_dt_interval(hours=F.col("_n"))).alias("hour_start")
+    )
+    begin, end = F.greatest("start_time", "hour_start"), F.least(F.col("end_time"), F.col("hour_start") + hour)
+    begins = F.struct(begin.alias("at"), F.lit(1).alias("change"), duration_seconds(begin, end).alias("seconds"))
+    ends = F.struct(end.alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("decimal(18,6)").alias("seconds"))
+    changes = parts.select("hour_start", F.inline(F.array(begins, ends))).groupBy("hour_start", "at").agg(
+        F.sum("change").alias("change"), F.sum("seconds").alias("seconds")
+    )
+    changes = changes.withColumn("_minute", duration_minutes("hour_start", "at"))
+    counted = running_sum(changes, "hour_start", "_minute", "at", "change", "_rides")
+    return counted.groupBy("hour_start").agg(
+        F.max("_rides").alias("peak_rides"),
+        F.min_by("at", F.struct(-F.col("_rides"), "at")).alias("peak_at"),
+        (F.sum("seconds").cast("double") / 3_600).alias("average_rides"),
+    )
+
+
 def customer_ride_gaps(rides: DataFrame) -> DataFrame:
     """Minutes between consecutive rides of each customer, summarised per customer."""
     order = ["created_at", "ride_id"]

@@ -18,16 +18,19 @@ MEASURES = ("no_of_rides", "total_ride_duration_min", "total_fare", "total_dista
 
 
 # -- staging ---------------------------------------------------------------
+def cleaned(rows: DataFrame) -> DataFrame:
+    """What staging makes of rows that already have one row per key, such as those of a landing table."""
+    return rows.withColumn("phone_number", normalize_phone("phone_number")) if "phone_number" in rows.columns else rows
+
+
 def stg_customer(riders: DataFrame) -> DataFrame:
     """Resolved riders with normalized phone numbers, source columns and order."""
-    rows = resolved(riders, "cust_id")
-    return rows.withColumn("phone_number", normalize_phone("phone_number"))
+    return cleaned(resolved(riders, "cust_id"))
 
 
 def stg_driver(drivers: DataFrame) -> DataFrame:
     """Resolved drivers with normalized phone numbers (email precedes phone)."""
-    rows = resolved(drivers, "driver_id")
-    return rows.withColumn("phone_number", normalize_phone("phone_number"))
+    return cleaned(resolved(drivers, "driver_id"))
 
 
 def stg_vehicle(vehicles: DataFrame) -> DataFrame:
@@ -148,25 +151,33 @@ def mart_customer_daily(fact: DataFrame, *also: str) -> DataFrame:
     return g.select("*", _loss())
 
 
+def driver_totals(fact: DataFrame, *also: str) -> DataFrame:
+    """Rides, minutes, fare and distance per known driver, and per columns ``also``; sums without values are null."""
+    return fact.where(F.col("driver_id").isNotNull()).groupBy("driver_id", *also).agg(
+        F.count("ride_id").alias("rides"),
+        F.sum(duration_minutes("ride_start_time", "ride_end_time")).alias("minutes"),
+        F.sum("fare").alias("fare"),
+        F.sum("distance_km").alias("distance_km"),
+    )
+
+
 def mart_driver_loyalty(dim_driver_df: DataFrame, fact: DataFrame) -> DataFrame:
-    """Rides, minutes, fare, distance and lost revenue per driver over all time.
+    """Rides, minutes, fare, distance and lost revenue per driver over all time; see :func:`loyalty_of_totals`."""
+    return loyalty_of_totals(dim_driver_df, driver_totals(fact))
+
+
+def loyalty_of_totals(dim_driver_df: DataFrame, totals: DataFrame) -> DataFrame:
+    """The loyalty mart from :func:`driver_totals`, of which a driver may have several rows.
 
     Every dimension row (one per vehicle) is paired with every fact row of its
     driver, so a driver with k vehicles counts each ride k*k times.  Rather
-    than materialising that join, the fact is aggregated per driver first (one
-    row per driver, map-side combined, so a hot driver costs nothing extra) and
+    than materialising that join, the fact is aggregated per driver first
+    (map-side combined, so a hot driver costs nothing extra) and
     each dimension row then adds its driver's totals: the same sums, without a
     fan-out or a skewed join.  Drivers with no ride keep count 0 and null sums.
     """
-    per_driver = (
-        fact.where(F.col("driver_id").isNotNull())
-        .groupBy("driver_id")
-        .agg(
-            F.count("ride_id").alias("_n"),
-            F.sum(duration_minutes("ride_start_time", "ride_end_time")).alias("_m"),
-            F.sum("fare").alias("_f"),
-            F.sum("distance_km").alias("_d"),
-        )
+    per_driver = totals.groupBy("driver_id").agg(
+        F.sum("rides").alias("_n"), F.sum("minutes").alias("_m"), F.sum("fare").alias("_f"), F.sum("distance_km").alias("_d")
     )
     dims = dim_driver_df.select("driver_id", "driver_name", "phone_number", "email", "vehicle_type")
     g = (

@@ -11,7 +11,7 @@ REPORTS = [
     "top_drivers_daily", "top_customers", "vehicle_type_daily", "cancellation_by_distance_band",
     "revenue_loss_by_hour", "inactive_drivers", "customer_churn", "drivers_without_vehicle",
     "multi_vehicle_drivers", "customer_driver_pairs", "driver_shifts", "customer_ride_gaps",
-    "late_arriving_rides", "status_variants", "driver_weekly_earnings",
+    "late_arriving_rides", "status_variants", "driver_weekly_earnings", "rides_under_way",
 ]
 
 
