@@ -109,6 +109,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     columns are ignored.  Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller vec_id.  Rows with a null id, vector or component and empty vectors take no
     part, vectors only meet those of their own length, and rows that repeat a vec_id count once.
+    The result is read from its own table in the shared folder; the tables behind it are removed.
     """
     whole = F.col("vector").isNotNull() & (F.size("vector") > 0) & ~F.exists("vector", lambda x: x.isNull())
     rows = vectors.withColumn("asked", F.coalesce(is_query, F.lit(False))).where(whole & F.col("vec_id").isNotNull())
@@ -138,7 +139,9 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     found = first.union(search(rest)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-    return found.select("query_id", "rank", "vec_id", "score")
+    result = staging.write(found.select("query_id", "rank", "vec_id", "score"))
+    staging.drop(result)
+    return result
 
 
 def whole_components(embeddings: DataFrame, scale: int = 1024, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -1,7 +1,9 @@
 """Top inner products against scoring every pair."""
 
 import math
+import os
 import random
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
@@ -37,3 +39,11 @@ def test_repeated_rows_few_rows_and_empty_table(spark):
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [1.0, 1.0]), (1, [1.0, 1.0])]
     assert [tuple(r) for r in search(spark, rows, 2).collect()] == [(0, 1, 1, 1024 * 1024)]
     assert search(spark, [], 2).count() == 0
+
+
+def test_only_the_result_stays_in_the_shared_folder(spark):
+    found = search(spark, [(i, [float(i), 1.0]) for i in range(9)], 2, k=3)
+    tables = {os.path.dirname(urlparse(f).path) for f in found.inputFiles()}
+    assert len(tables) == 1
+    table = tables.pop()
+    assert os.listdir(os.path.dirname(table)) == [os.path.basename(table)]
