@@ -254,34 +254,37 @@ def replicate_range(
 ) -> list:
     """Replicate each day of [start_date, end_date] in order, skipping days already committed.
 
-    A key whose row on a later day differs from the one already landed is
-    ambiguous: it is removed from the landing table and kept out afterwards,
-    so the result equals one load of the whole range.
+    A key whose rows differ, on one day or between days, is ambiguous: it is kept out of the
+    landing table, and removed if an earlier run landed it, so the result equals one load of the
+    whole range.  This is settled once for all days that are due; then each day is one write.
 
-    A day is recorded in the replication log only after its merge succeeded,
+    A day is recorded in the replication log only after its write succeeded,
     so a restart resumes at the first uncommitted day; redoing a half-written
-    day merges the same rows again.  ``stop_after`` ends the run after that
+    day adds only the rows that are missing.  ``stop_after`` ends the run after that
     many days (a planned stop).  Returns the days done in this run.
     """
     from ridewell.streaming.rides import RideLanding
 
-    spec = SPEC_BY_NAME[table]
-    landing = RideLanding(wh, landing_name(table), spec.keys)
-    done, day, last = committed_days(wh, table), as_date(start_date), as_date(end_date)
-    ran = []
-    while day <= last:
-        if day not in done:
-            if stop_after is not None and len(ran) >= stop_after:
-                break
-            landing.merge(extract_day(source, spec.incremental_column, day))
-            entry = wh.spark.createDataFrame([(table, day)], "table_name string, run_date date")
-            if wh.exists(LOG_TABLE):
-                wh.append(LOG_TABLE, entry)
-            else:
-                wh.create(LOG_TABLE, entry)
-            ran.append(day)
-        day += dt.timedelta(days=1)
-    return ran
+    spec, name = SPEC_BY_NAME[table], landing_name(table)
+    done, first, last = committed_days(wh, table), as_date(start_date), as_date(end_date)
+    span = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    due = [day for day in span if day not in done][:stop_after]
+    ensure_landing(wh, table, source.schema)
+    wh.create_empty(LOG_TABLE, T.StructType([T.StructField("table_name", T.StringType()), T.StructField("run_date", T.DateType())]))
+    if not due:
+        return []
+    created = F.col(spec.incremental_column)
+    batch = source.where((created >= as_timestamp(due[0])) & (created < as_timestamp(due[-1] + dt.timedelta(days=1))) & F.to_date(created).isin(due))
+    settled = RideLanding(wh, name, spec.keys).settle(batch)
+    try:
+        filled = set(wh.partition_values(settled, PARTITION_COLUMN))
+        for day in due:
+            if day in filled:
+                wh.append_partition(name, wh.read(settled), PARTITION_COLUMN, day)
+            wh.append(LOG_TABLE, wh.spark.range(1, numPartitions=1).select(F.lit(table).alias("table_name"), F.lit(day).alias("run_date")))
+    finally:
+        wh.drop(settled)
+    return due
 
 
 def replicate_days_resumable(

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ridewell.config import PARTITION_COLUMN, RIDES_SCHEMA
 from ridewell.functions.columns import hour_start, is_cancelled, is_completed, ride_date
 from ridewell.operators.merge import delete_keys, upsert
-from ridewell.operators.resolve import resolve
+from ridewell.operators.resolve import key_versions, resolve
 from ridewell.sources.tables import table_path
 from ridewell.sources.warehouse import Warehouse, with_created_date
 
@@ -128,6 +128,34 @@ class RideLanding:
             self.wh.drop(staged_rows)
             self.wh.drop(staged_conflicts)
 
+    def settle(self, batch: DataFrame) -> str:
+        """Find what of ``batch`` is to be landed, and write it to a new scratch table by day.
+
+        Keys with several different rows, landed and held ones included, are held back and removed
+        from the landing table, as :meth:`merge` does.  Rows that are landed already are left out.
+        All copies of a row have its ``created_at``, so no key of the result is on two days.
+        """
+        seen, landed = batch, None
+        if self.wh.exists(self.held):
+            # A stopped run may have noted a key without removing its landed row.
+            seen = seen.unionByName(self.wh.read(self.held))
+        if self.wh.exists(self.table):
+            landed = self.wh.read(self.table).join(seen.select(*self.keys), self.keys, "left_semi")
+            seen = seen.unionByName(landed.drop(PARTITION_COLUMN))
+        with self.wh.staged(key_versions(seen, self.keys), "versions") as versions:
+            res = resolve(seen, self.keys, versions)
+            if not res.ambiguous.isEmpty():
+                conflicts = res.ambiguous.select(*self.keys, F.lit(None).cast("date").alias("landed_on"), F.lit("ambiguous_key").alias("reason"))
+                known = self._known_conflicts()
+                self._hold(batch, conflicts)
+                upsert(self.wh, self.quarantine, conflicts if known is None else conflicts.join(known, self.keys, "left_anti"), self.keys, check_unique=False)
+                if landed is not None:
+                    delete_keys(self.wh, self.table, conflicts, self.keys, PARTITION_COLUMN)
+            rows = res.rows
+            if landed is not None:
+                rows = rows.join(self.wh.read(self.table).select(*self.keys), self.keys, "left_anti")
+            return self.wh.stage(with_created_date(rows), "days", PARTITION_COLUMN)
+
 
 def stream_upsert_rides(
     spark: SparkSession, source_dir: str, files_per_batch: int | None = None, warehouse: Warehouse | None = None

@@ -115,3 +115,27 @@ def test_resumable_days_equal_one_load(spark, odd):
     in_range = rides.where("created_at >= '2024-04-01' AND created_at < '2024-04-07'")
     want = resolved(in_range, "ride_id").withColumn("created_date", F.to_date("created_at"))
     assert sorted(wh.read(landing_name("rides")).collect()) == sorted(want.collect())
+
+
+def test_resumed_days_settle_conflicts_with_few_jobs(spark):
+    # Made-up rides: 1 changes on a later day, 2 is repeated, 3 differs within its day.
+    rows = [(1, 1, 5), (1, 9, 6), (2, 2, 5), (2, 2, 5), (3, 3, 5), (3, 3, 6), *((10 + day, day, 1) for day in range(1, 11))]
+    text = ", ".join(f"({ride}L, {fare}, timestamp_ntz'2024-04-{day:02} 05:00:00')" for ride, day, fare in rows)
+    rides = spark.sql(f"SELECT * FROM VALUES {text} AS t(ride_id, fare, created_at)")
+    wh = Warehouse.create_new(spark, "t")
+
+    def landed():
+        return sorted(r.ride_id for r in wh.read(landing_name("rides")).collect())
+
+    replicate_range(wh, rides, "rides", "2024-04-01", "2024-04-10", stop_after=2)
+    assert landed() == [1, 2, 11, 12]
+    # A run that stopped within the third day: its rows are there, the day is not committed.
+    half = rides.where("ride_id = 13").withColumn("created_date", F.to_date("created_at"))
+    wh.append(landing_name("rides"), half)
+    spark.sparkContext.setJobGroup("rest", "rest of the days")
+    days = replicate_range(wh, rides, "rides", "2024-04-01", "2024-04-10")
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("rest"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(days) == 8 and landed() == [2, *range(11, 21)]
+    assert sorted(r.ride_id for r in wh.read("quarantine_rows_src_rides").collect()) == [1, 1, 3, 3]
+    assert jobs < 8 * 10, "conflicts are settled once, not every day"
