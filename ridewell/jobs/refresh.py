@@ -79,14 +79,14 @@ def _with_partition(spec: ModelSpec, df: DataFrame) -> DataFrame:
     return with_created_date(df, "created_at", spec.partition_column) if spec.derive_partition else df
 
 
-def write_model(wh: Warehouse, name: str, df: DataFrame) -> None:
-    """Full refresh of one model: replace its table."""
+def write_model(wh: Warehouse, name: str, df: DataFrame, arranged: bool = False) -> None:
+    """Full refresh of one model: replace its table.  Rows read from a table by the same days are ``arranged``."""
     spec = MODEL_BY_NAME[name]
-    wh.replace(name, _with_partition(spec, df), spec.partition_column)
+    wh.replace(name, _with_partition(spec, df), spec.partition_column, arranged)
 
 
-def merge_model(wh: Warehouse, name: str, df: DataFrame) -> MergeResult:
-    """Merge rows into one model by its key (creating it on the first run)."""
+def merge_model(wh: Warehouse, name: str, df: DataFrame, staged: bool = False) -> MergeResult:
+    """Merge rows into one model by its key (creating it on the first run); ``staged`` rows are read from a table."""
     spec = MODEL_BY_NAME[name]
     return upsert(
         wh,
@@ -96,6 +96,7 @@ def merge_model(wh: Warehouse, name: str, df: DataFrame) -> MergeResult:
         partition_column=spec.partition_column,
         null_safe=spec.null_safe,
         check_unique=False,
+        staged=staged,
     )
 
 
@@ -121,8 +122,8 @@ def refresh_full(wh: Warehouse, sources: dict[str, DataFrame] | None = None, cou
     per key.  Each layer reads the tables the layer before it wrote.
     """
     for name, (table, model) in STAGING.items():
-        write_model(wh, name, model(sources[table]) if sources else W.cleaned(wh.read(f"src_{table}").drop(PARTITION_COLUMN)))
-    write_model(wh, "dim_customer", W.dim_customer(model_frame(wh, "stg_customer")))
+        write_model(wh, name, model(sources[table]) if sources else W.cleaned(wh.read(f"src_{table}").drop(PARTITION_COLUMN)), arranged=not sources)
+    write_model(wh, "dim_customer", W.dim_customer(model_frame(wh, "stg_customer")), arranged=True)
     write_model(wh, "dim_driver", W.dim_driver(model_frame(wh, "stg_driver"), model_frame(wh, "stg_vehicle")))
     write_model(
         wh,

@@ -121,7 +121,7 @@ def upsert(
     when the batch repeats a key.
 
     Jobs run: the batch is written once to a scratch table, unless the caller
-    read it from a table already (``staged``); one job counts
+    read it from a table already (``staged``) or it makes the table; one job counts
     it per partition; one finds the partitions of matched target rows (a scan
     of the key and partition columns only, within the range of the batch's keys, joined to
     these, which adaptive execution broadcasts once it has measured them).  When nothing
@@ -131,6 +131,16 @@ def upsert(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     result = MergeResult(table)
+    if not staged and not check_unique and not wh.exists(table):
+        wh.create(table, batch, partition_column)
+        parts = [partition_column] if partition_column else []
+        counts = wh.read(table).groupBy(*parts).count().collect()
+        result.batch_rows = result.inserted = sum(r[-1] for r in counts)
+        result.partitions_rewritten = sorted(r[0] for r in counts) if partition_column else []
+        if not result.batch_rows:
+            wh.drop(table)
+            result.skipped_empty = True
+        return result
     with contextlib.nullcontext(batch) if staged else wh.staged(batch, "batch") as b:
         cols = [partition_column] if partition_column else []
         counts = b.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.min(keys[0]).alias("least"), F.max(keys[0]).alias("most")).collect()
@@ -176,7 +186,7 @@ def upsert(
             scratch = wh.stage(merged, "merged", partition_column)
             try:
                 written = set(wh.partition_values(scratch, partition_column))
-                wh.overwrite_partitions(table, wh.read(scratch))
+                wh.overwrite_partitions(table, wh.read(scratch), arranged=True)
                 emptied = sorted(set(affected) - written)
                 wh.drop_partitions(table, partition_column, emptied)
                 result.partitions_rewritten = sorted(written)
@@ -203,7 +213,7 @@ def delete_keys(wh: Warehouse, table: str, keys_df: DataFrame, keys, partition_c
     scratch = wh.stage(kept, "kept", partition_column)
     try:
         written = set(wh.partition_values(scratch, partition_column))
-        wh.overwrite_partitions(table, wh.read(scratch))
+        wh.overwrite_partitions(table, wh.read(scratch), arranged=True)
         wh.drop_partitions(table, partition_column, sorted(set(affected) - written))
     finally:
         wh.drop(scratch)

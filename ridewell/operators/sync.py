@@ -41,7 +41,7 @@ def put_partitions(wh: Warehouse, table: str, rows: DataFrame, column: str | Non
     scratch = wh.stage(rows.where(F.col(column).isin(parts)), "synced", column)
     try:
         written = set(wh.partition_values(scratch, column))
-        wh.overwrite_partitions(table, wh.read(scratch))
+        wh.overwrite_partitions(table, wh.read(scratch), arranged=True)
         wh.drop_partitions(table, column, [part for part in parts if part not in written])
     finally:
         wh.drop(scratch)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from ridewell.jobs import refresh as R
 from ridewell.jobs.replication import land_before, replicate_day
+from ridewell.operators.merge import upsert
 from ridewell.plans import warehouse as W
+from ridewell.sources import warehouse
 from ridewell.sources.tables import Sources, as_timestamp
 from ridewell.sources.warehouse import Warehouse
 
@@ -52,3 +54,15 @@ def test_rerun_changes_nothing(spark, odd):
     again = R.refresh_incremental(wh)
     assert all(r.skipped_empty for name, r in again.items() if name not in ("mart_customer_daily", "mart_driver_loyalty"))
     assert {m: _rows(wh.read(m)) for m in R.model_names()} == before
+
+
+def test_merged_days_are_shuffled_once(spark, monkeypatch):
+    wh, rows = Warehouse.create_new(spark, "t"), spark.range(20).selectExpr("id", "date_add(DATE'2024-04-01', int(id % 4)) AS day", "id AS v")
+    upsert(wh, "held", rows, "id", partition_column="day", check_unique=False)
+    spread, written = warehouse.rebalanced, []
+    monkeypatch.setattr(warehouse, "rebalanced", lambda df, column: written.append(column) or spread(df, column))
+    with wh.staged(rows.where("day < '2024-04-03'").withColumn("v", F.col("v") + 100), "batch") as batch:
+        result = upsert(wh, "held", batch, "id", partition_column="day", check_unique=False, staged=True)
+    assert written == ["day"]
+    assert (result.updated, result.inserted) == (10, 0)
+    assert sorted(r.v for r in wh.read("held").collect()) == sorted(i + 100 * (i % 4 < 2) for i in range(20))
