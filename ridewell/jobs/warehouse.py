@@ -198,9 +198,9 @@ def merge_customer_daily_rerun(spark: SparkSession, source_dir: str, split_date:
     early = W.build_all(s.riders, s.drivers, s.vehicles, s.rides.where(F.col("created_at") < F.lit(cut).cast("timestamp_ntz")))
     wh = Warehouse.create_new(spark, "mart_rerun")
     R.merge_model(wh, "mart_customer_daily", early["mart_customer_daily"])
-    full = _models(spark, source_dir)["mart_customer_daily"]
-    R.merge_model(wh, "mart_customer_daily", full)
-    R.merge_model(wh, "mart_customer_daily", full)
+    with wh.staged(_models(spark, source_dir)["mart_customer_daily"], "recomputed") as full:
+        R.merge_model(wh, "mart_customer_daily", full, staged=True)
+        R.merge_model(wh, "mart_customer_daily", full, staged=True)
     return wh.read("mart_customer_daily").select("cust_id", "ride_date", "no_of_rides", "total_fare", "rev_opportunity_loss")
 
 
