@@ -160,12 +160,13 @@ def backfill(wh: Warehouse, sources: dict[str, DataFrame], first: dt.date = FIRS
     history = {}
     for table, source in sources.items():
         key = SPEC_BY_NAME[table].key
-        loads = daily_loads(source, key, first, last)
-        wh.create(f"history_{table}", versions(loads.rows, key))
+        with contextlib.ExitStack() as scratch:
+            loads = daily_loads(source, key, first, last, lambda found: scratch.enter_context(wh.staged(found, "versions")))
+            wh.create(f"history_{table}", versions(loads.rows, key))
+            held = loads.quarantined_rows().withColumn("run_label", F.concat(F.lit("day "), F.col("loaded_on").cast("string"))).drop("loaded_on")
+            wh.create(quarantine_name(table), held, "run_label")
         history[table] = wh.read(f"history_{table}")
         wh.create(landing_name(table), with_created_date(in_place(history[table])), PARTITION_COLUMN)
-        held = loads.quarantined_rows().withColumn("run_label", F.concat(F.lit("day "), F.col("loaded_on").cast("string"))).drop("loaded_on")
-        wh.create(quarantine_name(table), held, "run_label")
     for name, rows in replayed_models(**history).items():
         R.write_model(wh, name, rows)
     for table in sources:

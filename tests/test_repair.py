@@ -11,6 +11,7 @@ from ridewell.jobs.replication import full_load, land_before, landing_name, repl
 from ridewell.operators.resolve import resolved
 from ridewell.operators.sync import differing_partitions, sync_table
 from ridewell.plans import warehouse as W
+from ridewell.plans.replay import daily_loads
 from ridewell.sources.tables import as_timestamp
 from ridewell.sources.warehouse import Warehouse, with_created_date
 
@@ -122,3 +123,17 @@ def test_landing_repair_equals_a_full_load(spark, sources):
         assert sum(r.missing_rows for r in report if r.table_name == table) == late
     assert all(r.source_rows == r.landed_rows for r in report)
     assert not any(r.missing_rows for r in repair.repair_landing(wh, sources).collect())
+
+
+def test_loads_are_resolved_in_one_pass(spark):
+    # Made-up customers: 1 is copied, 2 differs within a day, 3 comes again on another day.
+    rows = [(1, "a", 1), (1, "a", 1), (2, "b", 1), (2, "c", 1), (3, "d", 1), (3, "e", 2)]
+    text = ", ".join(f"({key}L, '{name}', timestamp_ntz'2024-03-0{day} 05:00:00')" for key, name, day in rows)
+    passes = []
+    loads = daily_loads(
+        spark.sql(f"SELECT * FROM VALUES {text} AS t(cust_id, name, created_at)"), "cust_id", dt.date(2024, 3, 1), dt.date(2024, 3, 2),
+        lambda found: passes.append(found) or found.localCheckpoint(),
+    )
+    assert sorted((r.cust_id, r.name) for r in loads.rows.collect()) == [(1, "a"), (3, "d"), (3, "e")]
+    assert sorted((r.cust_id, r.name) for r in loads.quarantined_rows().collect()) == [(2, "b"), (2, "c")]
+    assert len(passes) == 1
