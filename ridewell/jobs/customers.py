@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,19 +27,20 @@ CONTACTS = {
 }
 
 
-def account_links(riders: DataFrame) -> DataFrame:
-    """A link from each account to its email and to its phone number.
+def account_links(riders: DataFrame, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A link from each account to the smallest one with its email, and to the smallest with its phone number.
 
-    Nodes are structs that sort accounts first, so that the smallest node of a group is its
-    smallest cust_id.  Linking accounts to values rather than to each other keeps the links
-    as many as the rows, however many accounts share a value.
+    So there are at most two links a row, however many accounts share a value, and they hold ids
+    alone: the texts are not carried through the search for groups.  ``write`` stores a DataFrame and
+    returns it as read back.
     """
-    def node(kind: int, cust_id, value):
-        return F.struct(F.lit(kind).alias("kind"), cust_id.cast("long").alias("cust_id"), value.cast("string").alias("value"))
-
     values = [(1, F.lower("email")), (2, normalize_phone("phone_number"))]
-    linked = F.explode(F.array(*(F.when(value != "", node(kind, F.lit(None), value)) for kind, value in values))).alias("value")
-    return riders.select(node(0, F.col("cust_id"), F.lit(None)).alias("account"), linked).where("value IS NOT NULL")
+    held = F.explode(F.array(*(F.when(value != "", F.struct(F.lit(kind).alias("kind"), value.alias("text"))) for kind, value in values)))
+    holders = riders.select(F.col("cust_id").cast("long").alias("cust_id"), held.alias("value")).select("cust_id", "value.*").where("kind IS NOT NULL")
+    # Only shared values link.  They are written first, so that the holders of a very common one can be split in the join.
+    shared = holders.groupBy("kind", "text").agg(F.min("cust_id").alias("first"), F.max("cust_id").alias("last")).where("first < last")
+    first = write(shared.drop("last"))
+    return holders.join(first, ["kind", "text"]).where("cust_id > first").select("cust_id", "first")
 
 
 def group_accounts(wh: Warehouse, riders: DataFrame) -> DataFrame:
@@ -53,8 +55,7 @@ def group_accounts(wh: Warehouse, riders: DataFrame) -> DataFrame:
         scratch.append(wh.stage(df, "links"))
         return wh.read(scratch[-1])
 
-    found = connected_components(account_links(riders), write).where("node.kind = 0")
-    groups = found.select(F.col("node.cust_id").alias("cust_id"), F.col("low.cust_id").alias("low"))
+    groups = connected_components(account_links(riders, write), write).withColumnRenamed("node", "cust_id")
     accounts = riders.select("cust_id").distinct().join(groups, "cust_id", "left").select("cust_id", F.coalesce("low", "cust_id").alias("group_id"))
     accounts = write(accounts)
     # Written first, so that the accounts of a very large group can be split in the join.

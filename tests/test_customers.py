@@ -53,6 +53,14 @@ def test_long_chains_and_common_values(spark):
     assert customers.group_accounts(wh, riders.limit(0)).count() == 0
 
 
+def test_links_hold_ids_of_shared_values_only(spark):
+    # Made-up accounts: three with one email, two with one phone number.
+    rows = [(3, None, "a@x"), (1, "1", "A@x"), (2, "1", "a@X"), (4, "2", "b@x")]
+    riders = spark.createDataFrame(rows, "cust_id long, phone_number string, email string")
+    links = customers.account_links(riders, lambda df: df)
+    assert sorted(map(tuple, links.collect())) == [(2, 1), (2, 1), (3, 1)]
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, odd):
     wh = Warehouse.create_new(spark, "strip")
