@@ -121,11 +121,11 @@ def orphan_rides(rides: DataFrame, riders: DataFrame, drivers: DataFrame) -> Dat
     cust = riders.select("cust_id").distinct().withColumn("_has_c", F.lit(True))
     drv = drivers.select("driver_id").distinct().withColumn("_has_d", F.lit(True))
     flagged = rides.select("ride_id", "cust_id", "driver_id").join(cust, "cust_id", "left").join(drv, "driver_id", "left")
-    per = flagged.groupBy("ride_id").agg(
-        F.bool_or(F.col("_has_c").isNull()).alias("missing_customer"),
-        F.bool_or(F.col("_has_d").isNull()).alias("missing_driver"),
+    no_customer, no_driver = F.col("_has_c").isNull(), F.col("_has_d").isNull()
+    # Only rows that lack a parent are grouped, so memory grows with the orphans rather than with all rides.
+    return flagged.where(no_customer | no_driver).groupBy("ride_id").agg(
+        F.bool_or(no_customer).alias("missing_customer"), F.bool_or(no_driver).alias("missing_driver")
     )
-    return per.where(F.col("missing_customer") | F.col("missing_driver"))
 
 
 def orphan_vehicles(vehicles: DataFrame, drivers: DataFrame) -> DataFrame:

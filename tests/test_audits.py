@@ -39,3 +39,9 @@ def test_utc_conversion_ignores_session_zone(spark, odd):
     with session_conf(spark, spark__sql__session__timeZone="Asia/Tokyo"):
         other = sorted(jobs.ride_times_utc(spark, odd).collect())
     assert base == other
+
+
+def test_rides_with_both_parents_are_not_grouped(spark, odd):
+    # In the plan, from the result down: the grouping of rides stands above the filter for missing parents.
+    plan = jobs.orphan_rides(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate [ride_id") < plan.index("Filter (isnull(_has_c")
