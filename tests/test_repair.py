@@ -137,3 +137,12 @@ def test_loads_are_resolved_in_one_pass(spark):
     assert sorted((r.cust_id, r.name) for r in loads.rows.collect()) == [(1, "a"), (3, "d"), (3, "e")]
     assert sorted((r.cust_id, r.name) for r in loads.quarantined_rows().collect()) == [(2, "b"), (2, "c")]
     assert len(passes) == 1
+
+
+def test_tables_stay_well_compressed(spark):
+    wh = Warehouse.create_new(spark, "codec")
+    rows = spark.range(4).withColumn("day", F.lit("2024-01-01").cast("date"))
+    wh.create("t", rows, "day")
+    wh.overwrite_partitions("t", rows)
+    wh.append("t", rows)
+    assert all(".zstd." in file for file in wh.read("t").inputFiles()) and wh.row_count("t") == 8
