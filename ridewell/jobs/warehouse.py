@@ -167,7 +167,7 @@ def backfill(wh: Warehouse, sources: dict[str, DataFrame], first: dt.date = FIRS
             wh.create(quarantine_name(table), held, "run_label")
         history[table] = wh.read(f"history_{table}")
         wh.create(landing_name(table), with_created_date(in_place(history[table])), PARTITION_COLUMN)
-    for name, rows in replayed_models(**history).items():
+    for name, rows in replayed_models(**history, written=lambda name: R.model_frame(wh, name)):
         R.write_model(wh, name, rows)
     for table in sources:
         wh.drop(f"history_{table}")

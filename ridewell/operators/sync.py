@@ -38,21 +38,29 @@ def put_partitions(wh: Warehouse, table: str, rows: DataFrame, column: str | Non
     if not column:
         wh.replace(table, rows)
         return
-    scratch = wh.stage(rows.where(F.col(column).isin(parts)), "synced", column)
-    try:
-        written = set(wh.partition_values(scratch, column))
-        wh.overwrite_partitions(table, wh.read(scratch), arranged=True)
-        wh.drop_partitions(table, column, [part for part in parts if part not in written])
-    finally:
-        wh.drop(scratch)
+    with wh.staged(rows.where(F.col(column).isin(parts)), "synced", column) as staged:
+        put_staged(wh, table, staged, column, parts)
+
+
+def put_staged(wh: Warehouse, table: str, staged: DataFrame, column: str | None, parts: list) -> None:
+    """:func:`put_partitions` for rows read from a scratch table that has the same partitions."""
+    if not parts:
+        return
+    if not column:
+        wh.replace(table, staged)
+        return
+    rows = staged.where(F.col(column).isin(parts))
+    written = {r[0] for r in rows.select(column).distinct().collect()}
+    wh.overwrite_partitions(table, rows, arranged=True)
+    wh.drop_partitions(table, column, [part for part in parts if part not in written])
 
 
 def sync_table(wh: Warehouse, table: str, wanted: DataFrame, column: str | None) -> list:
     """Make ``table`` hold exactly the rows of ``wanted``; returns the partitions that were rewritten.
 
-    ``wanted`` is worked out twice, the second time for those partitions alone.
+    ``wanted`` is worked out and laid out by partition once; comparing and replacing read it back.
     """
-    wanted = wanted.select(*wh.read(table).columns)
-    parts = differing_partitions(wh.read(table), wanted, column)
-    put_partitions(wh, table, wanted, column, parts)
+    with wh.staged(wanted.select(*wh.read(table).columns), "wanted", column) as rows:
+        parts = differing_partitions(wh.read(table), rows, column)
+        put_staged(wh, table, rows, column, parts)
     return parts

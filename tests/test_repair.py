@@ -139,6 +139,21 @@ def test_loads_are_resolved_in_one_pass(spark):
     assert len(passes) == 1
 
 
+def test_sync_works_out_its_rows_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        worked_out.add(1)
+        return value
+
+    wh = Warehouse.create_new(spark, "once")
+    days = spark.range(6).withColumn("day", F.expr("date '2024-01-01' + cast(id % 3 as int)"))
+    wh.create("t", days.withColumn("id", F.col("id") + 1), "day")
+    assert len(sync_table(wh, "t", days.withColumn("id", counted("id")), "day")) == 3
+    assert worked_out.value == 6 and rows_of(wh.read("t")) == rows_of(days)
+
+
 def test_tables_stay_well_compressed(spark):
     wh = Warehouse.create_new(spark, "codec")
     rows = spark.range(4).withColumn("day", F.lit("2024-01-01").cast("date"))
