@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ridewell.jobs import refresh as R
 from ridewell.jobs import repair, warehouse
@@ -161,3 +162,12 @@ def test_tables_stay_well_compressed(spark):
     wh.overwrite_partitions("t", rows)
     wh.append("t", rows)
     assert all(".zstd." in file for file in wh.read("t").inputFiles()) and wh.row_count("t") == 8
+
+
+def test_other_types_need_no_new_layout(spark, monkeypatch):
+    wh = Warehouse.create_new(spark, "types")
+    rows = spark.range(6).withColumn("day", F.expr("date '2024-01-01' + cast(id % 3 as int)"))
+    wh.create("t", rows, "day")
+    monkeypatch.setattr("ridewell.sources.warehouse.rebalanced", lambda *_: pytest.fail("rows are laid out by day already"))
+    wh.change_types("t", {"id": T.StringType()})
+    assert rows_of(wh.read("t")) == rows_of(rows.withColumn("id", F.col("id").cast("string")))
