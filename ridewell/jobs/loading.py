@@ -39,6 +39,18 @@ CONSTRAINTS = {
 }
 
 
+def with_reasons(wh: Warehouse, rows: DataFrame, constraints: Constraints) -> DataFrame:
+    """``rows`` with the ``reasons`` against each that do not depend on other rows of its table."""
+    columns = rows.columns
+    reasons = [F.when(F.col(c).isNull(), "null_required") for c in constraints.required]
+    reasons += [F.when(F.char_length(c) > n, "too_long") for c, n in constraints.lengths.items()]
+    for column, (parent, reason) in constraints.parents.items():
+        known = wh.read(parent).select(F.col(column), F.lit(True).alias(f"has_{column}"))
+        rows = rows.join(known, column, "left")
+        reasons.append(F.when(F.col(f"has_{column}").isNull(), reason))
+    return rows.select(*columns, F.array_compact(F.array(*reasons)).alias("reasons"))
+
+
 def load_constrained(wh: Warehouse, source: DataFrame, table: str, constraints: Constraints) -> DataFrame:
     """Insert the distinct rows of ``source`` by created_at, key and all other columns, in that order.
 
@@ -53,29 +65,31 @@ def load_constrained(wh: Warehouse, source: DataFrame, table: str, constraints:
 
     key, *others = source.columns
     order = ["created_at", key, *(c for c in others if c != "created_at")]
-    # Ranges of rows in order; the id holds the range above and the place in it below.
-    rows = write(source.distinct().repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id()))
-    reasons = [F.when(F.col(c).isNull(), "null_required") for c in constraints.required]
-    reasons += [F.when(F.char_length(c) > n, "too_long") for c, n in constraints.lengths.items()]
-    checked = rows
-    for column, (parent, reason) in constraints.parents.items():
-        known = wh.read(parent).select(F.col(column), F.lit(True).alias(f"has_{column}"))
-        checked = checked.join(known, column, "left")
-        reasons.append(F.when(F.col(f"has_{column}").isNull(), reason))
-    checked = write(checked.select(*rows.columns, F.array_compact(F.array(*reasons)).alias("reasons")))
-
-    unique = list(constraints.unique)
-    taken = accepted_values(checked.where(F.size("reasons") == 0), unique, write)
-    for i, (column, reason) in enumerate(constraints.unique.items()):
-        held = taken.where(F.col("slot.column") == i).select(F.col("slot.value").alias("held"), F.col("place").alias("held_by"))
-        again = F.when(F.col("held_by") < F.col("place"), F.array(F.lit(reason))).otherwise(F.array().cast("array<string>"))
-        checked = checked.join(held, slot(i, column)["value"] == F.col("held"), "left")
-        checked = checked.withColumn("reasons", F.concat("reasons", again)).drop("held", "held_by")
-    checked = write(checked.withColumn("reasons", F.array_sort(F.array_distinct("reasons"))))
+    if list(constraints.unique) == [key]:
+        # Rows compete only with those of their own key, so they need no order across the table.
+        turn = Window.partitionBy(key).orderBy(*order)
+        free = F.size("reasons") == 0
+        taken = F.coalesce(F.max(free).over(turn.rowsBetween(Window.unboundedPreceding, -1)), F.lit(False))
+        rows = with_reasons(wh, source.distinct(), constraints).select("*", F.row_number().over(turn).cast("long").alias("version"), taken.alias("taken"))
+        again = F.when(F.col("taken"), F.array(F.lit(constraints.unique[key]))).otherwise(F.array().cast("array<string>"))
+        checked = write(rows.withColumn("reasons", F.array_sort(F.array_distinct(F.concat("reasons", again)))).drop("taken"))
+        version = F.col("version")
+    else:
+        # Ranges of rows in order; the id holds the range above and the place in it below.
+        rows = source.distinct().repartitionByRange(*order).sortWithinPartitions(*order).withColumn("place", F.monotonically_increasing_id())
+        checked = write(with_reasons(wh, rows, constraints))
+        unique = list(constraints.unique)
+        taken = accepted_values(checked.where(F.size("reasons") == 0), unique, write)
+        for i, (column, reason) in enumerate(constraints.unique.items()):
+            held = taken.where(F.col("slot.column") == i).select(F.col("slot.value").alias("held"), F.col("place").alias("held_by"))
+            again = F.when(F.col("held_by") < F.col("place"), F.array(F.lit(reason))).otherwise(F.array().cast("array<string>"))
+            checked = checked.join(held, slot(i, column)["value"] == F.col("held"), "left")
+            checked = checked.withColumn("reasons", F.concat("reasons", again)).drop("held", "held_by")
+        checked = write(checked.withColumn("reasons", F.array_sort(F.array_distinct("reasons"))))
+        version = F.row_number().over(Window.partitionBy(key).orderBy("place")).cast("long")
 
     wh.create(table, with_created_date(checked.where(F.size("reasons") == 0).select(*source.columns)), PARTITION_COLUMN)
-    wh.create(f"rejected_{table}", checked.where(F.size("reasons") > 0).drop("place"))
-    version = F.row_number().over(Window.partitionBy(key).orderBy("place")).cast("long")
+    wh.create(f"rejected_{table}", checked.where(F.size("reasons") > 0).select(*source.columns, "reasons"))
     wh.create(f"checked_{table}", checked.select(
         F.lit(table).alias("table_name"), F.col(key).alias("row_key"), version.alias("version"), (F.size("reasons") == 0).alias("accepted"), "reasons"
     ))

@@ -27,11 +27,11 @@ def accepted_values(rows: DataFrame, unique: list[str], write: Callable[[DataFra
     taken = None
     while True:
         # Minima combine before the shuffle, so that a very common value costs no more than others.
-        first = write(claims.groupBy("slot").agg(F.min(F.struct("place", "n")).alias("row")).select("slot", "row.*"))
-        sure = first.groupBy("place").agg((F.count("slot") == F.first("n")).alias("sure")).where("sure").select("place")
-        found = write(first.join(sure, "place").select("slot", "place"))
+        first = claims.groupBy("slot").agg(F.min(F.struct("place", "n")).alias("row")).select("slot", "row.*")
+        sure = first.groupBy("place").agg(F.first("n").alias("n"), F.collect_list("slot").alias("slots")).where(F.size("slots") == F.col("n"))
+        found = write(sure.select(F.explode("slots").alias("slot"), "place"))
         taken = found if taken is None else taken.union(found)
-        settled = write(claims.join(found.select("slot"), "slot").select("place").distinct())
+        settled = claims.join(found.select("slot"), "slot").select("place").distinct()
         claims = write(claims.join(settled, "place", "left_anti"))
         if claims.isEmpty():
             return write(taken)

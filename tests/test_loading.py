@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from ridewell.config import SOURCE_SCHEMAS
 from ridewell.jobs import loading, synthesis
 from ridewell.jobs.loading import CONSTRAINTS, load_constrained
 from ridewell.plans import synth as S
@@ -57,6 +58,27 @@ def test_rejected_rows_free_their_values(spark):
     assert wh.row_count("riders") + wh.row_count("rejected_riders") == len({*chain, *tangle})
 
 
+def test_rides_are_stored_once_while_they_are_checked(spark, monkeypatch):
+    # Made-up rides: the first row of ride 1 has no known customer and so leaves its key to the second.
+    def ride(key, customer, minute, status="Completed"):
+        at = dt.datetime(2024, 1, 1, 0, minute)
+        return key, customer, 1, at, at, None, None, status, at
+
+    wh, staged = Warehouse.create_new(spark, "load"), []
+    wh.create("riders", spark.createDataFrame([(1,)], "cust_id long"))
+    wh.create("drivers", spark.createDataFrame([(1,)], "driver_id long"))
+    rides = [ride(1, 9, 0), ride(1, 1, 1), ride(1, 1, 1), ride(1, 1, 2), ride(1, 9, 3), ride(2, 1, 0, "x" * 21), ride(3, 1, 5), ride(3, 1, 5, "Cancelled")]
+    stage = Warehouse.stage
+    monkeypatch.setattr(Warehouse, "stage", lambda *a, **b: staged.append(stage(*a, **b)) or staged[-1])
+    got = load_constrained(wh, spark.createDataFrame(rides, SOURCE_SCHEMAS["rides"]), "rides", CONSTRAINTS["rides"])
+    assert sorted((r.row_key, r.version, r.accepted, r.reasons) for r in got.collect()) == [
+        (1, 1, False, ["missing_customer"]), (1, 2, True, []), (1, 3, False, ["duplicate_key"]), (1, 4, False, ["duplicate_key", "missing_customer"]),
+        (2, 1, False, ["too_long"]), (3, 1, True, []), (3, 2, False, ["duplicate_key"]),
+    ]
+    assert len(staged) == 1
+    assert wh.read("rides").where("ride_id = 3").first().ride_status == "Cancelled"
+
+
 def test_plates_and_owners_of_vehicles(spark):
     # Made-up vehicles: the second has no accepted owner, which leaves its plate to the third.
     wh, when = Warehouse.create_new(spark, "load"), dt.datetime(2024, 1, 1)
