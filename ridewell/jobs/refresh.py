@@ -85,8 +85,11 @@ def write_model(wh: Warehouse, name: str, df: DataFrame, arranged: bool = False)
     wh.replace(name, _with_partition(spec, df), spec.partition_column, arranged)
 
 
-def merge_model(wh: Warehouse, name: str, df: DataFrame, staged: bool = False) -> MergeResult:
-    """Merge rows into one model by its key (creating it on the first run); ``staged`` rows are read from a table."""
+def merge_model(wh: Warehouse, name: str, df: DataFrame, staged: bool = False, arranged: bool = False) -> MergeResult:
+    """Merge rows into one model by its key (creating it on the first run); ``staged`` rows are read from a table.
+
+    If the model is new, rows that are ``arranged`` by its partitions are written as they are.
+    """
     spec = MODEL_BY_NAME[name]
     return upsert(
         wh,
@@ -97,6 +100,7 @@ def merge_model(wh: Warehouse, name: str, df: DataFrame, staged: bool = False) -
         null_safe=spec.null_safe,
         check_unique=False,
         staged=staged,
+        arranged=arranged,
     )
 
 
@@ -125,12 +129,13 @@ def refresh_full(wh: Warehouse, sources: dict[str, DataFrame] | None = None, cou
         write_model(wh, name, model(sources[table]) if sources else W.cleaned(wh.read(f"src_{table}").drop(PARTITION_COLUMN)), arranged=not sources)
     write_model(wh, "dim_customer", W.dim_customer(model_frame(wh, "stg_customer")), arranged=True)
     write_model(wh, "dim_driver", W.dim_driver(model_frame(wh, "stg_driver"), model_frame(wh, "stg_vehicle")))
+    wh.measure("dim_customer", "dim_driver")
     write_model(
         wh,
         "fact_rides",
         W.fact_rides(model_frame(wh, "stg_ride"), model_frame(wh, "dim_customer"), model_frame(wh, "dim_driver")),
     )
-    merge_model(wh, "mart_customer_daily", W.mart_customer_daily(model_frame(wh, "fact_rides")))
+    merge_model(wh, "mart_customer_daily", W.customer_daily_by_day(model_frame(wh, "fact_rides")), arranged=True)
     merge_model(wh, "mart_driver_loyalty", W.loyalty_of_totals(model_frame(wh, "dim_driver"), refresh_driver_months(wh)))
     return {m.name: wh.row_count(m.name) for m in MODELS} if count else {}
 

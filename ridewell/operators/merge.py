@@ -113,10 +113,12 @@ def upsert(
     active_column: str | None = None,
     check_unique: bool = True,
     staged: bool = False,
+    arranged: bool = False,
 ) -> MergeResult:
     """Merge ``batch`` into warehouse table ``table`` by ``keys``.
 
-    Creates the table from the batch when it is absent.  An empty batch leaves
+    Creates the table from the batch when it is absent (for ``arranged`` see
+    :meth:`Warehouse.create`).  An empty batch leaves
     the table untouched.  Raises :class:`MergeError`, before writing anything,
     when the batch repeats a key.
 
@@ -132,7 +134,7 @@ def upsert(
     keys = [keys] if isinstance(keys, str) else list(keys)
     result = MergeResult(table)
     if not staged and not check_unique and not wh.exists(table):
-        wh.create(table, batch, partition_column)
+        wh.create(table, batch, partition_column, arranged)
         parts = [partition_column] if partition_column else []
         counts = wh.read(table).groupBy(*parts).count().collect()
         result.batch_rows = result.inserted = sum(r[-1] for r in counts)

@@ -15,6 +15,8 @@ from ridewell.functions.columns import duration_minutes, normalize_phone, ride_d
 from ridewell.operators.resolve import resolved
 
 MEASURES = ("no_of_rides", "total_ride_duration_min", "total_fare", "total_distance_km", "rev_opportunity_loss")
+#: Into how many parts a day's customers are dealt at most.
+DAY_SHARES = 16
 
 
 # -- staging ---------------------------------------------------------------
@@ -137,7 +139,7 @@ def mart_customer_daily(fact: DataFrame, *also: str) -> DataFrame:
     """
     g = fact.groupBy(
         "cust_id",
-        ride_date("created_at").alias("ride_date"),
+        "ride_date" if "ride_date" in fact.columns else ride_date("created_at").alias("ride_date"),
         "cust_name",
         "cust_email",
         "cust_phone_number",
@@ -151,6 +153,17 @@ def mart_customer_daily(fact: DataFrame, *also: str) -> DataFrame:
     return g.select("*", _loss())
 
 
+def customer_daily_by_day(fact: DataFrame) -> DataFrame:
+    """:func:`mart_customer_daily` with its rows arranged by day, ready to be written so.
+
+    One shuffle serves both the groups and the layout.  A day is dealt to up to ``DAY_SHARES``
+    tasks, by customer.
+    """
+    share = F.pmod(F.xxhash64("cust_id"), F.lit(DAY_SHARES)).alias("share")
+    rows = fact.select("*", ride_date("created_at").alias("ride_date"), share).repartition("ride_date", "share")
+    return mart_customer_daily(rows, "share").drop("share")
+
+
 def driver_totals(fact: DataFrame, *also: str) -> DataFrame:
     """Rides, minutes, fare and distance per known driver, and per columns ``also``; sums without values are null."""
     return fact.where(F.col("driver_id").isNotNull()).groupBy("driver_id", *also).agg(
