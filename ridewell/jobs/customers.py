@@ -13,7 +13,6 @@ from ridewell.functions.columns import normalize_phone
 from ridewell.jobs import refresh as R
 from ridewell.jobs.replication import full_load, landing_name, quarantine_name
 from ridewell.operators.components import connected_components
-from ridewell.operators.sync import put_partitions
 from ridewell.sources.tables import Sources, as_timestamp
 from ridewell.sources.warehouse import Warehouse
 
@@ -89,7 +88,9 @@ def blank_columns(wh: Warehouse, table: str, keys: DataFrame, columns: tuple[str
     parts = sorted(r[0] for r in rows.where(filled).join(keys, key, "left_semi").select(partition_column).distinct().collect())
     flagged = rows.where(F.col(partition_column).isin(parts)).join(keys.withColumn("_blank", F.lit(True)), key, "left")
     blanked = [F.when(F.col("_blank").isNull(), F.col(c)).alias(c) if c in columns else F.col(c) for c in rows.columns]
-    put_partitions(wh, table, flagged.select(*blanked), partition_column, parts)
+    if parts:
+        # Every row stays in its partition.  Spark writes the new files in full before they replace those that it reads.
+        wh.overwrite_partitions(table, flagged.select(*blanked))
     return parts
 
 

@@ -61,6 +61,19 @@ def test_links_hold_ids_of_shared_values_only(spark):
     assert sorted(map(tuple, links.collect())) == [(2, 1), (2, 1), (3, 1)]
 
 
+def test_contacts_go_in_one_write(spark, monkeypatch):
+    # Made-up customers on three days, of which the last holds none that is to go.
+    wh = Warehouse.create_new(spark, "blank")
+    rows = [(1, "A", "x", 1), (2, "B", "y", 1), (1, "A", None, 2), (None, "C", "z", 2), (3, "D", "v", 3)]
+    wh.create("people", spark.createDataFrame(rows, "cust_id long, name string, note string, day int"), "day")
+    monkeypatch.setattr(Warehouse, "stage", None)  # no scratch table is written
+    gone = spark.createDataFrame([(1,), (9,)], "cust_id long")
+    assert customers.blank_columns(wh, "people", gone, ("name",), "day") == [1, 2]
+    want = [(1, None, "x", 1), (2, "B", "y", 1), (1, None, None, 2), (None, "C", "z", 2), (3, "D", "v", 3)]
+    assert sorted(map(tuple, wh.read("people").collect()), key=str) == sorted(want, key=str)
+    assert customers.blank_columns(wh, "people", gone, ("name",), "day") == []
+
+
 @pytest.fixture(scope="module")
 def loaded(spark, odd):
     wh = Warehouse.create_new(spark, "strip")
