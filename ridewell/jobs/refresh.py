@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewell.config import PARTITION_COLUMN
+from ridewell.config import PARTITION_COLUMN, SPEC_BY_NAME
 from ridewell.operators.marks import above_mark, high_water_mark
 from ridewell.operators.merge import MergeResult, upsert
+from ridewell.operators.resolve import resolved_apart
 from ridewell.operators.sync import put_partitions
 from ridewell.plans import warehouse as W
 from ridewell.sources.warehouse import Warehouse, with_created_date
@@ -48,11 +49,10 @@ MODELS: tuple[ModelSpec, ...] = (
 MARTS_DUE = "marts_due"
 DRIVER_MONTHS = "driver_months"
 MODEL_BY_NAME = {m.name: m for m in MODELS}
-#: Source table and model of each staging table.
-STAGING = {
-    "stg_customer": ("riders", W.stg_customer), "stg_driver": ("drivers", W.stg_driver),
-    "stg_vehicle": ("vehicles", W.stg_vehicle), "stg_ride": ("rides", W.stg_ride),
-}
+#: Source table of each staging table.
+STAGING = {"stg_customer": "riders", "stg_driver": "drivers", "stg_vehicle": "vehicles", "stg_ride": "rides"}
+#: Staging tables too large to be shuffled by day: each task writes its part of every day that it reads.
+AS_READ = {"stg_ride"}
 LAYERS = (
     ("stg_customer", "stg_driver", "stg_vehicle", "stg_ride"),
     ("dim_customer", "dim_driver", "fact_rides"),
@@ -119,22 +119,31 @@ def refresh_driver_months(wh: Warehouse, days: list | None = None) -> DataFrame:
     return wh.read(DRIVER_MONTHS)
 
 
+def fact_of_staged(wh: Warehouse) -> DataFrame:
+    """The fact of all staged rides and both dimensions, to be written as it is spread.
+
+    If the dimensions are small, the rides stay laid out by day.  Otherwise each task of the last join
+    writes its part of every day: more files, but the widest rows of all are not shuffled again.
+    """
+    wh.measure("dim_customer", "dim_driver")
+    return W.fact_rides(model_frame(wh, "stg_ride"), model_frame(wh, "dim_customer"), model_frame(wh, "dim_driver"))
+
+
 def refresh_full(wh: Warehouse, sources: dict[str, DataFrame] | None = None, count: bool = True) -> dict[str, int]:
     """Rebuild all nine models layer by layer; returns each model's row count (if ``count``).
 
     Sources default to the warehouse's landing tables (``src_riders`` ...), which hold one row
     per key.  Each layer reads the tables the layer before it wrote.
     """
-    for name, (table, model) in STAGING.items():
-        write_model(wh, name, model(sources[table]) if sources else W.cleaned(wh.read(f"src_{table}").drop(PARTITION_COLUMN)), arranged=not sources)
+    for name, table in STAGING.items():
+        if sources:
+            with resolved_apart(wh, sources[table], SPEC_BY_NAME[table].key) as rows:
+                write_model(wh, name, W.cleaned(rows), arranged=name in AS_READ)
+        else:
+            write_model(wh, name, W.cleaned(wh.read(f"src_{table}").drop(PARTITION_COLUMN)), arranged=True)
     write_model(wh, "dim_customer", W.dim_customer(model_frame(wh, "stg_customer")), arranged=True)
     write_model(wh, "dim_driver", W.dim_driver(model_frame(wh, "stg_driver"), model_frame(wh, "stg_vehicle")))
-    wh.measure("dim_customer", "dim_driver")
-    write_model(
-        wh,
-        "fact_rides",
-        W.fact_rides(model_frame(wh, "stg_ride"), model_frame(wh, "dim_customer"), model_frame(wh, "dim_driver")),
-    )
+    write_model(wh, "fact_rides", fact_of_staged(wh), arranged=True)
     merge_model(wh, "mart_customer_daily", W.customer_daily_by_day(model_frame(wh, "fact_rides")), arranged=True)
     merge_model(wh, "mart_driver_loyalty", W.loyalty_of_totals(model_frame(wh, "dim_driver"), refresh_driver_months(wh)))
     return {m.name: wh.row_count(m.name) for m in MODELS} if count else {}
@@ -179,7 +188,7 @@ def refresh_incremental(wh: Warehouse) -> dict[str, MergeResult]:
         df = wh.read(source)
         return above_mark(df, marks[name], partition_column=PARTITION_COLUMN).drop(PARTITION_COLUMN)
 
-    for name, (table, _) in STAGING.items():
+    for name, table in STAGING.items():
         results[name] = merge_model(wh, name, W.cleaned(newer(f"src_{table}", name)))
     results["dim_customer"] = merge_model(wh, "dim_customer", W.dim_customer(newer("stg_customer", "dim_customer")))
     # The marts are due from here until both are merged.  If a run stops in between, the next

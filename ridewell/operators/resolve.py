@@ -9,15 +9,25 @@ It is one aggregation on the key: per key the smallest and greatest row (as a
 struct of the other columns) and the raw row count.  Smallest equal to greatest,
 null-safely, means every row of the key is the same.  Partial aggregation runs
 before the shuffle, so exact copies and a hot key collapse map-side.
+
+Where a warehouse is at hand, :func:`resolved_apart` counts the keys first and groups whole
+rows only of those that repeat.
 """
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridewell.sources.warehouse import Warehouse
+
+#: How many repeated keys are sent to every task at most.
+FEW_KEYS = 4_000_000
+
 
 @dataclass
 class Resolved:
@@ -58,3 +68,23 @@ def resolve(df: DataFrame, keys: str | list[str] | tuple[str, ...], versions: Da
 def resolved(df: DataFrame, keys: str | list[str] | tuple[str, ...]) -> DataFrame:
     """Only the resolved rows of :func:`resolve`."""
     return resolve(df, keys).rows
+
+
+@contextlib.contextmanager
+def resolved_apart(wh: Warehouse, df: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The rows of :func:`resolved`, for the length of a ``with`` block, without shuffling most of them.
+
+    Only keys are shuffled to find those that repeat.  Rows of other keys pass as they are.  If
+    more than ``FEW_KEYS`` keys repeat, all rows are grouped.
+    """
+    with wh.staged(df.groupBy(key).count().where("count > 1").select(key), "repeated") as repeated:
+        n = repeated.count()
+        if n > FEW_KEYS:
+            yield resolved(df, key)
+        elif n:
+            few = F.broadcast(repeated)
+            again = df.join(few, key, "left_semi").unionByName(df.where(F.col(key).isNull()))
+            once = df.where(F.col(key).isNotNull()).join(few, key, "left_anti")
+            yield once.unionByName(resolved(again, key)).select(*df.columns)
+        else:
+            yield df

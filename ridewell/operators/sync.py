@@ -55,12 +55,28 @@ def put_staged(wh: Warehouse, table: str, staged: DataFrame, column: str | None,
     wh.drop_partitions(table, column, [part for part in parts if part not in written])
 
 
-def sync_table(wh: Warehouse, table: str, wanted: DataFrame, column: str | None) -> list:
+def take_staged(wh: Warehouse, table: str, scratch: str, column: str | None, parts: list) -> None:
+    """:func:`put_staged` for a scratch table that is not read afterwards.
+
+    If no partition of ``table`` stays, the scratch table takes its place and no row is copied.
+    """
+    staged = wh.read(scratch)
+    if parts and column and staged.dtypes == wh.read(table).dtypes and len(parts) == len(wh.partitions(table) | wh.partitions(scratch)):
+        wh.swap_in(scratch, table)
+    else:
+        put_staged(wh, table, staged, column, parts)
+
+
+def sync_table(wh: Warehouse, table: str, wanted: DataFrame, column: str | None, arranged: bool = False) -> list:
     """Make ``table`` hold exactly the rows of ``wanted``; returns the partitions that were rewritten.
 
     ``wanted`` is worked out and laid out by partition once; comparing and replacing read it back.
+    For ``arranged`` see :meth:`Warehouse.create`.
     """
-    with wh.staged(wanted.select(*wh.read(table).columns), "wanted", column) as rows:
-        parts = differing_partitions(wh.read(table), rows, column)
-        put_staged(wh, table, rows, column, parts)
+    scratch = wh.stage(wanted.select(*wh.read(table).columns), "wanted", column, arranged)
+    try:
+        parts = differing_partitions(wh.read(table), wh.read(scratch), column)
+        take_staged(wh, table, scratch, column, parts)
+    finally:
+        wh.drop(scratch)
     return parts

@@ -135,8 +135,10 @@ def mart_customer_daily(fact: DataFrame, *also: str) -> DataFrame:
     """Rides, minutes, fare, distance and lost revenue per customer and day, and per columns ``also``.
 
     Nulls form groups, so rides with no known customer give one row per day.
-    Cancelled rides count.  Partial aggregation runs before the shuffle.
+    Cancelled rides count.  Partial aggregation runs before the shuffle.  Rows may carry their
+    ``minutes`` instead of start and end.
     """
+    minutes = F.col("minutes") if "minutes" in fact.columns else duration_minutes("ride_start_time", "ride_end_time")
     g = fact.groupBy(
         "cust_id",
         "ride_date" if "ride_date" in fact.columns else ride_date("created_at").alias("ride_date"),
@@ -146,7 +148,7 @@ def mart_customer_daily(fact: DataFrame, *also: str) -> DataFrame:
         *also,
     ).agg(
         F.count("ride_id").alias("no_of_rides"),
-        F.sum(duration_minutes("ride_start_time", "ride_end_time")).alias("total_ride_duration_min"),
+        F.sum(minutes).alias("total_ride_duration_min"),
         F.sum("fare").alias("total_fare"),
         F.sum("distance_km").alias("total_distance_km"),
     )
@@ -160,7 +162,10 @@ def customer_daily_by_day(fact: DataFrame) -> DataFrame:
     tasks, by customer.
     """
     share = F.pmod(F.xxhash64("cust_id"), F.lit(DAY_SHARES)).alias("share")
-    rows = fact.select("*", ride_date("created_at").alias("ride_date"), share).repartition("ride_date", "share")
+    minutes = duration_minutes("ride_start_time", "ride_end_time").alias("minutes")
+    customer = ("cust_id", "cust_name", "cust_email", "cust_phone_number")
+    rows = fact.select(*customer, "ride_id", "fare", "distance_km", minutes, ride_date("created_at").alias("ride_date"), share)
+    rows = rows.repartition("ride_date", "share")
     return mart_customer_daily(rows, "share").drop("share")
 
 

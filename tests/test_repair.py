@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ridewell.jobs import refresh as R
 from ridewell.jobs import repair, warehouse
 from ridewell.jobs.replication import full_load, land_before, landing_name, replicate_day
-from ridewell.operators.resolve import resolved
+from ridewell.operators.resolve import resolved, resolved_apart
 from ridewell.operators.sync import differing_partitions, sync_table
 from ridewell.plans import warehouse as W
 from ridewell.plans.replay import daily_loads
@@ -171,3 +171,57 @@ def test_other_types_need_no_new_layout(spark, monkeypatch):
     monkeypatch.setattr("ridewell.sources.warehouse.rebalanced", lambda *_: pytest.fail("rows are laid out by day already"))
     wh.change_types("t", {"id": T.StringType()})
     assert rows_of(wh.read("t")) == rows_of(rows.withColumn("id", F.col("id").cast("string")))
+
+
+def test_rows_of_single_keys_are_not_shuffled(spark):
+    # Made-up customers: 1 is copied, 2 has two versions, null is copied, the others come once.
+    text = "(1L, 'a'), (1L, 'a'), (2L, 'b'), (2L, 'c'), (3L, null), (4L, 'd'), (null, 'e'), (null, 'e')"
+    wh, rows = Warehouse.create_new(spark, "apart"), spark.sql(f"SELECT * FROM VALUES {text} AS t(cust_id, name)")
+    with resolved_apart(wh, rows, "cust_id") as got:
+        assert got.columns == rows.columns and rows_of(got) == rows_of(resolved(rows, "cust_id"))
+    single = rows.where("cust_id > 2")
+    with resolved_apart(wh, single, "cust_id") as got:
+        assert rows_of(got) == rows_of(single)
+        assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_table_that_changes_throughout_is_not_copied(spark, monkeypatch):
+    wh = Warehouse.create_new(spark, "swap")
+    days = spark.range(6).withColumn("day", F.expr("date '2024-01-01' + cast(id % 3 as int)"))
+    wh.create("t", days, "day")
+    moved = days.withColumns({"id": F.col("id") + 7, "day": F.date_add("day", 1)})
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "overwrite_partitions", lambda *_, **__: pytest.fail("all rows are written already"))
+        assert len(sync_table(wh, "t", moved, "day")) == 4
+    assert rows_of(wh.read("t")) == rows_of(moved) and len(wh.partitions("t")) == 3
+    assert len(sync_table(wh, "t", moved.where("id > 7"), "day")) == 1
+    assert rows_of(wh.read("t")) == rows_of(moved.where("id > 7"))
+    assert [t.name for t in spark.catalog.listTables(wh.database)] == ["t"]
+
+
+def test_corrections_reach_every_model(spark, sources):
+    wh = Warehouse.create_new(spark, "corrected")
+    sources = {t: df.where("created_at >= '2024-04-01' AND created_at < '2024-04-08'") for t, df in sources.items()}
+    R.refresh_full(wh, sources, count=False)
+    # Made-up corrections: some rides are free of charge, some customers get another name, some vehicles go.
+    tables = {name: resolved(df, df.columns[0]) for name, df in sources.items()}
+    tables["rides"] = tables["rides"].withColumn("fare", F.when(F.col("ride_id") % 5 == 0, 0).otherwise(F.col("fare")).cast("decimal(10,2)"))
+    tables["riders"] = tables["riders"].withColumn("name", F.when(F.col("cust_id") % 5 == 0, "New Name").otherwise(F.col("name")))
+    tables["vehicles"] = tables["vehicles"].where("vehicle_id % 5 != 0")
+
+    def by_key(mart, key):
+        found = {}
+        for r in wh.read(mart).collect():
+            found.setdefault(r[key], []).append(str(sorted(r.asDict().items())))
+        return {k: sorted(rows) for k, rows in found.items()}
+
+    marts = {"mart_customer_daily": "cust_id", "mart_driver_loyalty": "driver_id"}
+    before = {mart: by_key(mart, key) for mart, key in marts.items()}
+    got = repair.apply_corrections(wh, tables).collect()
+    after = {mart: by_key(mart, key) for mart, key in marts.items()}
+    changed = {(m, k) for m in marts for k in {*before[m], *after[m]} if before[m].get(k) != after[m].get(k)}
+    assert changed and len(got) == len(changed) and {(r.mart, r.row_key) for r in got} == changed
+    want, models = W.build_all(*tables.values()), models_of(wh)
+    for name in models:
+        assert models[name] == rows_of(want[name]), name
+    assert repair.apply_corrections(wh, tables).count() == 0
